@@ -18,9 +18,12 @@ works block by block:
    counts.  Windows over the summary give every block its line and record
    offsets.  The summary grows with the number of blocks, not lines.
 3. Joined back, every line knows its record number and its index inside the
-   record.  Records lying inside one block are aggregated where they are;
-   only the few pieces of records cut by a block edge are shuffled again and
-   merged.
+   record.  Only the lines a decoder needs (header, bases and quality) are
+   then grouped by record, with a partial aggregation before that shuffle.
+
+The summary is computed from its own narrow projection (first character of
+each line), so its shuffle is small and the wide lines are sorted and
+windowed once.
 
 The result matches cutting the whole text with
 :data:`seqtables.functions.fastq.RECORD_SEPARATOR` for any block size.
@@ -52,44 +55,52 @@ def _first_char(line: Column) -> Column:
     return F.when(line != "", F.substr(line, F.lit(1), F.lit(1)))
 
 
-def number_lines(blocked: DataFrame) -> DataFrame:
-    """Every line with its record number ``frag`` and index ``idx`` inside the record.
-
-    Also returns per line: ``g`` (zero-based line index in the file),
-    ``is_sep`` (the line starts a record after the first), ``blk`` context
-    needed to tell whole records from pieces, and ``file_lines``.
-    """
-    if "line_number" not in blocked.columns:
-        blocked = blocked.withColumn("line_number", F.lit(None).cast("long"))
-
+def _block_windows(df: DataFrame, carry: list[str]) -> DataFrame:
+    """In-block window columns: ``rn``, ``n_blk``, ``next_char``, ``cand``, ``pending``."""
     by_block_desc = Window.partitionBy("file_path", "blk").orderBy(F.col("pos").desc())
     whole_block = by_block_desc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     after = by_block_desc.rowsBetween(Window.unboundedPreceding, -1)
-
-    starts_at = F.col("line").startswith("@")
-    x = blocked.select(
-        "file_path", "blk", "pos", "line_number", "line",
+    x = df.select(
+        *carry,
         F.row_number().over(by_block_desc).alias("rn_desc"),
         F.count(F.lit(1)).over(whole_block).alias("n_blk"),
         # nearest following non-blank line's first character, within the block
-        F.last(_first_char(F.col("line")), ignorenulls=True).over(after).alias("next_char"),
+        F.last(F.col("c"), ignorenulls=True).over(after).alias("next_char"),
     ).withColumn("rn", F.col("n_blk") - F.col("rn_desc") + 1)
-
     nc = F.col("next_char")
-    cand = starts_at & nc.isNotNull() & (nc != "@")
-    pending = starts_at & nc.isNull()
-    x = x.withColumn("cand", cand).withColumn("pending", pending)
+    starts_at = F.col("c") == "@"
+    return x.withColumn("cand", starts_at & nc.isNotNull() & (nc != "@")).withColumn(
+        "pending", starts_at & nc.isNull()
+    )
 
+
+def block_summary(blocked: DataFrame) -> DataFrame:
+    """Per (file, block): what crosses block edges, from first characters only."""
+    slim = blocked.select("file_path", "blk", "pos", _first_char(F.col("line")).alias("c"))
+    x = _block_windows(slim, ["file_path", "blk", "pos", "c"])
     summary = x.groupBy("file_path", "blk").agg(
         F.max("n_blk").alias("n_lines"),
-        F.max(F.when(F.col("rn") == 1, F.coalesce(_first_char(F.col("line")), nc))).alias("first_char"),
+        F.max(F.when(F.col("rn") == 1, F.coalesce(F.col("c"), F.col("next_char")))).alias("first_char"),
         F.count_if(F.col("cand") & (F.col("rn") > 1)).alias("cands_gt1"),
         F.max(F.col("cand") & (F.col("rn") == 1)).alias("first_cand"),
         F.max(F.when(F.col("pending"), F.col("rn"))).alias("pending_rn"),
         F.max(F.when(F.col("cand") & (F.col("rn") > 1), F.col("rn"))).alias("last_cand_rn"),
     )
-    summary = _block_offsets(summary)
-    x = x.join(summary, ["file_path", "blk"])
+    return _block_offsets(summary)
+
+
+def number_lines(blocked: DataFrame) -> DataFrame:
+    """Every line with its record number ``frag`` and index ``idx`` inside the record.
+
+    Also returns per line ``g`` (zero-based line index in the file),
+    ``is_sep`` (the line starts a record other than the first) and
+    ``file_lines``.
+    """
+    if "line_number" not in blocked.columns:
+        blocked = blocked.withColumn("line_number", F.lit(None).cast("long"))
+    wide = blocked.select("file_path", "blk", "pos", "line_number", "line", _first_char(F.col("line")).alias("c"))
+    x = _block_windows(wide, ["file_path", "blk", "pos", "line_number", "line", "c"])
+    x = x.join(block_summary(blocked), ["file_path", "blk"])
 
     rn, first_block = F.col("rn"), F.col("is_first_block")
     is_sep = (F.col("cand") & ~((rn == 1) & first_block)) | (F.col("pending") & F.col("pending_sep"))
@@ -126,8 +137,6 @@ def _block_offsets(summary: DataFrame) -> DataFrame:
     s = s.withColumn("pending_sep", F.coalesce(pending_sep, F.lit(False))).withColumn(
         "seps",
         F.col("cands_gt1") + first_cand_sep.cast("long") + F.col("pending_sep").cast("long"),
-    ).withColumn(
-        "first_line_sep", first_cand_sep | (F.col("pending_sep") & (F.col("pending_rn") == 1))
     ).withColumn(
         "last_sep_rn",
         F.coalesce(
@@ -140,73 +149,54 @@ def _block_offsets(summary: DataFrame) -> DataFrame:
     s = s.withColumn("seps_before", F.coalesce(F.sum("seps").over(before), F.lit(0)).cast("long"))
     s = s.withColumn("last_sep_g", F.col("lines_before") + F.col("last_sep_rn") - 1)
     s = s.withColumn("open_start_g", F.coalesce(F.max("last_sep_g").over(before), F.lit(0)).cast("long"))
-    s = s.withColumn("next_first_sep", F.lead("first_line_sep").over(by_file))
     s = s.withColumn("file_lines", F.sum("n_lines").over(whole_file).cast("long"))
     return s.select(
-        "file_path", "blk", "is_first_block", "next_char_after", "pending_sep", "seps_before",
-        "lines_before", "open_start_g", "next_first_sep", "file_lines",
-        (F.col("seps_before") + F.col("seps")).alias("last_frag"),
+        "file_path", "blk", "is_first_block", "pending_sep", "seps_before",
+        "lines_before", "open_start_g", "file_lines",
     )
 
 
-_PIECE_AGGS = {
-    "header": lambda: F.max(F.when(F.col("idx") == 0, F.col("line"))),
-    "sequence_line": lambda: F.max(F.when(F.col("idx") == 1, F.col("line"))),
-    "quality_line": lambda: F.max(F.when(F.col("idx") == 3, F.col("line"))),
-    "tail_nonblank": lambda: F.max((F.col("idx") >= 3) & (F.col("line") != "")),
-    "n": lambda: F.count(F.lit(1)),
-    "first_line_number": lambda: F.max(F.when(F.col("idx") == 0, F.coalesce(F.col("line_number"), F.col("g")))),
-    "header_is_sep": lambda: F.max(F.when(F.col("idx") == 0, F.col("is_sep"))),
-    "file_lines": lambda: F.max(F.col("file_lines")),
-}
-
-_MERGE_AGGS = {
-    "header": F.max, "sequence_line": F.max, "quality_line": F.max, "tail_nonblank": F.max,
-    "n": F.sum, "first_line_number": F.max, "header_is_sep": F.max, "file_lines": F.max,
-}
-
-
 def assemble_records(numbered: DataFrame) -> DataFrame:
-    """One row per record: the lines a decoder needs, its line count and first line.
+    """One row per non-empty record with the lines a decoder needs.
 
-    Records whole inside one block are finished by an aggregation over the
-    block clustering (no new shuffle); pieces of records cut by block edges
-    are merged by a second, small aggregation.
+    Only header, bases and quality lines and later non-blank lines take part,
+    so the grouping shuffle carries about three of every four lines.
     """
-    pieces = numbered.groupBy("file_path", "blk", "frag").agg(
-        *[build().alias(name) for name, build in _PIECE_AGGS.items()],
-        F.max(F.col("idx") == 0).alias("has_start"),
-        F.max(F.col("frag") == F.col("last_frag")).alias("is_last_in_block"),
-        F.max(F.col("next_first_sep")).alias("next_first_sep"),
+    needed = numbered.where((F.col("idx") <= 1) | (F.col("idx") == 3) | ((F.col("idx") > 3) & (F.col("line") != "")))
+    recs = needed.groupBy("file_path", "frag").agg(
+        F.max(F.when(F.col("idx") == 0, F.col("line"))).alias("header"),
+        F.max(F.when(F.col("idx") == 0, F.col("is_sep"))).alias("header_is_sep"),
+        F.max(F.when(F.col("idx") == 1, F.col("line"))).alias("sequence_line"),
+        F.max(F.when(F.col("idx") == 3, F.col("line"))).alias("quality_line"),
+        F.max((F.col("idx") >= 3) & (F.col("line") != "")).alias("tail_nonblank"),
+        F.max("file_lines").alias("file_lines"),
     )
-    continues = F.col("is_last_in_block") & (F.col("next_first_sep") == F.lit(False))
-    whole = F.col("has_start") & ~F.coalesce(continues, F.lit(False))
-    cols = ["file_path", "frag", *_PIECE_AGGS]
-    complete = pieces.where(whole).select(*cols)
-    merged = (
-        pieces.where(~whole)
-        .groupBy("file_path", "frag")
-        .agg(*[agg(name).alias(name) for name, agg in _MERGE_AGGS.items()])
-        .select(*cols)
-    )
-    records = complete.unionByName(merged)
     header = F.when(F.col("header_is_sep"), F.substr("header", F.lit(2))).otherwise(F.col("header"))
-    empty = (F.col("frag") == 0) & (F.col("n") == 1) & (F.col("header") == "") & (F.col("file_lines") > 1)
-    return records.where(~empty).select(
+    # Only the first record can be empty: a blank first line followed by a record start.
+    empty = (F.col("frag") == 0) & F.col("sequence_line").isNull() & (F.col("header") == "") & (F.col("file_lines") > 1)
+    return recs.where(~empty).select(
         "file_path",
         F.col("frag").alias("record_id"),
         header.alias("fragment_head"),
         "sequence_line",
         "quality_line",
         F.coalesce(F.col("tail_nonblank"), F.lit(False)).alias("four_lines"),
-        F.col("first_line_number"),
-        F.col("n").alias("line_count"),
     )
 
 
 def split_record_numbers(blocked: DataFrame) -> DataFrame:
     """``file_path, record_id, first_line_number, line_count`` for every non-empty record."""
-    return assemble_records(number_lines(blocked)).select("file_path", "record_id", "first_line_number", "line_count")
+    numbered = number_lines(blocked)
+    recs = numbered.groupBy("file_path", "frag").agg(
+        F.max(F.when(F.col("idx") == 0, F.coalesce(F.col("line_number"), F.col("g")))).alias("first_line_number"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.max(F.when(F.col("idx") == 0, F.col("line"))).alias("header"),
+        F.max("file_lines").alias("file_lines"),
+    )
+    empty = (F.col("frag") == 0) & (F.col("line_count") == 1) & (F.col("header") == "") & (F.col("file_lines") > 1)
+    return recs.where(~empty).select(
+        "file_path", F.col("frag").alias("record_id"), "first_line_number", F.col("line_count").cast("long")
+    )
 
 
 def decode_split_records(blocked: DataFrame) -> DataFrame:
