@@ -85,3 +85,15 @@ def assembly_stats(contigs: DataFrame) -> DataFrame:
 
 def genome_assembly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assembly_stats(load_fasta_contigs(spark, tables_dir))
+
+
+# The manifest stated in SQL over the listing (DuckDB dialect).
+GENOME_MANIFEST_SQL = """
+SELECT path, regexp_extract(name, '^(.*)\\.[^.]*$', 1) AS stem,
+       '/data/annotation_out/' || regexp_extract(name, '^(.*)\\.[^.]*$', 1) AS output_path
+FROM (SELECT path, length, substr(path, length('/data/genomes/incoming/') + 1) AS name FROM genome_files
+      WHERE starts_with(path, '/data/genomes/incoming/'))
+WHERE length > 0 AND strpos(name, '/') = 0 AND strpos(name, '.') > 0
+  AND regexp_extract(name, '\\.([^.]*)$', 1) IN ('gbff', 'gb', 'gbk', 'fasta', 'faa', 'fa')
+"""
+COUNT_GENOMES_SQL = f"SELECT CAST(count(*) AS BIGINT) AS genomes FROM ({GENOME_MANIFEST_SQL})"

@@ -235,3 +235,7 @@ def union_fastq_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(decode_bundles(spark, tables_dir))
         .unionByName(big_fastq_reads(spark, tables_dir))
     )
+
+
+# One row per distinct small-file path, stated in SQL (DuckDB dialect).
+DEDUPE_FASTQ_FILES_SQL = "SELECT DISTINCT file_path, content, modification_time FROM fastq_files"

@@ -197,3 +197,15 @@ def domain_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dataset_name", "domain"
     ).agg(F.count(F.lit(1)).alias("files"))
     return counts.join(per_dataset, "dataset_name").select("dataset_name", "domain", "files", "dataset_files")
+
+
+# Region file selection and path parts stated in SQL (DuckDB dialect).
+SCAN_REGION_TREE_SQL = """
+SELECT file_path, content FROM region_files
+WHERE regexp_full_match(file_path, '/data/bgc/results/[^/]+/[^/]+/[^/]*\\.region[^/]*\\.gbk')
+"""
+REGION_PATH_PARTS_SQL = f"""
+SELECT file_path, split_part(file_path, '/', -3) AS dataset_name, split_part(file_path, '/', -2) AS genome_name,
+       split_part(file_path, '/', -1) AS file_name
+FROM ({SCAN_REGION_TREE_SQL})
+"""

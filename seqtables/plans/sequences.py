@@ -144,3 +144,78 @@ def contig_gc_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return binned.groupBy("gc_bin").agg(
         F.count(F.lit(1)).alias("contigs"), F.sum("length").cast("long").alias("bases")
     )
+
+
+# SQL stating the same results over the input tables (DuckDB dialect), used
+# as independent checks of the jobs above.
+_CONTIG_OK = "COALESCE(regexp_full_match(sequence, '[ACGTNacgtn]*') AND length(sequence) = length, false)"
+_PROTEIN_OK = "COALESCE(regexp_full_match(sequence, '[A-Za-z*_]*') AND length(sequence) = length, false)"
+_PAIR_OK = (
+    "COALESCE(regexp_full_match(sequence, '[ACGTNacgtn]*') AND length(sequence) = length"
+    " AND len(quality_scores) = length AND regexp_full_match(sequence_2, '[ACGTNacgtn]*')"
+    " AND length(sequence_2) = length_2 AND len(quality_scores_2) = length_2, false)"
+)
+VALID_CONTIGS_SQL = f"SELECT * FROM contigs WHERE {_CONTIG_OK}"
+INVALID_CONTIGS_SQL = f"SELECT * FROM contigs WHERE NOT {_CONTIG_OK}"
+COUNT_CONTIG_VALIDITY_SQL = (
+    f"SELECT CAST(count(*) FILTER (WHERE {_CONTIG_OK}) AS BIGINT) AS valid,"
+    f" CAST(count(*) FILTER (WHERE NOT {_CONTIG_OK}) AS BIGINT) AS invalid FROM contigs"
+)
+VALID_PROTEINS_SQL = f"SELECT * FROM proteins WHERE {_PROTEIN_OK}"
+INVALID_PROTEINS_SQL = f"SELECT * FROM proteins WHERE NOT {_PROTEIN_OK}"
+COUNT_PROTEIN_VALIDITY_SQL = (
+    f"SELECT CAST(count(*) FILTER (WHERE {_PROTEIN_OK}) AS BIGINT) AS valid,"
+    f" CAST(count(*) FILTER (WHERE NOT {_PROTEIN_OK}) AS BIGINT) AS invalid FROM proteins"
+)
+VALID_READ_PAIRS_SQL = f"SELECT * FROM read_pairs WHERE {_PAIR_OK}"
+INVALID_READ_PAIRS_SQL = f"SELECT * FROM read_pairs WHERE NOT {_PAIR_OK}"
+COUNT_PAIR_VALIDITY_SQL = (
+    f"SELECT CAST(count(*) FILTER (WHERE {_PAIR_OK}) AS BIGINT) AS valid,"
+    f" CAST(count(*) FILTER (WHERE NOT {_PAIR_OK}) AS BIGINT) AS invalid FROM read_pairs"
+)
+KIND_VALIDITY_MATRIX_SQL = f"""
+SELECT table_name, contig_valid, protein_valid, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT 'contigs' AS table_name, {_CONTIG_OK} AS contig_valid, {_PROTEIN_OK} AS protein_valid FROM contigs
+  UNION ALL
+  SELECT 'proteins', {_CONTIG_OK}, {_PROTEIN_OK} FROM proteins
+) GROUP BY ALL
+"""
+RNA_CONTIG_VALIDITY_SQL = """
+SELECT CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS valid, CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS invalid
+FROM (SELECT COALESCE(regexp_full_match(sequence, '[ACGUNacgun]*') AND length(sequence) = length, false) AS ok
+      FROM contigs)
+"""
+PAIR_FAILURE_REASONS_SQL = """
+SELECT mate, bad_letters, bad_length, bad_scores, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT 1 AS mate,
+         sequence IS NULL OR NOT regexp_full_match(sequence, '[ACGTNacgtn]*') AS bad_letters,
+         length IS NULL OR sequence IS NULL OR length(sequence) <> length AS bad_length,
+         quality_scores IS NULL OR length IS NULL OR len(quality_scores) <> length AS bad_scores
+  FROM read_pairs
+  UNION ALL
+  SELECT 2,
+         sequence_2 IS NULL OR NOT regexp_full_match(sequence_2, '[ACGTNacgtn]*'),
+         length_2 IS NULL OR sequence_2 IS NULL OR length(sequence_2) <> length_2,
+         quality_scores_2 IS NULL OR length_2 IS NULL OR len(quality_scores_2) <> length_2
+  FROM read_pairs
+) GROUP BY ALL
+"""
+PAIR_MATE_QUALITY_SQL = f"""
+SELECT file_path, CAST(count(*) AS BIGINT) AS pairs,
+       CAST(sum(length) AS BIGINT) AS bases_1, CAST(sum(length_2) AS BIGINT) AS bases_2,
+       CASE WHEN sum(length) > 0 THEN sum(list_sum(quality_scores))::DOUBLE / sum(len(quality_scores)) END AS mean_quality_1,
+       CASE WHEN sum(length_2) > 0 THEN sum(list_sum(quality_scores_2))::DOUBLE / sum(len(quality_scores_2)) END AS mean_quality_2
+FROM read_pairs WHERE {_PAIR_OK} GROUP BY file_path
+"""
+CONTIG_GC_HISTOGRAM_SQL = f"""
+SELECT CAST(least(floor(gc * 20.0 / acgt), 19) AS INTEGER) AS gc_bin, CAST(count(*) AS BIGINT) AS contigs,
+       CAST(sum(length) AS BIGINT) AS bases
+FROM (SELECT length,
+             length(regexp_replace(sequence, '[^GCgc]', '', 'g')) AS gc,
+             length(regexp_replace(sequence, '[^ACGTacgt]', '', 'g')) AS acgt
+      FROM contigs WHERE {_CONTIG_OK})
+WHERE acgt > 0 GROUP BY ALL
+"""
+CONTIGS_AS_STORED_SQL = "SELECT * FROM contigs"
+PROTEINS_AS_STORED_SQL = "SELECT * FROM proteins"
+READ_PAIRS_AS_STORED_SQL = "SELECT * FROM read_pairs"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -24,10 +24,19 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="seqtables-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_CONF, root)
     return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/seqtables/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used where an iterative job would otherwise re-derive a long lineage at
+    every step; a lost executor re-reads the checkpoint instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
