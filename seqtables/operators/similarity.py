@@ -102,7 +102,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, classes: DataFrame, t: floa
     return scored.where(keep).select("a", "b", "jaccard", "mb", "kb")
 
 
-DEFAULT_LEVELS = (0.8, 0.5, 0.3, 0.15, 0.0)
+DEFAULT_LEVELS = (0.5, 0.2, 0.0)
 
 
 def class_neighbours(classes: DataFrame, need: Column, right: DataFrame | None = None,
@@ -123,13 +123,11 @@ def class_neighbours(classes: DataFrame, need: Column, right: DataFrame | None =
     found = None
     for i, t in enumerate(levels):
         last = i == len(levels) - 1
-        pairs = similar_pairs(remaining, right, classes, t, all_tokens, right_tokens)
+        pairs = materialize(similar_pairs(remaining, right, classes, t, all_tokens, right_tokens))
         got = pairs.groupBy("a").agg(F.sum("mb").alias("files"))
         done = remaining.join(got, remaining["class_id"] == got["a"], "left").where(
             F.lit(last) | (F.coalesce(F.col("files"), F.lit(0)) >= F.col("need"))
         ).select("class_id")
-        pairs = materialize(pairs)
-        done = materialize(done)
         kept = pairs.join(done.withColumnRenamed("class_id", "a"), "a", "left_semi")
         found = kept if found is None else found.unionByName(kept)
         remaining = materialize(remaining.join(done, "class_id", "left_anti"))

@@ -8,7 +8,7 @@ task that reads it rather than gathered on one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqtables import kinds
@@ -91,8 +91,15 @@ def duplicate_read_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmer_occurrences(spark: SparkSession, tables_dir: str, k: int = KMER) -> DataFrame:
-    reads = valid_big_reads(spark, tables_dir)
-    return reads.select("file_path", F.explode(seqf.kmers(F.upper("sequence"), k)).alias("kmer"))
+    """One row per clean k-mer occurrence: ``file_path, kmer`` (canonical form).
+
+    Window starts are exploded first, so cutting, checking and folding each
+    k-mer are plain expressions inside whole-stage code generation.
+    """
+    reads = valid_big_reads(spark, tables_dir).select("file_path", F.upper("sequence").alias("s"))
+    starts = reads.select("file_path", "s", F.explode(seqf.kmer_starts(F.col("s"), k)).alias("i"))
+    windows = starts.select("file_path", F.substr("s", F.col("i"), F.lit(k)).alias("w"))
+    return windows.where(seqf.is_acgt(F.col("w"))).select("file_path", seqf.canonical(F.col("w")).alias("kmer"))
 
 
 def top_kmers(spark: SparkSession, tables_dir: str, k: int = KMER, top: int = TOP_KMERS) -> DataFrame:
@@ -103,8 +110,6 @@ def top_kmers(spark: SparkSession, tables_dir: str, k: int = KMER, top: int = TO
     """
     counts = kmer_occurrences(spark, tables_dir, k).groupBy("kmer").agg(F.count(F.lit(1)).alias("occurrences"))
     best = counts.orderBy(F.col("occurrences").desc(), F.col("kmer")).limit(top)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("occurrences").desc(), F.col("kmer"))
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "kmer", "occurrences")
 
