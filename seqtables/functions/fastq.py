@@ -42,15 +42,17 @@ def fragment_lines(fragment: Column) -> Column:
     return F.split(body, "\n", -1)
 
 
-def phred33(quality: Column) -> Column:
-    """Scores of a quality line; NULL when it holds a character outside '!'..'~'."""
+def phred33(quality: Column, checked: bool = False) -> Column:
+    """Scores of a quality line; NULL when it holds a character outside '!'..'~'.
+
+    With ``checked`` the caller has already tested the characters.
+    """
     chars = F.split(quality, "", -1)
     scores = F.transform(chars, lambda c: (F.ascii(c) - PHRED_OFFSET).cast("tinyint"))
-    return (
-        F.when(~quality.rlike(LEGAL_QUALITY), F.lit(None))
-        .when(quality == "", F.array().cast("array<tinyint>"))
-        .otherwise(scores)
-    )
+    decoded = F.when(quality == "", F.array().cast("array<tinyint>")).otherwise(scores)
+    if checked:
+        return decoded
+    return F.when(quality.rlike(LEGAL_QUALITY), decoded)
 
 
 def header_id(header: Column) -> Column:
@@ -63,14 +65,14 @@ def header_desc(header: Column) -> Column:
     return F.coalesce(F.get(F.split(header, " ", 2), 1), F.lit(""))
 
 
-def read_struct(header: Column, sequence: Column, quality: Column) -> Column:
+def read_struct(header: Column, sequence: Column, quality: Column, checked: bool = False) -> Column:
     """Typed read columns (without provenance) from header, bases and quality lines."""
     return F.struct(
         header_id(header).alias("seq_id"),
         header_desc(header).alias("desc"),
         sequence.alias("sequence"),
         F.length(sequence).cast("long").alias("length"),
-        phred33(quality).alias("quality_scores"),
+        phred33(quality, checked).alias("quality_scores"),
     )
 
 

@@ -27,28 +27,35 @@ class RecordFormat:
     """How to read one text format.
 
     ``separator`` is a Java regular expression that cuts a whole text into
-    fragments (separators are removed).  ``decode`` maps a fragment Column to
-    a struct of the kind's columns, or NULL when the fragment is malformed.
-    ``bundle_marker`` starts each packed file in a bundle.
+    fragments (separators are removed).  ``prepare`` maps a fragment to an
+    intermediate value (typically its lines), computed once per fragment;
+    ``accept`` tells from it whether the fragment is well formed and
+    ``decode`` builds the struct of the kind's columns.  ``bundle_marker``
+    starts each packed file in a bundle.
     """
 
     name: str
     separator: str
+    prepare: Callable[[Column], Column]
+    accept: Callable[[Column], Column]
     decode: Callable[[Column], Column]
     kind: kinds.Kind
     bundle_marker: str = DEFAULT_BUNDLE_MARKER
 
 
-def _fastq_decode(fragment: Column) -> Column:
-    lines = fastq.fragment_lines(fragment)
-    quality = F.get(lines, 3)
-    ok = (F.size(lines) >= 4) & quality.rlike(fastq.LEGAL_QUALITY)
-    return F.when(ok, fastq.read_struct(F.get(lines, 0), F.get(lines, 1), quality))
+def _fastq_accept(lines: Column) -> Column:
+    return (F.size(lines) >= 4) & F.get(lines, 3).rlike(fastq.LEGAL_QUALITY)
 
 
-FASTQ = RecordFormat("fastq", fastq.RECORD_SEPARATOR, _fastq_decode, kinds.READ)
-FASTA_CONTIGS = RecordFormat("fasta_contigs", fasta.RECORD_SEPARATOR, fasta.fasta_struct, kinds.CONTIG)
-FASTA_PROTEINS = RecordFormat("fasta_proteins", fasta.RECORD_SEPARATOR, fasta.fasta_struct, kinds.PROTEIN)
+def _fastq_decode(lines: Column) -> Column:
+    return fastq.read_struct(F.get(lines, 0), F.get(lines, 1), F.get(lines, 3), checked=True)
+
+
+FASTQ = RecordFormat("fastq", fastq.RECORD_SEPARATOR, fastq.fragment_lines, _fastq_accept, _fastq_decode, kinds.READ)
+FASTA_CONTIGS = RecordFormat("fasta_contigs", fasta.RECORD_SEPARATOR, fasta.fasta_lines, lambda _: F.lit(True),
+                             fasta.fasta_struct, kinds.CONTIG)
+FASTA_PROTEINS = RecordFormat("fasta_proteins", fasta.RECORD_SEPARATOR, fasta.fasta_lines, lambda _: F.lit(True),
+                              fasta.fasta_struct, kinds.PROTEIN)
 
 
 def explode_records(corpus: DataFrame, fmt: RecordFormat = FASTQ) -> DataFrame:
@@ -66,9 +73,16 @@ def explode_records(corpus: DataFrame, fmt: RecordFormat = FASTQ) -> DataFrame:
 
 
 def decode_records(fragments: DataFrame, fmt: RecordFormat = FASTQ) -> DataFrame:
-    """Typed rows of well-formed fragments in the kind's column order; others are dropped."""
-    decoded = fragments.select(fmt.decode(F.col("fragment")).alias("r"), "record_id", "file_path")
-    return decoded.where(F.col("r").isNotNull()).select("r.*", "record_id", "file_path")
+    """Typed rows of well-formed fragments in the kind's column order; others are dropped.
+
+    The prepared value is its own column, and rows come out of ``inline``
+    over a one-element (or NULL) array, so each fragment is cut into lines
+    once and no filter re-evaluates the decoder.
+    """
+    prepared = fragments.select("file_path", "record_id", fmt.prepare(F.col("fragment")).alias("_p"))
+    p = F.col("_p")
+    rows = prepared.select("record_id", "file_path", F.inline(F.when(fmt.accept(p), F.array(fmt.decode(p)))))
+    return rows.select(*[f.name for f in fmt.kind.schema.fields])
 
 
 def load_corpus(corpus: DataFrame, fmt: RecordFormat = FASTQ) -> DataFrame:

@@ -197,14 +197,20 @@ def linked_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
     """Connected components by minimum-label propagation: ``node, label``.
 
     ``nodes(node)``; ``edges(a, b)`` undirected.  Each round gives every node
-    the least label among itself and its neighbours; rounds stop when no
-    label changes.  Labels are checkpointed every round.
+    the least label among itself and its neighbours, then jumps each label to
+    its own label's label, so chains shrink geometrically instead of by one
+    hop per round.  Rounds stop when no label changes; labels are
+    checkpointed every round.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        new = materialize(labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
+        spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        hop = spread.alias("x").join(spread.alias("y"), F.col("x.label") == F.col("y.node")).select(
+            F.col("x.node").alias("node"), F.least(F.col("x.label"), F.col("y.label")).alias("label")
+        )
+        new = materialize(hop)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():

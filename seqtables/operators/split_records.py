@@ -206,7 +206,7 @@ def decode_split_records(blocked: DataFrame) -> DataFrame:
     quality = F.coalesce(F.col("quality_line"), F.lit(""))
     ok = F.col("four_lines") & quality.rlike(fastq.LEGAL_QUALITY)
     return recs.where(ok).select(
-        fastq.read_struct(header, F.coalesce(F.col("sequence_line"), F.lit("")), quality).alias("r"),
+        fastq.read_struct(header, F.coalesce(F.col("sequence_line"), F.lit("")), quality, checked=True).alias("r"),
         "record_id",
         "file_path",
     ).select("r.*", "record_id", "file_path")

@@ -176,8 +176,8 @@ def file_key() -> F.Column:
     return F.concat_ws("/", "dataset_name", "genome_name", "file_name")
 
 
-def region_domain_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per region file: its sorted set of PFAM domain names and its PFAM feature count."""
+def domain_profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region file: ``file_key, dataset_name, domains, domain_features``."""
     f = feature_rows(spark, tables_dir)
     pfam = F.col("feature_type") == "PFAM_domain"
     doms = F.when(pfam, F.col("feature_qualifiers")["domain"])
@@ -190,8 +190,13 @@ def region_domain_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def region_domain_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region file: its sorted set of PFAM domain names and its PFAM feature count."""
+    return domain_profile_rows(spark, tables_dir).select("file_key", "domains", "domain_features")
+
+
 def domain_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles = region_domain_profiles(spark, tables_dir)
+    profiles = domain_profile_rows(spark, tables_dir)
     per_dataset = profiles.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("dataset_files"))
     counts = profiles.select("dataset_name", F.explode("domains").alias("domain")).groupBy(
         "dataset_name", "domain"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seqtables.operators import features
 from seqtables.operators import similarity as sim
-from seqtables.plans.regions import file_key, region_domain_profiles, tree_features
+from seqtables.plans.regions import domain_profile_rows, file_key, tree_features
 from seqtables.session import materialize
 
 NEIGHBOURS = 5
@@ -28,7 +28,7 @@ CORE_SHARE = 0.5
 
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files with a non-empty domain set, written once for the iterative steps."""
-    return materialize(region_domain_profiles(spark, tables_dir).where(F.size("domains") > 0))
+    return materialize(domain_profile_rows(spark, tables_dir).where(F.size("domains") > 0))
 
 
 def region_nearest_neighbours(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS) -> DataFrame:

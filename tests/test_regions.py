@@ -189,3 +189,31 @@ def test_region_tables_read(spark, sf01):
             and r["file_path"].count("/") == 6]
     got = sorted(r.file_path for r in regions.scan_region_tree(spark, sf01).collect())
     assert got == sorted(tree)
+
+
+def test_components_of_a_long_chain(spark):
+    n = 40
+    nodes = spark.createDataFrame([(f"n{i:03d}",) for i in range(n)], "node string")
+    edges = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(n - 1) if i != 19], "a string, b string")
+    labels = {r.node: r.label for r in similarity.linked_components(nodes, edges).collect()}
+    assert {labels[f"n{i:03d}"] for i in range(20)} == {"n000"}
+    assert {labels[f"n{i:03d}"] for i in range(20, n)} == {"n020"}
+
+
+@pytest.mark.data
+def test_class_model_held_out_accuracy(spark):
+    import os
+    from collections import Counter
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    pred = sim_jobs.region_class_model(spark, folder).collect()
+    prof = {r.file_key: set(r.domains) for r in regions.region_domain_profiles(spark, folder).collect() if r.domains}
+    labels = {r.file_key: r.label for r in sim_jobs.region_labels(spark, folder).collect()}
+    held = {r.file_key for r in pred}
+    train = [k for k in prof if k not in held and labels.get(k)]
+    near = [r for r in pred
+            if any(len(prof[r.file_key] & prof[t]) / len(prof[r.file_key] | prof[t]) >= 0.5 for t in train)]
+    assert sum(r.actual_product == r.predicted_product for r in near) >= 0.8 * len(near)
+    majority = Counter(labels[t] for t in train).most_common(1)[0][1] / len(train)
+    assert sum(r.actual_product == r.predicted_product for r in pred) / len(pred) > majority
+    assert all(r.predicted_product in {labels[t] for t in train} for r in pred)
