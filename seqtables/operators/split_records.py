@@ -36,8 +36,9 @@ from pyspark.sql import functions as F
 
 from seqtables.functions import fastq
 
-# Lines per block when blocks are ranges of line numbers (~100 MB of reads).
-DEFAULT_BLOCK_LINES = 1 << 20
+# Lines per block when blocks are ranges of line numbers (about 40 MB of
+# short-read text): a block is sorted and windowed by one task.
+DEFAULT_BLOCK_LINES = 1 << 18
 
 
 def blocks_from_line_numbers(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:

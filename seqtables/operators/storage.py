@@ -139,6 +139,7 @@ def diff_paths(requested: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def write_requested_paths(spark: SparkSession, stage_path: str, paths: list[str]) -> None:
+    """Record the requested source paths beside a stage (hidden from its readers)."""
     spark.createDataFrame([(p,) for p in sorted(set(paths))], "file_path string").coalesce(1).write.mode(
         "errorifexists"
     ).parquet(f"{stage_path}/{REQUESTED_PATHS}")
