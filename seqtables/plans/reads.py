@@ -239,3 +239,26 @@ def union_fastq_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # One row per distinct small-file path, stated in SQL (DuckDB dialect).
 DEDUPE_FASTQ_FILES_SQL = "SELECT DISTINCT file_path, content, modification_time FROM fastq_files"
+
+
+def small_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per small FASTQ file: loaded and valid reads, mean score and Q30 share of valid bases."""
+    from seqtables.functions import sequence as seqf
+
+    loaded = load_small_fastq(spark, tables_dir)
+    ok = kinds.READ.rule()
+    scores = F.col("quality_scores")
+    q30 = F.size(F.filter(scores, lambda s: s >= 30))
+    agg = loaded.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("reads"),
+        F.count_if(ok).alias("valid_reads"),
+        F.sum(F.when(ok, F.col("length"))).alias("valid_bases"),
+        F.sum(F.when(ok, seqf.score_sum(scores))).alias("score_total"),
+        F.sum(F.when(ok, q30)).alias("q30_bases"),
+    )
+    return agg.select(
+        "file_path", "reads", "valid_reads",
+        F.coalesce("valid_bases", F.lit(0)).cast("long").alias("valid_bases"),
+        F.when(F.col("valid_bases") > 0, F.col("score_total") / F.col("valid_bases")).cast("double").alias("mean_quality"),
+        F.when(F.col("valid_bases") > 0, F.col("q30_bases") / F.col("valid_bases")).cast("double").alias("q30_fraction"),
+    )

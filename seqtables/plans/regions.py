@@ -214,3 +214,16 @@ SELECT file_path, split_part(file_path, '/', -3) AS dataset_name, split_part(fil
        split_part(file_path, '/', -1) AS file_name
 FROM ({SCAN_REGION_TREE_SQL})
 """
+
+
+def region_gene_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and CDS gene kind (biosynthetic, transport, ...): CDS count and region files.
+
+    A CDS without a ``gene_kind`` qualifier counts under 'unannotated'.
+    """
+    cds = feature_rows(spark, tables_dir).where(F.col("feature_type") == "CDS")
+    kind = F.coalesce(F.get(F.col("feature_qualifiers")["gene_kind"], 0), F.lit("unannotated"))
+    return cds.groupBy("dataset_name", kind.alias("gene_kind")).agg(
+        F.count(F.lit(1)).alias("cds"),
+        F.countDistinct("genome_name", "file_name").alias("region_files"),
+    )

@@ -219,3 +219,10 @@ WHERE acgt > 0 GROUP BY ALL
 CONTIGS_AS_STORED_SQL = "SELECT * FROM contigs"
 PROTEINS_AS_STORED_SQL = "SELECT * FROM proteins"
 READ_PAIRS_AS_STORED_SQL = "SELECT * FROM read_pairs"
+
+
+def contig_assembly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file of the contig table: valid contigs, total and longest length, N50, GC."""
+    from seqtables.plans.genomes import assembly_stats
+
+    return assembly_stats(valid_contigs(spark, tables_dir).where(F.col("file_path").isNotNull()))

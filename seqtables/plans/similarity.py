@@ -78,9 +78,9 @@ def region_class_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = F.substring(genome, -1, 1).isin(list(HELD_OUT_DIGITS))
     train = profiles.where(~held & F.col("label").isNotNull())
     test = profiles.where(held)
-    majority = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(
-        F.col("n").desc(), F.col("label")
-    ).limit(1).select(F.col("label").alias("majority"))
+    # the fallback label is one value, fetched once
+    top = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), F.col("label")).first()
+    majority = F.lit(top.label if top else None).cast("string")
 
     both = train.select("file_key", "domains").unionByName(test.select("file_key", "domains"))
     classes, membership = sim.set_classes(both, top=1)
@@ -108,8 +108,8 @@ def region_class_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("a").alias("class_id"), F.col("train_label").alias("predicted")
     )
     out = test.select("file_key", F.col("label").alias("actual_product")).join(membership, "file_key")
-    return out.join(best, "class_id", "left").crossJoin(F.broadcast(majority)).select(
-        "file_key", "actual_product", F.coalesce("predicted", "majority").alias("predicted_product")
+    return out.join(best, "class_id", "left").select(
+        "file_key", "actual_product", F.coalesce(F.col("predicted"), majority).alias("predicted_product")
     )
 
 

@@ -130,3 +130,43 @@ def test_raw_big_files_match_line_table(spark, tmp_dir):
     assert got == want
     with pytest.raises(IsADirectoryError):
         line_source.read_blocked_lines(spark, [tmp_dir])
+
+
+@pytest.mark.data
+def test_own_summaries_match_model(spark, sf01):
+    from seqtables.plans import regions, sequences
+
+    contigs = pq.read_table(f"{sf01}/contigs.parquet").to_pylist()
+    per_file = collections.defaultdict(list)
+    for r in contigs:
+        s, n = r["sequence"], r["length"]
+        if s is not None and n is not None and set(s) <= set("ACGTNacgtn") and len(s) == n and r["file_path"]:
+            per_file[r["file_path"]].append(s)
+    got = {r.file_path: (r.contigs, r.total_bases, r.longest, r.n50) for r in
+           sequences.contig_assembly_stats(spark, sf01).collect()}
+    want = {}
+    for p, seqs in per_file.items():
+        lengths = sorted((len(s) for s in seqs), reverse=True)
+        total = sum(lengths)
+        n50, run = 0, 0
+        for ln in lengths:
+            run += ln
+            if 2 * run >= total:
+                n50 = ln if total else 0
+                break
+        want[p] = (len(seqs), total, lengths[0], n50)
+    assert got == want
+
+    feats = regions.feature_rows(spark, sf01).where(F.col("feature_type") == "CDS").collect()
+    counts = collections.Counter()
+    files = collections.defaultdict(set)
+    for f in feats:
+        kind = (f.feature_qualifiers.get("gene_kind") or ["unannotated"])[0]
+        counts[(f.dataset_name, kind)] += 1
+        files[(f.dataset_name, kind)].add((f.genome_name, f.file_name))
+    got = {(r.dataset_name, r.gene_kind): (r.cds, r.region_files) for r in regions.region_gene_kinds(spark, sf01).collect()}
+    assert got == {k: (counts[k], len(files[k])) for k in counts}
+
+    small = {r.file_path: r for r in reads.small_file_quality(spark, sf01).collect()}
+    loaded = reads.load_small_fastq(spark, sf01).collect()
+    assert sum(r.reads for r in small.values()) == len(loaded)
