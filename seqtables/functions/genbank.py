@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RECORD_END = r"(?m)^//[^\n]*(?:\n|\z)"
-FEATURE_BLOCK = r"(?ms)^FEATURES[^\n]*\n(.*?)(?=^\S|\z)"
+FEATURE_BLOCK = r"(?ms)^FEATURES[^\n]*\n(.*?)(?=^(?! )|\z)"
 FEATURE_START = r"\n(?= {5}\S)"
 FEATURE_KEY = r"\A {5}(\S+)"
 FEATURE_LOCATION = r"\A {5}\S+[ \t]*([^\n]*(?:\n {21}(?!/)[^\n]*)*)"
@@ -61,10 +61,13 @@ def _clean_value(name: Column, raw: Column) -> Column:
     return F.when(quoted, inner).otherwise(joined)
 
 
-def qualifier_values(feature: Column) -> Column:
-    """Cleaned values aligned with :func:`qualifier_names` ('' for a bare name)."""
-    names = qualifier_names(feature)
-    raws = F.regexp_extract_all(feature, F.lit(QUALIFIER), 2)
+def qualifier_raw_values(feature: Column) -> Column:
+    """Raw values aligned with :func:`qualifier_names` (quotes and line breaks kept)."""
+    return F.regexp_extract_all(feature, F.lit(QUALIFIER), 2)
+
+
+def clean_values(names: Column, raws: Column) -> Column:
+    """Cleaned values ('' for a bare name): lines joined, outer quotes removed, '""' unescaped."""
     return F.zip_with(names, raws, _clean_value)
 
 

@@ -24,17 +24,20 @@ def explode_features(corpus: DataFrame) -> DataFrame:
     generator runs per file row; no shuffle is involved.
     """
     feats = corpus.select("file_path", F.posexplode(genbank.feature_texts(F.col("text"))).alias("feature_index", "f"))
-    loc = genbank.feature_location(F.col("f"))
     parsed = feats.select(
         "file_path",
         F.col("feature_index").cast("long").alias("feature_index"),
         genbank.feature_type(F.col("f")).alias("feature_type"),
-        loc.alias("location"),
+        genbank.feature_location(F.col("f")).alias("location"),
         genbank.qualifier_names(F.col("f")).alias("names"),
-        genbank.qualifier_values(F.col("f")).alias("values"),
+        genbank.qualifier_raw_values(F.col("f")).alias("raw_values"),
     )
     bounds = genbank.location_bounds(F.col("location"))
-    return parsed.select("*", bounds["start"].alias("feature_start"), bounds["end"].alias("feature_end"))
+    return parsed.select(
+        "file_path", "feature_index", "feature_type", "location", "names",
+        genbank.clean_values(F.col("names"), F.col("raw_values")).alias("values"),
+        bounds["start"].alias("feature_start"), bounds["end"].alias("feature_end"),
+    )
 
 
 def with_qualifier_map(features: DataFrame) -> DataFrame:
