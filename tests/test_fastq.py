@@ -66,8 +66,16 @@ def test_decode_has_no_exchange_or_python(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    import os
+
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.mark.data
-def test_small_files_match_model(spark, sf01):
+def test_small_files_match_model(spark, folder):
+    sf01 = folder
     files = pq.read_table(f"{sf01}/fastq_files.parquet").to_pylist()
     texts = {r["file_path"]: r["content"] for r in files}
     expected = sorted(row for p, t in texts.items() for row in decode_fastq(t, p))
@@ -80,7 +88,8 @@ def test_small_files_match_model(spark, sf01):
 
 
 @pytest.mark.data
-def test_big_files_match_model(spark, sf01):
+def test_big_files_match_model(spark, folder):
+    sf01 = folder
     rows = pq.read_table(f"{sf01}/fastq_lines.parquet").to_pylist()
     by_file = {}
     for r in rows:
@@ -133,7 +142,8 @@ def test_bundle_rejects_marker(spark, tmp_dir):
 
 
 @pytest.mark.data
-def test_bundle_table_decodes_like_packed_files(spark, sf01):
+def test_bundle_table_decodes_like_packed_files(spark, folder):
+    sf01 = folder
     got = reads.decode_bundles(spark, sf01)
     parts = pq.read_table(f"{sf01}/fastq_bundles.parquet").to_pylist()
     texts = {}
