@@ -69,7 +69,8 @@ def _block_windows(df: DataFrame, carry: list[str]) -> DataFrame:
         F.last(F.col("c"), ignorenulls=True).over(after).alias("next_char"),
     ).withColumn("rn", F.col("n_blk") - F.col("rn_desc") + 1)
     nc = F.col("next_char")
-    starts_at = F.col("c") == "@"
+    # blank lines have no first character: they never start with '@'
+    starts_at = F.coalesce(F.col("c") == "@", F.lit(False))
     return x.withColumn("cand", starts_at & nc.isNotNull() & (nc != "@")).withColumn(
         "pending", starts_at & nc.isNull()
     )
