@@ -180,6 +180,17 @@ def big_fastq_reads(spark: SparkSession, tables_dir: str, paths: list[str] | Non
     return split_records.decode_split_records(blocked_lines(spark, tables_dir, paths, block_lines))
 
 
+def warn_unsplittable(paths: list[str]) -> None:
+    """Log the requested files whose compression keeps them to a single task."""
+    import logging
+
+    from seqtables.sources.lines import UNSPLITTABLE_SUFFIXES
+
+    for p in dict.fromkeys(paths):
+        if p.endswith(UNSPLITTABLE_SUFFIXES):
+            logging.getLogger(__name__).warning("%s is compressed with a codec that cannot be split", p)
+
+
 def _check_requested(spark: SparkSession, tables_dir: str, paths: list[str]) -> None:
     present = read_table(spark, tables_dir, "fastq_lines").select("file_path")
     want = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "file_path string")
@@ -205,6 +216,7 @@ def load_big_fastq(spark: SparkSession, tables_dir: str, paths: list[str] | None
         if reused is not None:
             return reused
         _check_requested(spark, tables_dir, paths)
+        warn_unsplittable(paths)
         requested = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "file_path string")
     else:
         requested = read_table(spark, tables_dir, "fastq_lines").select("file_path").distinct()
