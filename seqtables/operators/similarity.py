@@ -52,7 +52,7 @@ def set_classes(profiles: DataFrame, top: int = 6) -> tuple[DataFrame, DataFrame
         "class_id", "domains", F.size("domains").alias("n"), "members", "top_keys"
     )
     classes = materialize(classes)
-    membership = materialize(p.join(classes.select("domains", "class_id"), "domains").select("file_key", "class_id"))
+    membership = p.join(classes.select("domains", "class_id"), "domains").select("file_key", "class_id")
     return classes, membership
 
 
@@ -203,7 +203,7 @@ def linked_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
     checkpointed every round.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
+    labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
