@@ -93,5 +93,10 @@ def region_file_glob(root: str) -> str:
 
 
 def select_region_files(files: DataFrame, root: str, path_col: str = "file_path") -> DataFrame:
-    """Rows whose path is a region file exactly three levels under ``root``."""
-    return files.where(F.col(path_col).rlike(region_file_pattern(root)))
+    """Rows whose path is a region file exactly three levels under ``root``.
+
+    The prefix test reaches the Parquet scan as a pushed filter; the pattern
+    then decides exactly.
+    """
+    path = F.col(path_col)
+    return files.where(path.startswith(root.rstrip("/") + "/") & path.rlike(region_file_pattern(root)))

@@ -31,6 +31,7 @@ def genome_manifest(listing: DataFrame, folder: str, output_root: str,
     stem = F.regexp_extract(name, r"\A(.*)\.[^.]*\z", 1)
     in_folder = F.col("path").rlike(r"\A" + re.escape(prefix) + r"[^/]+\z")
     rows = listing.where(
-        in_folder & (F.col("length") > 0) & F.instr(name, ".").__gt__(0) & ext.isin(list(extensions))
+        F.col("path").startswith(prefix) & (F.col("length") > 0)
+        & in_folder & (F.instr(name, ".") > 0) & ext.isin(list(extensions))
     )
     return rows.select("path", stem.alias("stem"), F.concat(F.lit(output_root.rstrip("/") + "/"), stem).alias("output_path"))
