@@ -16,9 +16,12 @@ class KindMismatchError(TypeError):
 class StageMismatchError(ValueError):
     """A staged scan holds another set of source files than the one requested."""
 
-    def __init__(self, missing, extra):
+    def __init__(self, missing, extra, message: str | None = None):
         self.missing = sorted(missing)
         self.extra = sorted(extra)
+        if message:
+            super().__init__(message)
+            return
         super().__init__(
             f"stage does not match the requested files: "
             f"missing={self.missing[:20]} extra={self.extra[:20]}"

@@ -14,7 +14,6 @@ import json
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from seqtables.errors import KindMismatchError, MissingKindTagError, StageMismatchError
 from seqtables.kinds import Kind, conform
@@ -158,10 +157,9 @@ def reuse_stage(spark: SparkSession, stage_path: str, requested: list[str], kind
     """
     if not path_exists(spark, stage_path):
         return None
-    try:
-        recorded = read_requested_paths(spark, stage_path)
-    except AnalysisException as exc:
-        raise StageMismatchError([], []) from exc
+    if not path_exists(spark, f"{stage_path}/{REQUESTED_PATHS}"):
+        raise StageMismatchError([], [], f"{stage_path} holds no record of its source paths")
+    recorded = read_requested_paths(spark, stage_path)
     want = spark.createDataFrame([(p,) for p in set(requested)], "file_path string")
     # The error names at most 1,000 paths; the lists are never pulled whole.
     diff = diff_paths(want, recorded).limit(1000).collect()

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seqtables.operators import features, records
+from seqtables.operators import features, records, storage
 from seqtables.sources import corpus, manifest
 
 BATCH_COLUMN = "ingest_batch"
@@ -47,10 +47,10 @@ def stream_listing(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 
 def _seen_paths(spark: SparkSession, table_path: str, batch_id: int, key: str) -> DataFrame | None:
-    try:
-        seen = spark.read.parquet(f"{table_path}/{SEEN_PATHS}")
-    except Exception:
+    """Paths ingested by earlier batches, or ``None`` before the first batch is written."""
+    if not storage.path_exists(spark, f"{table_path}/{SEEN_PATHS}"):
         return None
+    seen = spark.read.parquet(f"{table_path}/{SEEN_PATHS}")
     return seen.where(F.col(BATCH_COLUMN) < batch_id).select(key)
 
 
