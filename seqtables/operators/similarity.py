@@ -169,10 +169,16 @@ def nearest_neighbours(profiles: DataFrame, k: int = 5) -> DataFrame:
 def minhash_neighbours(profiles: DataFrame, k: int = 5, bands: int = 16, rows: int = 2,
                        seed: int = 17) -> DataFrame:
     """Approximate ``k`` nearest files: MinHash banding proposes class pairs, which are
-    then scored exactly.  One pass, no threshold levels; pairs sharing no band
-    bucket are missed."""
+    then scored exactly.
+
+    Banding finds similar pairs in one pass without threshold levels but
+    rarely proposes pairs of low similarity; classes it leaves without any
+    partner go to the exact prefix-filter search, so every file with a
+    partner gets rows.
+    """
     classes, membership = set_classes(profiles, top=k + 1)
     hashes = bands * rows
+
     def min_hash(i: int) -> Column:
         return F.array_min(F.transform("domains", lambda d: F.xxhash64(d, F.lit(seed + i))))
 
@@ -188,8 +194,14 @@ def minhash_neighbours(profiles: DataFrame, k: int = 5, bands: int = 16, rows: i
     cand = left.join(right, ["band", "bucket"]).where(F.col("a") != F.col("b")).select("a", "b").distinct()
     da = classes.select(F.col("class_id").alias("a"), F.col("domains").alias("da"))
     db = classes.select(F.col("class_id").alias("b"), F.col("domains").alias("db"), F.col("top_keys").alias("kb"))
-    pairs = cand.join(da, "a").join(db, "b").withColumn("jaccard", jaccard(F.col("da"), F.col("db")))
-    pairs = pairs.where(F.col("jaccard") > 0).select("a", "b", "jaccard", "kb")
+    banded = cand.join(da, "a").join(db, "b").withColumn("jaccard", jaccard(F.col("da"), F.col("db")))
+    banded = materialize(banded.where(F.col("jaccard") > 0).select("a", "b", "jaccard", "kb"))
+
+    covered = banded.select(F.col("a").alias("class_id")).distinct().withColumn("covered", F.lit(True))
+    flagged = classes.join(covered, "class_id", "left")
+    need = F.when(F.col("covered"), F.lit(0)).otherwise(F.greatest(F.lit(0), F.lit(k) - (F.col("members") - 1)))
+    rest = class_neighbours(flagged, need)
+    pairs = banded.unionByName(rest.select("a", "b", "jaccard", "kb"))
     return top_neighbours(classes, membership, pairs, k)
 
 

@@ -180,6 +180,8 @@ def test_approx_neighbours_within_error(spark, sf01):
     ok = [r for r in approx if r.jaccard_estimate >= fifth.get(r.file_key, 0) - 0.1]
     assert len(ok) >= 0.9 * len(approx)
     assert len({(r.file_key, r.neighbour_key) for r in approx}) == len(approx)
+    with_partner = {f for f, _ in exact}
+    assert len({r.file_key for r in approx} & with_partner) >= 0.9 * len(with_partner)
 
 
 @pytest.mark.data
