@@ -40,6 +40,7 @@ def feature_texts(text: Column) -> Column:
 
 
 def feature_type(feature: Column) -> Column:
+    """Feature key (type) of a feature text, such as CDS or region."""
     return F.regexp_extract(feature, FEATURE_KEY, 1)
 
 
@@ -49,6 +50,7 @@ def feature_location(feature: Column) -> Column:
 
 
 def qualifier_names(feature: Column) -> Column:
+    """Qualifier names of a feature text in order, repeats kept."""
     return F.regexp_extract_all(feature, F.lit(QUALIFIER), 1)
 
 

@@ -41,6 +41,7 @@ def explode_features(corpus: DataFrame) -> DataFrame:
 
 
 def with_qualifier_map(features: DataFrame) -> DataFrame:
+    """Add ``feature_qualifiers``: each qualifier name mapped to all its values in order."""
     return features.withColumn("feature_qualifiers", genbank.qualifier_map(F.col("names"), F.col("values")))
 
 

@@ -30,6 +30,7 @@ _SALT = 64
 
 
 def jaccard(a: Column, b: Column) -> Column:
+    """Jaccard index of two arrays of distinct values, as a double."""
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 
 

@@ -60,6 +60,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder on its storage system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -145,6 +146,7 @@ def write_requested_paths(spark: SparkSession, stage_path: str, paths: list[str]
 
 
 def read_requested_paths(spark: SparkSession, stage_path: str) -> DataFrame:
+    """The source paths recorded beside a stage."""
     return spark.read.parquet(f"{stage_path}/{REQUESTED_PATHS}")
 
 

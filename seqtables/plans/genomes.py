@@ -25,11 +25,13 @@ PROTEIN_FASTA = (".faa",)
 
 def genome_manifest(spark: SparkSession, tables_dir: str, folder: str = DROP_FOLDER,
                     output_root: str = OUTPUT_ROOT) -> DataFrame:
+    """Genome files of the drop folder an annotation run should process, with output folders."""
     listing = read_table(spark, tables_dir, "genome_files").select("path", "length")
     return manifest.genome_manifest(listing, folder, output_root)
 
 
 def count_genomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of genome files the drop folder offers (one row, 0 when none)."""
     return genome_manifest(spark, tables_dir).agg(F.count(F.lit(1)).alias("genomes"))
 
 
@@ -84,6 +86,7 @@ def assembly_stats(contigs: DataFrame) -> DataFrame:
 
 
 def genome_assembly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assembly statistics of every nucleotide FASTA file in the listing."""
     return assembly_stats(load_fasta_contigs(spark, tables_dir))
 
 

@@ -21,10 +21,12 @@ TOP_KMERS = 100
 
 
 def valid_big_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads of the big files that pass the read kind's rule."""
     return validate.filter_valid(big_fastq_reads(spark, tables_dir), kinds.READ)
 
 
 def per_file_read_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: valid reads, bases, length range, N bases, mean score and GC fraction."""
     seq = F.col("sequence")
     reads = valid_big_reads(spark, tables_dir)
     agg = reads.groupBy("file_path").agg(
@@ -45,6 +47,7 @@ def per_file_read_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and length: number of valid reads."""
     return valid_big_reads(spark, tables_dir).groupBy("file_path", "length").agg(F.count(F.lit(1)).alias("reads"))
 
 
@@ -61,6 +64,7 @@ def per_position_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def base_composition_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file, cycle and upper-cased base letter: number of valid reads holding it."""
     reads = valid_big_reads(spark, tables_dir).where(F.col("length") > 0)
     letters = reads.select("file_path", F.posexplode(F.split(F.upper("sequence"), "", -1)).alias("p", "base"))
     return letters.groupBy("file_path", (F.col("p") + 1).cast("int").alias("position"), "base").agg(
@@ -69,6 +73,7 @@ def base_composition_by_position(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def gc_content_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and whole GC percent (0-100): number of valid reads; reads without A, C, G or T are skipped."""
     seq = F.col("sequence")
     acgt, gc = seqf.acgt_count(seq), seqf.gc_count(seq)
     reads = valid_big_reads(spark, tables_dir).where(acgt > 0)
@@ -122,6 +127,7 @@ def approx_distinct_kmers(spark: SparkSession, tables_dir: str, k: int = KMER, r
 
 
 def approx_read_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per file: approximate median, 90th and 99th percentile of valid read lengths."""
     q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
     return valid_big_reads(spark, tables_dir).groupBy("file_path").agg(q.alias("q")).select(
         "file_path",
@@ -132,6 +138,7 @@ def approx_read_length_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 
 
 def low_quality_reads(spark: SparkSession, tables_dir: str, threshold: float = 20.0) -> DataFrame:
+    """Valid reads whose mean score is below ``threshold``."""
     reads = valid_big_reads(spark, tables_dir).select(
         "file_path", "record_id", "seq_id", seqf.mean_score(F.col("quality_scores")).alias("mean_quality")
     )

@@ -32,6 +32,7 @@ def small_file_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def small_file_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record fragments of every distinct small file."""
     return records.explode_records(small_file_corpus(spark, tables_dir), records.FASTQ)
 
 
@@ -41,23 +42,28 @@ def load_small_fastq(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_fastq_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per small-file path with its text and modification time."""
     files = read_table(spark, tables_dir, "fastq_files").select("file_path", "content", "modification_time")
     return corpus.dedupe_files(files)
 
 
 def explode_fastq_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record fragments of the small files with their zero-based position in the file."""
     return small_file_fragments(spark, tables_dir)
 
 
 def decode_fastq_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed reads of the small files' fragments; malformed fragments are dropped."""
     return load_small_fastq(spark, tables_dir)
 
 
 def split_read_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read id and description of every fragment's header line."""
     return records.fastq_headers(small_file_fragments(spark, tables_dir))
 
 
 def decode_phred_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phred+33 scores of the quality line of every fragment with four lines."""
     return records.fastq_quality(small_file_fragments(spark, tables_dir))
 
 
@@ -70,14 +76,17 @@ def malformed_fastq_records(spark: SparkSession, tables_dir: str, quarantine_pat
 
 
 def valid_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small-file reads that pass the read kind's rule."""
     return validate.filter_valid(load_small_fastq(spark, tables_dir), kinds.READ)
 
 
 def invalid_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small-file reads that fail the read kind's rule (the exact complement)."""
     return validate.filter_invalid(load_small_fastq(spark, tables_dir), kinds.READ)
 
 
 def count_read_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid and invalid small-file reads counted in one pass."""
     return validate.count_validity(load_small_fastq(spark, tables_dir), kinds.READ)
 
 
@@ -147,6 +156,7 @@ def bundle_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed reads of every file packed in the bundle table, each path once."""
     return records.load_corpus(bundle_corpus(spark, tables_dir), records.FASTQ)
 
 
@@ -168,6 +178,7 @@ def stage_fastq_scan(spark: SparkSession, tables_dir: str, cache: bool = True,
 
 def blocked_lines(spark: SparkSession, tables_dir: str, paths: list[str] | None = None,
                   block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
+    """The big-file line table, optionally narrowed to some paths, in blocks of line numbers."""
     lines = read_table(spark, tables_dir, "fastq_lines").select("file_path", "line_number", "line")
     if paths is not None:
         lines = lines.where(F.col("file_path").isin(list(dict.fromkeys(paths))))
@@ -233,10 +244,12 @@ def load_big_fastq(spark: SparkSession, tables_dir: str, paths: list[str] | None
 
 def number_split_records(spark: SparkSession, tables_dir: str,
                          block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Per record of the big files: position in the whole file, first line number and line count."""
     return split_records.split_record_numbers(blocked_lines(spark, tables_dir, None, block_lines))
 
 
 def fastq_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct source files of the staged big-file read table with their read counts."""
     return storage.source_files(load_big_fastq(spark, tables_dir))
 
 

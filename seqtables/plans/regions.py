@@ -27,17 +27,20 @@ CDS_BIN = 10_000
 
 
 def scan_region_tree(spark: SparkSession, tables_dir: str, root: str = RESULTS_ROOT) -> DataFrame:
+    """Region files of the results tree (exactly ``<root>/<dataset>/<genome>/*.region*.gbk``), read whole."""
     files = read_table(spark, tables_dir, "region_files").select("file_path", "content")
     return features.select_region_files(files, root)
 
 
 def scan_region_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per entry packed in the region bundle table; repeated entries kept."""
     packed = bundles.unpack_entries(read_table(spark, tables_dir, "region_bundles"),
                                     marker=bundles.REGION_BUNDLE_MARKER, drop_last=False)
     return packed.select("file_path", F.col("text").alias("content"))
 
 
 def region_path_parts(spark: SparkSession, tables_dir: str, root: str = RESULTS_ROOT) -> DataFrame:
+    """Dataset, genome and file name of every region file of the tree."""
     tree = scan_region_tree(spark, tables_dir, root).select("file_path")
     return features.path_parts(tree)
 
@@ -48,16 +51,19 @@ def tree_features(spark: SparkSession, tables_dir: str, root: str = RESULTS_ROOT
 
 
 def explode_gbk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per feature of every region file: type, bounds and number of qualifier values."""
     f = tree_features(spark, tables_dir)
     return f.select("file_path", "feature_index", "feature_type", "feature_start", "feature_end",
                     F.size("values").cast("long").alias("qualifier_count"))
 
 
 def feature_qualifier_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per qualifier value of every feature, with its position among that name's values."""
     return features.qualifier_rows(tree_features(spark, tables_dir))
 
 
 def feature_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location text and outer zero-based bounds of every feature."""
     f = tree_features(spark, tables_dir)
     return f.select("file_path", "feature_index", "location", "feature_start", "feature_end")
 
@@ -88,6 +94,7 @@ def region_bundle_features(spark: SparkSession, tables_dir: str, out_path: str |
 
 
 def feature_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset, genome and feature type: features and distinct region files holding them."""
     return feature_rows(spark, tables_dir).groupBy("dataset_name", "genome_name", "feature_type").agg(
         F.count(F.lit(1)).alias("features"),
         F.countDistinct("file_name").alias("region_files"),
@@ -99,6 +106,7 @@ def _regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and product class: region features listing it and distinct genomes."""
     regions = _regions(spark, tables_dir).select(
         "dataset_name", "genome_name",
         F.explode(F.array_distinct(F.col("feature_qualifiers")["product"])).alias("product"),
@@ -109,6 +117,7 @@ def region_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_region_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: regions, those on a contig edge, and their share."""
     edge = F.coalesce(F.get(F.col("feature_qualifiers")["contig_edge"], 0) == "True", F.lit(False))
     return (
         _regions(spark, tables_dir)
@@ -173,6 +182,7 @@ def cds_translation_proteins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_key() -> F.Column:
+    """``dataset/genome/file`` key of a region file."""
     return F.concat_ws("/", "dataset_name", "genome_name", "file_name")
 
 
@@ -196,6 +206,7 @@ def region_domain_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def domain_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and domain: region files whose domain set holds it, and the dataset's files."""
     profiles = domain_profile_rows(spark, tables_dir)
     per_dataset = profiles.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("dataset_files"))
     counts = profiles.select("dataset_name", F.explode("domains").alias("domain")).groupBy(

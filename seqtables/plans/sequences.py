@@ -25,38 +25,47 @@ def _table(spark: SparkSession, tables_dir: str, name: str, kind: kinds.Kind) ->
 
 
 def valid_contigs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contig rows that pass the contig kind's rule."""
     return validate.filter_valid(_table(spark, tables_dir, "contigs", kinds.CONTIG), kinds.CONTIG)
 
 
 def invalid_contigs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contig rows that fail the contig kind's rule."""
     return validate.filter_invalid(_table(spark, tables_dir, "contigs", kinds.CONTIG), kinds.CONTIG)
 
 
 def count_contig_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid and invalid contig rows counted in one pass."""
     return validate.count_validity(_table(spark, tables_dir, "contigs", kinds.CONTIG), kinds.CONTIG)
 
 
 def valid_proteins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Protein rows that pass the protein kind's rule."""
     return validate.filter_valid(_table(spark, tables_dir, "proteins", kinds.PROTEIN), kinds.PROTEIN)
 
 
 def invalid_proteins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Protein rows that fail the protein kind's rule."""
     return validate.filter_invalid(_table(spark, tables_dir, "proteins", kinds.PROTEIN), kinds.PROTEIN)
 
 
 def count_protein_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid and invalid protein rows counted in one pass."""
     return validate.count_validity(_table(spark, tables_dir, "proteins", kinds.PROTEIN), kinds.PROTEIN)
 
 
 def valid_read_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paired reads whose two mates both pass the read rule."""
     return validate.filter_valid(_table(spark, tables_dir, "read_pairs", kinds.PAIRED_READ), kinds.PAIRED_READ)
 
 
 def invalid_read_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paired reads that fail the paired-read rule."""
     return validate.filter_invalid(_table(spark, tables_dir, "read_pairs", kinds.PAIRED_READ), kinds.PAIRED_READ)
 
 
 def count_pair_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid and invalid paired reads counted in one pass."""
     return validate.count_validity(_table(spark, tables_dir, "read_pairs", kinds.PAIRED_READ), kinds.PAIRED_READ)
 
 
@@ -88,6 +97,7 @@ def adopt_untagged_contigs(spark: SparkSession, tables_dir: str, out_path: str |
 
 def store_and_reload_proteins(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                               num_partitions: int = -1) -> DataFrame:
+    """Adopt the protein table, store it tagged as 'protein' and reload it through the checks."""
     adopted = storage.adopt_table(spark, table_path(tables_dir, "proteins"), kinds.PROTEIN)
     out = out_path or scratch_path(spark, "proteins")
     storage.store_table(adopted, kinds.PROTEIN, out, num_partitions)
@@ -95,6 +105,7 @@ def store_and_reload_proteins(spark: SparkSession, tables_dir: str, out_path: st
 
 
 def repartition_read_table(spark: SparkSession, tables_dir: str, num_partitions: int = 8) -> DataFrame:
+    """The paired-read table in exactly ``num_partitions`` partitions (unchanged when not positive)."""
     pairs = _table(spark, tables_dir, "read_pairs", kinds.PAIRED_READ)
     return storage.repartition_table(pairs, num_partitions)
 

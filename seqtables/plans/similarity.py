@@ -32,10 +32,12 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_nearest_neighbours(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+    """Exact ``k`` most similar other region files per file by domain Jaccard."""
     return sim.nearest_neighbours(_profiles(spark, tables_dir), k)
 
 
 def approx_region_neighbours(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+    """Approximate ``k`` most similar region files per file (MinHash candidates, exact scores)."""
     near = sim.minhash_neighbours(_profiles(spark, tables_dir), k)
     return near.select("file_key", "neighbour_key", F.col("jaccard").alias("jaccard_estimate"))
 
@@ -53,6 +55,7 @@ def family_clusters(profiles: DataFrame, link: float = FAMILY_LINK) -> DataFrame
 
 
 def bgc_family_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gene-cluster families: files linked by domain Jaccard of at least 0.7, grouped."""
     return family_clusters(_profiles(spark, tables_dir))
 
 

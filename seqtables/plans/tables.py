@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the table ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

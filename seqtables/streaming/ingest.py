@@ -96,6 +96,7 @@ def fastq_reads(files: DataFrame) -> DataFrame:
 
 
 def region_feature_rows(root: str) -> Callable[[DataFrame], DataFrame]:
+    """Batch transform: feature-table rows of the region files among arrived files."""
     def transform(files: DataFrame) -> DataFrame:
         chosen = features.select_region_files(files.select("file_path", "text"), root)
         return features.feature_table(features.explode_features(chosen))
@@ -104,6 +105,7 @@ def region_feature_rows(root: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def manifest_rows(folder: str, output_root: str) -> Callable[[DataFrame], DataFrame]:
+    """Batch transform: manifest rows of arrived genome files."""
     def transform(listing: DataFrame) -> DataFrame:
         return manifest.genome_manifest(listing, folder, output_root)
 
@@ -111,13 +113,16 @@ def manifest_rows(folder: str, output_root: str) -> Callable[[DataFrame], DataFr
 
 
 def ingest_fastq(stream: DataFrame, table_path: str, checkpoint_path: str, **kw) -> StreamingQuery:
+    """Append decoded reads of arriving FASTQ files to ``table_path``."""
     return start_ingest(stream, fastq_reads, table_path, checkpoint_path, **kw)
 
 
 def ingest_regions(stream: DataFrame, table_path: str, checkpoint_path: str, root: str, **kw) -> StreamingQuery:
+    """Append feature-table rows of arriving region files under ``root`` to ``table_path``."""
     return start_ingest(stream, region_feature_rows(root), table_path, checkpoint_path, **kw)
 
 
 def watch_genome_drops(stream: DataFrame, table_path: str, checkpoint_path: str, folder: str,
                        output_root: str, **kw) -> StreamingQuery:
+    """Keep the genome manifest of a drop folder up to date as files land."""
     return start_ingest(stream, manifest_rows(folder, output_root), table_path, checkpoint_path, key="path", **kw)
