@@ -219,3 +219,65 @@ def test_class_model_held_out_accuracy(spark):
     majority = Counter(labels[t] for t in train).most_common(1)[0][1] / len(train)
     assert sum(r.actual_product == r.predicted_product for r in pred) / len(pred) > majority
     assert all(r.predicted_product in {labels[t] for t in train} for r in pred)
+
+
+@pytest.mark.data
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_region_summaries_match_python(spark, name):
+    import collections
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    rows = regions.feature_rows(spark, folder).collect()
+    regs = [r for r in rows if r.feature_type == "region"]
+
+    products = collections.defaultdict(lambda: [0, set()])
+    for r in regs:
+        for p in set(r.feature_qualifiers.get("product") or []):
+            products[(r.dataset_name, p)][0] += 1
+            products[(r.dataset_name, p)][1].add(r.genome_name)
+    got = {(r.dataset_name, r.product): (r.regions, r.genomes) for r in regions.region_products(spark, folder).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in products.items()}
+
+    edges = collections.defaultdict(lambda: [0, 0])
+    for r in regs:
+        edges[r.dataset_name][0] += 1
+        edges[r.dataset_name][1] += (r.feature_qualifiers.get("contig_edge") or [None])[0] == "True"
+    got = {r.dataset_name: (r.regions, r.edge_regions, r.share) for r in regions.edge_region_share(spark, folder).collect()}
+    assert got == {k: (a, b, b / a) for k, (a, b) in edges.items()}
+
+    types = collections.defaultdict(lambda: [0, set()])
+    for r in rows:
+        types[(r.dataset_name, r.genome_name, r.feature_type)][0] += 1
+        types[(r.dataset_name, r.genome_name, r.feature_type)][1].add(r.file_name)
+    got = {(r.dataset_name, r.genome_name, r.feature_type): (r.features, r.region_files)
+           for r in regions.feature_type_counts(spark, folder).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in types.items()}
+
+    profiles = collections.defaultdict(lambda: [set(), 0])
+    for r in rows:
+        key = f"{r.dataset_name}/{r.genome_name}/{r.file_name}"
+        if r.feature_type == "PFAM_domain":
+            profiles[key][0].update(r.feature_qualifiers.get("domain") or [])
+            profiles[key][1] += 1
+        else:
+            profiles[key]
+    got = {r.file_key: (list(r.domains), r.domain_features) for r in regions.region_domain_profiles(spark, folder).collect()}
+    assert got == {k: (sorted(v[0]), v[1]) for k, v in profiles.items()}
+
+    freq = collections.Counter()
+    files_per = collections.Counter()
+    for key, (doms, _) in profiles.items():
+        ds = key.split("/")[0]
+        files_per[ds] += 1
+        for d in doms:
+            freq[(ds, d)] += 1
+    got = {(r.dataset_name, r.domain): (r.files, r.dataset_files) for r in regions.domain_frequency(spark, folder).collect()}
+    assert got == {k: (v, files_per[k[0]]) for k, v in freq.items()}
+
+    prots = regions.cds_translation_proteins(spark, folder).collect()
+    cds = [r for r in rows if r.feature_type == "CDS" and r.feature_qualifiers.get("translation")]
+    assert len(prots) == len(cds)
+    for p in prots:
+        assert p.valid == (p.sequence is not None and all(c.isascii() and (c.isalpha() or c in "*_") for c in p.sequence)
+                           and len(p.sequence) == p.length)
