@@ -150,10 +150,11 @@ def read_requested_paths(spark: SparkSession, stage_path: str) -> DataFrame:
     return spark.read.parquet(f"{stage_path}/{REQUESTED_PATHS}")
 
 
-def reuse_stage(spark: SparkSession, stage_path: str, requested: list[str], kind: Kind) -> DataFrame | None:
+def reuse_stage(spark: SparkSession, stage_path: str, requested: list[str] | DataFrame, kind: Kind) -> DataFrame | None:
     """The stage's rows when it records exactly the requested paths.
 
-    Returns ``None`` when there is no stage; raises
+    ``requested`` is a list of paths or a one-column (``file_path``)
+    DataFrame.  Returns ``None`` when there is no stage; raises
     :class:`StageMismatchError` naming missing and extra paths when the sets
     differ.  Only paths are compared: changed file contents go unnoticed.
     """
@@ -162,7 +163,10 @@ def reuse_stage(spark: SparkSession, stage_path: str, requested: list[str], kind
     if not path_exists(spark, f"{stage_path}/{REQUESTED_PATHS}"):
         raise StageMismatchError([], [], f"{stage_path} holds no record of its source paths")
     recorded = read_requested_paths(spark, stage_path)
-    want = spark.createDataFrame([(p,) for p in set(requested)], "file_path string")
+    if isinstance(requested, DataFrame):
+        want = requested.select("file_path")
+    else:
+        want = spark.createDataFrame([(p,) for p in set(requested)], "file_path string")
     # The error names at most 1,000 paths; the lists are never pulled whole.
     diff = diff_paths(want, recorded).limit(1000).collect()
     if diff:

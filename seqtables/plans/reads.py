@@ -222,23 +222,19 @@ def load_big_fastq(spark: SparkSession, tables_dir: str, paths: list[str] | None
     is written.
     """
     out = stage_path or scratch_path(spark, "big_fastq_stage")
+    if paths is None:
+        requested = read_table(spark, tables_dir, "fastq_lines").select("file_path").distinct()
+    else:
+        requested = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "file_path string")
+    reused = storage.reuse_stage(spark, out, requested, kinds.READ)
+    if reused is not None:
+        return reused
     if paths is not None:
-        reused = storage.reuse_stage(spark, out, paths, kinds.READ)
-        if reused is not None:
-            return reused
         _check_requested(spark, tables_dir, paths)
         warn_unsplittable(paths)
-        requested = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "file_path string")
-    else:
-        requested = read_table(spark, tables_dir, "fastq_lines").select("file_path").distinct()
-        if storage.path_exists(spark, out):
-            recorded_vs_all = storage.diff_paths(requested, storage.read_requested_paths(spark, out))
-            if recorded_vs_all.limit(1).count() == 0:
-                return storage.load_table(spark, out, kinds.READ)
-            raise storage.StageMismatchError(["<input differs from stage>"], [])
     reads = big_fastq_reads(spark, tables_dir, paths, block_lines)
     storage.store_table(reads, kinds.READ, out)
-    requested.coalesce(1).write.mode("errorifexists").parquet(f"{out}/{storage.REQUESTED_PATHS}")
+    requested.write.mode("errorifexists").parquet(f"{out}/{storage.REQUESTED_PATHS}")
     return storage.load_table(spark, out, kinds.READ)
 
 
