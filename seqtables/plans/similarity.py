@@ -97,7 +97,9 @@ def region_class_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_train = train_members.groupBy("class_id").agg(
         F.min("file_key").alias("train_key"), F.min_by("label", "file_key").alias("train_label")
     )
-    pairs = sim.class_neighbours(test_classes, F.lit(1), right=train_classes)
+    # every class takes part in the domain order; only classes holding held-out files need a partner
+    flagged = classes.join(test_classes.select("class_id").withColumn("held", F.lit(True)), "class_id", "left")
+    pairs = sim.class_neighbours(flagged, F.when(F.col("held"), F.lit(1)).otherwise(F.lit(0)), right=train_classes)
     scored = pairs.join(first_train.withColumnRenamed("class_id", "b"), "b")
     # a test class identical to a training class is its own best match
     same = test_classes.select(F.col("class_id").alias("a")).join(

@@ -219,6 +219,12 @@ def test_class_model_held_out_accuracy(spark):
     majority = Counter(labels[t] for t in train).most_common(1)[0][1] / len(train)
     assert sum(r.actual_product == r.predicted_product for r in pred) / len(pred) > majority
     assert all(r.predicted_product in {labels[t] for t in train} for r in pred)
+    # the model is a 1-nearest-neighbour rule: check every prediction by brute force
+    top_label = sorted(Counter(labels[t] for t in train).items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+    for r in pred:
+        best = sorted((-len(prof[r.file_key] & prof[t]) / len(prof[r.file_key] | prof[t]), t) for t in train
+                      if prof[r.file_key] & prof[t])
+        assert r.predicted_product == (labels[best[0][1]] if best else top_label), r.file_key
 
 
 @pytest.mark.data
