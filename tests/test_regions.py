@@ -287,3 +287,33 @@ def test_region_summaries_match_python(spark, name):
     for p in prots:
         assert p.valid == (p.sequence is not None and all(c.isascii() and (c.isalpha() or c in "*_") for c in p.sequence)
                            and len(p.sequence) == p.length)
+
+
+def test_random_families_match_union_find(spark):
+    import random
+
+    # Invented domain sets drawn from a small vocabulary so that links and chains form.
+    rnd = random.Random(3)
+    vocab = [f"D{i}" for i in range(12)]
+    profiles = [(f"f{i:03d}", sorted(set(rnd.sample(vocab, rnd.randint(1, 4))))) for i in range(120)]
+    df = spark.createDataFrame(profiles, "file_key string, domains array<string>")
+    got = {r.file_key: (r.family_key, r.family_size) for r in sim_jobs.family_clusters(df).collect()}
+    parent = {f: f for f, _ in profiles}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for (f, a), (g, b) in itertools.combinations(profiles, 2):
+        if len(set(a) & set(b)) / len(set(a) | set(b)) >= 0.7:
+            ra, rb = find(f), find(g)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    comps = {}
+    for f, _ in profiles:
+        comps.setdefault(find(f), []).append(f)
+    assert got == {f: (min(m), len(m)) for m in comps.values() for f in m}
+    near = sorted((r.file_key, r.rank, r.neighbour_key, round(r.jaccard, 12))
+                  for r in similarity.nearest_neighbours(df, 5).collect())
+    assert near == [(f, r, g, round(j, 12)) for f, r, g, j in _brute_top(profiles)]
