@@ -157,3 +157,18 @@ def test_bundle_table_decodes_like_packed_files(spark, folder):
     rows = sorted((r.seq_id, r.desc, r.sequence, r.length, list(r.quality_scores), r.record_id, r.file_path)
                   for r in got.collect())
     assert rows == [tuple(x) for x in expected]
+
+
+@pytest.mark.data
+def test_fragments_rejoin_to_text(spark, folder):
+    from model import SEP
+
+    files = pq.read_table(f"{folder}/fastq_files.parquet").to_pylist()
+    texts = {r["file_path"]: r["content"] for r in files}
+    got = {}
+    for r in reads.explode_fastq_records(spark, folder).collect():
+        got.setdefault(r.file_path, {})[r.record_id] = r.fragment
+    for path, text in texts.items():
+        parts = SEP.split(text)
+        assert got.get(path, {}) == {i: f for i, f in enumerate(parts) if f}
+        assert "\n@".join(got.get(path, {}).get(i, "") for i in range(len(parts))) == text
