@@ -115,6 +115,7 @@ def top_kmers(spark: SparkSession, tables_dir: str, k: int = KMER, top: int = TO
     """
     counts = kmer_occurrences(spark, tables_dir, k).groupBy("kmer").agg(F.count(F.lit(1)).alias("occurrences"))
     best = counts.orderBy(F.col("occurrences").desc(), F.col("kmer")).limit(top)
+    # ranks only the at most ``top`` rows left after the limit
     w = Window.orderBy(F.col("occurrences").desc(), F.col("kmer"))
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "kmer", "occurrences")
 
