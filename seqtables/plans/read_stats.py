@@ -1,19 +1,17 @@
 """Quality-control summaries of the valid reads of big FASTQ files.
 
-All summaries start from the lazy big-file read table and the read kind's
-rule, and are ordinary aggregations: each has a partial step before its
-shuffle, so a file holding a large share of all reads is spread over every
-task that reads it rather than gathered on one.
+Each job decodes the big-file line table lazily, keeps the rows passing the
+read kind's rule and applies one operator of :mod:`seqtables.operators.read_qc`.
+To compute several summaries, stage the read table once (``load_big_fastq``)
+and apply the operators to the stage instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from seqtables import kinds
-from seqtables.functions import sequence as seqf
-from seqtables.operators import validate
+from seqtables.operators import read_qc, validate
 from seqtables.plans.reads import big_fastq_reads
 
 KMER = 21
@@ -27,120 +25,54 @@ def valid_big_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_file_read_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: valid reads, bases, length range, N bases, mean score and GC fraction."""
-    seq = F.col("sequence")
-    reads = valid_big_reads(spark, tables_dir)
-    agg = reads.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("reads"),
-        F.sum("length").cast("long").alias("bases"),
-        F.min("length").cast("long").alias("min_length"),
-        F.max("length").cast("long").alias("max_length"),
-        F.sum(seqf.n_count(seq)).cast("long").alias("n_bases"),
-        F.sum(seqf.score_sum(F.col("quality_scores"))).alias("score_total"),
-        F.sum(seqf.gc_count(seq)).alias("gc"),
-        F.sum(seqf.acgt_count(seq)).alias("acgt"),
-    )
-    return agg.select(
-        "file_path", "reads", "bases", "min_length", "max_length", "n_bases",
-        F.when(F.col("bases") > 0, F.col("score_total").cast("double") / F.col("bases")).alias("mean_quality"),
-        F.when(F.col("acgt") > 0, F.col("gc").cast("double") / F.col("acgt")).alias("gc_fraction"),
-    )
+    return read_qc.file_read_stats(valid_big_reads(spark, tables_dir))
 
 
 def read_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and length: number of valid reads."""
-    return valid_big_reads(spark, tables_dir).groupBy("file_path", "length").agg(F.count(F.lit(1)).alias("reads"))
+    return read_qc.length_histogram(valid_big_reads(spark, tables_dir))
 
 
 def per_position_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and cycle: reads reaching it, mean score and share of scores >= 20."""
-    scores = valid_big_reads(spark, tables_dir).select(
-        "file_path", F.posexplode("quality_scores").alias("p", "q")
-    )
-    return scores.groupBy("file_path", (F.col("p") + 1).cast("int").alias("position")).agg(
-        F.count(F.lit(1)).alias("reads"),
-        F.avg("q").cast("double").alias("mean_quality"),
-        (F.count_if(F.col("q") >= 20) / F.count(F.lit(1))).cast("double").alias("q20_fraction"),
-    )
+    return read_qc.position_quality(valid_big_reads(spark, tables_dir))
 
 
 def base_composition_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, cycle and upper-cased base letter: number of valid reads holding it."""
-    reads = valid_big_reads(spark, tables_dir).where(F.col("length") > 0)
-    letters = reads.select("file_path", F.posexplode(F.split(F.upper("sequence"), "", -1)).alias("p", "base"))
-    return letters.groupBy("file_path", (F.col("p") + 1).cast("int").alias("position"), "base").agg(
-        F.count(F.lit(1)).alias("bases")
-    )
+    return read_qc.position_composition(valid_big_reads(spark, tables_dir))
 
 
 def gc_content_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and whole GC percent (0-100): number of valid reads; reads without A, C, G or T are skipped."""
-    seq = F.col("sequence")
-    acgt, gc = seqf.acgt_count(seq), seqf.gc_count(seq)
-    reads = valid_big_reads(spark, tables_dir).where(acgt > 0)
-    return reads.groupBy("file_path", F.floor(gc * 100 / acgt).cast("int").alias("gc_percent")).agg(
-        F.count(F.lit(1)).alias("reads")
-    )
+    return read_qc.gc_histogram(valid_big_reads(spark, tables_dir))
 
 
 def duplicate_read_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: reads, distinct sequences and the share of reads repeating another.
-
-    Sequences are first grouped by (file, sequence), which spreads a large
-    file over all tasks by sequence hash; the per-file step then sums small
-    partial counts.
-    """
-    per_seq = valid_big_reads(spark, tables_dir).groupBy("file_path", "sequence").agg(F.count(F.lit(1)).alias("n"))
-    return per_seq.groupBy("file_path").agg(
-        F.sum("n").cast("long").alias("reads"), F.count(F.lit(1)).alias("distinct_sequences")
-    ).withColumn("duplicate_fraction", 1 - F.col("distinct_sequences") / F.col("reads"))
+    """Per file: valid reads, distinct sequences and the share of reads repeating another."""
+    return read_qc.duplicate_rate(valid_big_reads(spark, tables_dir))
 
 
 def kmer_occurrences(spark: SparkSession, tables_dir: str, k: int = KMER) -> DataFrame:
-    """One row per clean k-mer occurrence: ``file_path, kmer`` (canonical form).
-
-    Window starts are exploded first, so cutting, checking and folding each
-    k-mer are plain expressions inside whole-stage code generation.
-    """
-    reads = valid_big_reads(spark, tables_dir).select("file_path", F.upper("sequence").alias("s"))
-    starts = reads.select("file_path", "s", F.explode(seqf.kmer_starts(F.col("s"), k)).alias("i"))
-    windows = starts.select("file_path", F.substr("s", F.col("i"), F.lit(k)).alias("w"))
-    return windows.where(seqf.is_acgt(F.col("w"))).select("file_path", seqf.canonical(F.col("w")).alias("kmer"))
+    """One row per clean canonical k-mer occurrence of the valid reads."""
+    return read_qc.canonical_kmers(valid_big_reads(spark, tables_dir), k)
 
 
 def top_kmers(spark: SparkSession, tables_dir: str, k: int = KMER, top: int = TOP_KMERS) -> DataFrame:
-    """The ``top`` most frequent canonical k-mers over all valid reads.
-
-    Counting is a partial-then-final aggregation; the top rows are taken
-    per partition and merged, so no global sort of all k-mers happens.
-    """
-    counts = kmer_occurrences(spark, tables_dir, k).groupBy("kmer").agg(F.count(F.lit(1)).alias("occurrences"))
-    best = counts.orderBy(F.col("occurrences").desc(), F.col("kmer")).limit(top)
-    # ranks only the at most ``top`` rows left after the limit
-    w = Window.orderBy(F.col("occurrences").desc(), F.col("kmer"))
-    return best.select(F.row_number().over(w).cast("int").alias("rank"), "kmer", "occurrences")
+    """The ``top`` most frequent canonical k-mers over all valid reads."""
+    return read_qc.top_kmer_counts(kmer_occurrences(spark, tables_dir, k), top)
 
 
 def approx_distinct_kmers(spark: SparkSession, tables_dir: str, k: int = KMER, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct canonical k-mers per file (1% relative error)."""
-    return kmer_occurrences(spark, tables_dir, k).groupBy("file_path").agg(
-        F.approx_count_distinct("kmer", rsd).cast("long").alias("distinct_kmers_estimate")
-    )
+    return read_qc.distinct_kmers_estimate(kmer_occurrences(spark, tables_dir, k), rsd)
 
 
 def approx_read_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per file: approximate median, 90th and 99th percentile of valid read lengths."""
-    q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
-    return valid_big_reads(spark, tables_dir).groupBy("file_path").agg(q.alias("q")).select(
-        "file_path",
-        F.get("q", 0).cast("long").alias("p50"),
-        F.get("q", 1).cast("long").alias("p90"),
-        F.get("q", 2).cast("long").alias("p99"),
-    )
+    return read_qc.length_quantiles(valid_big_reads(spark, tables_dir), accuracy)
 
 
 def low_quality_reads(spark: SparkSession, tables_dir: str, threshold: float = 20.0) -> DataFrame:
     """Valid reads whose mean score is below ``threshold``."""
-    reads = valid_big_reads(spark, tables_dir).select(
-        "file_path", "record_id", "seq_id", seqf.mean_score(F.col("quality_scores")).alias("mean_quality")
-    )
-    return reads.where(F.col("mean_quality") < threshold)
+    return read_qc.low_quality(valid_big_reads(spark, tables_dir), threshold)
