@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqtables import kinds
-from seqtables.operators import features, storage, validate
+from seqtables.operators import features, region_stats, storage, validate
 from seqtables.plans.tables import read_table
 from seqtables.session import scratch_path
 from seqtables.sources import bundles, corpus
@@ -95,36 +95,17 @@ def region_bundle_features(spark: SparkSession, tables_dir: str, out_path: str |
 
 def feature_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset, genome and feature type: features and distinct region files holding them."""
-    return feature_rows(spark, tables_dir).groupBy("dataset_name", "genome_name", "feature_type").agg(
-        F.count(F.lit(1)).alias("features"),
-        F.countDistinct("file_name").alias("region_files"),
-    )
-
-
-def _regions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feature_rows(spark, tables_dir).where(F.col("feature_type") == "region")
+    return region_stats.type_counts(feature_rows(spark, tables_dir))
 
 
 def region_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset and product class: region features listing it and distinct genomes."""
-    regions = _regions(spark, tables_dir).select(
-        "dataset_name", "genome_name",
-        F.explode(F.array_distinct(F.col("feature_qualifiers")["product"])).alias("product"),
-    )
-    return regions.groupBy("dataset_name", "product").agg(
-        F.count(F.lit(1)).alias("regions"), F.countDistinct("genome_name").alias("genomes")
-    )
+    return region_stats.products_per_dataset(feature_rows(spark, tables_dir))
 
 
 def edge_region_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: regions, those on a contig edge, and their share."""
-    edge = F.coalesce(F.get(F.col("feature_qualifiers")["contig_edge"], 0) == "True", F.lit(False))
-    return (
-        _regions(spark, tables_dir)
-        .groupBy("dataset_name")
-        .agg(F.count(F.lit(1)).alias("regions"), F.count_if(edge).alias("edge_regions"))
-        .withColumn("share", F.col("edge_regions").cast("double") / F.col("regions"))
-    )
+    return region_stats.edge_share(feature_rows(spark, tables_dir))
 
 
 def cds_per_region(spark: SparkSession, tables_dir: str, bin_width: int = CDS_BIN) -> DataFrame:
@@ -181,23 +162,12 @@ def cds_translation_proteins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.with_validity(prot, kinds.PROTEIN)
 
 
-def file_key() -> F.Column:
-    """``dataset/genome/file`` key of a region file."""
-    return F.concat_ws("/", "dataset_name", "genome_name", "file_name")
+file_key = region_stats.file_key
 
 
 def domain_profile_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region file: ``file_key, dataset_name, domains, domain_features``."""
-    f = feature_rows(spark, tables_dir)
-    pfam = F.col("feature_type") == "PFAM_domain"
-    doms = F.when(pfam, F.col("feature_qualifiers")["domain"])
-    exploded = f.select(
-        "dataset_name", "genome_name", "file_name", pfam.alias("pfam"), F.posexplode_outer(doms).alias("pos", "domain")
-    )
-    return exploded.groupBy(file_key().alias("file_key"), "dataset_name").agg(
-        F.array_sort(F.collect_set("domain")).alias("domains"),
-        F.count_if(F.col("pfam") & (F.coalesce(F.col("pos"), F.lit(0)) == 0)).alias("domain_features"),
-    )
+    return region_stats.domain_profiles(feature_rows(spark, tables_dir))
 
 
 def region_domain_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,12 +177,7 @@ def region_domain_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def domain_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset and domain: region files whose domain set holds it, and the dataset's files."""
-    profiles = domain_profile_rows(spark, tables_dir)
-    per_dataset = profiles.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("dataset_files"))
-    counts = profiles.select("dataset_name", F.explode("domains").alias("domain")).groupBy(
-        "dataset_name", "domain"
-    ).agg(F.count(F.lit(1)).alias("files"))
-    return counts.join(per_dataset, "dataset_name").select("dataset_name", "domain", "files", "dataset_files")
+    return region_stats.domain_frequency(domain_profile_rows(spark, tables_dir))
 
 
 # Region file selection and path parts stated in SQL (DuckDB dialect).
@@ -232,9 +197,4 @@ def region_gene_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A CDS without a ``gene_kind`` qualifier counts under 'unannotated'.
     """
-    cds = feature_rows(spark, tables_dir).where(F.col("feature_type") == "CDS")
-    kind = F.coalesce(F.get(F.col("feature_qualifiers")["gene_kind"], 0), F.lit("unannotated"))
-    return cds.groupBy("dataset_name", kind.alias("gene_kind")).agg(
-        F.count(F.lit(1)).alias("cds"),
-        F.countDistinct("genome_name", "file_name").alias("region_files"),
-    )
+    return region_stats.gene_kinds(feature_rows(spark, tables_dir))
