@@ -259,7 +259,9 @@ def union_fastq_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # One row per distinct small-file path, stated in SQL (DuckDB dialect).
-DEDUPE_FASTQ_FILES_SQL = "SELECT DISTINCT file_path, content, modification_time FROM fastq_files"
+DEDUPE_FASTQ_FILES_SQL = (
+    "SELECT DISTINCT file_path, content, CAST(modification_time AS TIMESTAMP) AS modification_time FROM fastq_files"
+)
 
 
 def small_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
