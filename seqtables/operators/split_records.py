@@ -87,6 +87,9 @@ def block_summary(blocked: DataFrame) -> DataFrame:
         F.max(F.col("cand") & (F.col("rn") == 1)).alias("first_cand"),
         F.max(F.when(F.col("pending"), F.col("rn"))).alias("pending_rn"),
         F.max(F.when(F.col("cand") & (F.col("rn") > 1), F.col("rn"))).alias("last_cand_rn"),
+        F.min("pos").alias("first_pos"),
+        F.max(F.when(F.col("pending"), F.col("pos"))).alias("pending_pos"),
+        F.max(F.when(F.col("cand") & (F.col("rn") > 1), F.col("pos"))).alias("last_cand_pos"),
     )
     return _block_offsets(summary)
 
@@ -152,9 +155,22 @@ def _block_offsets(summary: DataFrame) -> DataFrame:
     s = s.withColumn("last_sep_g", F.col("lines_before") + F.col("last_sep_rn") - 1)
     s = s.withColumn("open_start_g", F.coalesce(F.max("last_sep_g").over(before), F.lit(0)).cast("long"))
     s = s.withColumn("file_lines", F.sum("n_lines").over(whole_file).cast("long"))
+    # position (order key) of each block's last record start, and of the record open at block start
+    s = s.withColumn(
+        "last_sep_pos",
+        F.coalesce(
+            F.when(F.col("pending_sep"), F.col("pending_pos")),
+            F.col("last_cand_pos"),
+            F.when(first_cand_sep, F.col("first_pos")),
+        ),
+    )
+    s = s.withColumn("file_first_pos", F.min("first_pos").over(whole_file))
+    s = s.withColumn("open_start_pos", F.coalesce(F.max("last_sep_pos").over(before), F.col("file_first_pos")))
+    first_line_sep = first_cand_sep | (F.col("pending_sep") & (F.col("pending_rn") == 1))
+    s = s.withColumn("next_first_sep", F.lead(first_line_sep).over(by_file))
     return s.select(
         "file_path", "blk", "is_first_block", "pending_sep", "seps_before",
-        "lines_before", "open_start_g", "file_lines",
+        "lines_before", "open_start_g", "file_lines", "open_start_pos", "next_first_sep",
     )
 
 
@@ -187,17 +203,34 @@ def assemble_records(numbered: DataFrame) -> DataFrame:
 
 
 def split_record_numbers(blocked: DataFrame) -> DataFrame:
-    """``file_path, record_id, first_line_number, line_count`` for every non-empty record."""
+    """``file_path, record_id, first_line_number, line_count`` for every non-empty record.
+
+    Each record is reported by its last line, which knows the record's line
+    count (its index + 1) and, through a running window and the block
+    summary, the order key of the record's first line.  No shuffle follows
+    the numbering.  With raw files (no line numbers) the zero-based line
+    index in the file is reported instead.
+    """
     numbered = number_lines(blocked)
-    recs = numbered.groupBy("file_path", "frag").agg(
-        F.max(F.when(F.col("idx") == 0, F.coalesce(F.col("line_number"), F.col("g")))).alias("first_line_number"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.max(F.when(F.col("idx") == 0, F.col("line"))).alias("header"),
-        F.max("file_lines").alias("file_lines"),
-    )
-    empty = (F.col("frag") == 0) & (F.col("line_count") == 1) & (F.col("header") == "") & (F.col("file_lines") > 1)
-    return recs.where(~empty).select(
-        "file_path", F.col("frag").alias("record_id"), "first_line_number", F.col("line_count").cast("long")
+    by_block = Window.partitionBy("file_path", "blk").orderBy("pos")
+    running = by_block.rowsBetween(Window.unboundedPreceding, 0)
+    start_pos = F.coalesce(F.max(F.when(F.col("is_sep"), F.col("pos"))).over(running), F.col("open_start_pos"))
+    next_is_sep = F.lead("is_sep").over(by_block)
+    # the record ends here when the next line starts a record, or at the block end when
+    # the next block starts with a record (or there is no next block)
+    ends = F.coalesce(next_is_sep, F.coalesce(F.col("next_first_sep"), F.lit(True)))
+    lines = numbered.select(
+        "file_path", "frag", "idx", "line", "file_lines", "line_number", "pos", "g",
+        start_pos.alias("start_pos"), ends.alias("ends"),
+    ).where(F.col("ends"))
+    has_numbers = "line_number" in blocked.columns
+    first = F.col("start_pos") if has_numbers else F.col("g") - F.col("idx")
+    empty = (F.col("frag") == 0) & (F.col("idx") == 0) & (F.col("line") == "") & (F.col("file_lines") > 1)
+    return lines.where(~empty).select(
+        "file_path",
+        F.col("frag").alias("record_id"),
+        first.cast("long").alias("first_line_number"),
+        (F.col("idx") + 1).cast("long").alias("line_count"),
     )
 
 
