@@ -206,18 +206,18 @@ def minhash_neighbours(profiles: DataFrame, k: int = 5, bands: int = 16, rows: i
     return top_neighbours(classes, membership, pairs, k)
 
 
-def linked_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def linked_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components by minimum-label propagation: ``node, label``.
 
     ``nodes(node)``; ``edges(a, b)`` undirected.  Each round gives every node
     the least label among itself and its neighbours, then jumps each label to
     its own label's label, so chains shrink geometrically instead of by one
-    hop per round.  Rounds stop when no label changes; labels are
-    checkpointed every round.
+    hop per round.  Rounds go on until no label changes; labels are written
+    every round.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         hop = spread.alias("x").join(spread.alias("y"), F.col("x.label") == F.col("y.node")).select(
@@ -225,10 +225,9 @@ def linked_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
         )
         new = materialize(hop)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
         if changed.isEmpty():
-            break
-    return labels
+            return new
+        labels = new
 
 
 def threshold_links(classes: DataFrame, t: float) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -11,17 +12,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which the driver and all executors must share.
 
-    On a local master with no folder configured, a fresh temporary folder is
-    made and registered as the checkpoint folder; on a cluster the setting is
-    required, since executors cannot share a machine-local folder.
+    A cluster needs the setting.  A local master runs everything in one
+    process, so there a new temporary folder will do where none is set.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and every executor can reach")
     root = tempfile.mkdtemp(prefix="seqtables-")
     spark.sparkContext.setCheckpointDir(root)
     return root
@@ -33,10 +33,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+    """Write ``df`` once under the checkpoint folder and continue from the written copy.
 
     Used where an iterative job would otherwise re-derive a long lineage at
-    every step; a lost executor re-reads the checkpoint instead of recomputing.
+    every step, and where a costly result is read twice.  A lost executor
+    rereads the copy instead of recomputing it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
