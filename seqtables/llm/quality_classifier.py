@@ -27,7 +27,7 @@ ACCEPTED = 0.3
 # Share of the covariance that both classes have in common, and of that one's diagonal.
 SHRINKAGE = 0.1
 # Every ratio counts this many words, lines or letters of an average text beside the text's own.
-_PRIOR = 20
+_PRIOR = 40
 
 
 def _log_ratio(part: Column, whole: Column, usual: float) -> Column:
@@ -118,7 +118,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column, text_col
     """``docs`` (without its text) plus ``score``, learnt from the labelled rows where ``training`` holds.
 
     ``labels`` holds ``doc_id, quality``.  Texts are read once, and their
-    features alone are kept and joined to the labels.
+    features alone are kept and joined to the labels.  Null and empty texts are
+    scored like any other; a column ``score`` of ``docs`` is replaced.
     """
     others = [c for c in docs.columns if c != text_col]
     features = materialize(docs.select(*others, text_features(F.col(text_col)).alias("text_features")))
@@ -127,7 +128,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column, text_col
     )
     model = fit(known)
     score = F.lit(model) if isinstance(model, float) else model.score(F.col("text_features"))
-    return features.select(*others, score.alias("score"))
+    return features.withColumn("score", score).drop("text_features")
 
 
 def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

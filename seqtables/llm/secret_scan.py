@@ -87,29 +87,30 @@ def pattern_spans(text: Column) -> Column:
     )
 
 
-def with_secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` plus a struct ``secrets`` with the spans found by ``pattern`` and by ``entropy``.
+def secret_spans(text: Column) -> Column:
+    """A struct of the spans found by ``pattern`` and by ``entropy``; a null text has none.
 
-    Entropy adds only what no pattern covers.  A null or empty text has no
-    spans; all other columns and repeated rows stay as they are.
+    Entropy adds only what no pattern covers.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text = F.coalesce(text, F.lit(""))
     random = spans(matches(text, CANDIDATE), "entropy", 3, looks_random)
-    return docs.withColumn("secrets", bound(pattern_spans(text), lambda known: F.struct(
-        known.alias("pattern"), outside(random, known).alias("entropy"))))
+    return bound(pattern_spans(text), lambda known: F.struct(
+        known.alias("pattern"), outside(random, known).alias("entropy")))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with each secret in the text replaced by ``[secret]``; the columns stay the same."""
-    found = F.concat("secrets.pattern", "secrets.entropy")
-    return with_secret_spans(docs, text_col).withColumn(
-        text_col, replace_spans(F.col(text_col), found, lambda s: F.lit("[secret]"))
-    ).select(*docs.columns)
+    """``docs`` with each secret in the text replaced by ``[secret]``.
+
+    Null and empty texts, all other columns and repeated rows stay as they are.
+    """
+    text = F.col(text_col)
+    return docs.withColumn(text_col, bound(secret_spans(text), lambda found: replace_spans(
+        text, F.concat(found["pattern"], found["entropy"]), lambda s: F.lit("[secret]"))))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: secrets by pattern, a checksum of their spans, and all spans with those found by entropy."""
-    docs = with_secret_spans(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("secrets"))
     known = F.col("secrets.pattern")
     return docs.select(
         "doc_id",

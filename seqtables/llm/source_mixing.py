@@ -143,12 +143,12 @@ def draw_documents(docs: DataFrame, size: Column, shards: int = SHARDS, seed: in
     drawn = draw_mix(blocks, shards, seed)
     plan = docs.sparkSession.createDataFrame(
         list(zip(*(drawn[c].tolist() for c in ("source", "block", "source_size", "target", "shards")))),
-        "own_source string, own_block int, source_size long, target double, shards array<int>",
+        "own_source string, own_block int, mix_source_size long, mix_target double, mix_shards array<int>",
     )
     if len(drawn) <= MOST_ROWS:
         plan = F.broadcast(plan)
     same = F.col("source").eqNullSafe(F.col("own_source")) & (F.col("mix_block") == F.col("own_block"))
-    mix = F.struct(F.col("mix_size").alias("size"), "source_size", "target", "shards")
+    mix = F.struct(*[F.col(f"mix_{name}").alias(name) for name in ("size", "source_size", "target", "shards")])
     return keyed.join(plan, same).select(*[docs[c] for c in docs.columns], mix.alias("mix"))
 
 
@@ -160,8 +160,8 @@ def mix_documents(docs: DataFrame, size: Column | None = None, shards: int = SHA
     spread over several by a hash, which leaves each a fair sample of it.
     """
     drawn = draw_documents(docs, word_count(F.col("text")) if size is None else size, shards, seed)
-    copies = drawn.select(*docs.columns, "mix.source_size", F.posexplode("mix.shards").alias("mix_copy", "mix_shard"))
-    spread = F.pmod(F.xxhash64("doc_id", "mix_copy"), 1 + F.floor(F.col("source_size") / PART_WORDS))
+    copies = drawn.select(*docs.columns, F.col("mix.source_size").alias("mix_source_size"), F.posexplode("mix.shards").alias("mix_copy", "mix_shard"))
+    spread = F.pmod(F.xxhash64("doc_id", "mix_copy"), 1 + F.floor(F.col("mix_source_size") / PART_WORDS))
     order = F.xxhash64("doc_id", "mix_copy", F.lit(seed + 1))
     return copies.repartition("mix_shard", spread).sortWithinPartitions("mix_shard", order).select(*docs.columns)
 

@@ -168,16 +168,16 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, blocked_wor
     """
     spark = pages.sparkSession
     host, path = url_parts(F.col(url_col))
-    parts = pages.withColumns({"url_host": host, "url_path": path})
+    parts = pages.withColumns({"_url_host": host, "_url_path": path})
     keyed = parts.withColumns({
-        "url_keys": candidate_keys(F.col("url_host"), F.col("url_path"), [len(r.path) for r in rules]),
-        "url_words": host_words(F.col("url_host")),
+        "_url_keys": candidate_keys(F.col("_url_host"), F.col("_url_path"), [len(r.path) for r in rules]),
+        "_url_words": host_words(F.col("_url_host")),
     })
     lists = spark.range(1).select(F.array(
         *[key_hash(F.lit(r.host), F.lit(r.path)) for r in rules],
         *[key_hash(F.lit("word"), F.lit(w)) for w in blocked_words],
     ).alias("keys")).first()
-    universe = keyed.select(F.explode(F.concat(F.transform("url_keys", lambda k: k["key"]), "url_words")).alias("key"))
+    universe = keyed.select(F.explode(F.concat(F.transform("_url_keys", lambda k: k["key"]), "_url_words")).alias("key"))
     cascade = build_cascade(np.array(lists["keys"], np.int64), universe)
 
     @F.pandas_udf("array<boolean>")
@@ -187,15 +187,15 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, blocked_wor
         return pd.Series([part.tolist() for part in np.split(found, np.cumsum(sizes)[:-1])])
 
     verdicts = F.create_map(*[F.lit(x) for r in rules for x in (r.host + r.path, r.verdict)])
-    fits = F.filter("url_keys", lambda k, i: F.get(F.col("url_listed"), i))
+    fits = F.filter("_url_keys", lambda k, i: F.get(F.col("_url_listed"), i))
     rule = F.concat(F.get(fits, F.lit(0))["host"], F.get(fits, F.lit(0))["path"])
-    marked = F.exists(F.slice("url_listed", F.size("url_keys") + 1, F.size("url_words")), lambda x: x)
+    marked = F.exists(F.slice("_url_listed", F.size("_url_keys") + 1, F.size("_url_words")), lambda x: x)
     return (
-        keyed.withColumn("url_listed", listed(F.concat(F.transform("url_keys", lambda k: k["key"]), "url_words")))
-        .withColumn("url_rule", rule)
+        keyed.withColumn("_url_listed", listed(F.concat(F.transform("_url_keys", lambda k: k["key"]), "_url_words")))
+        .withColumn("_url_rule", rule)
         .select(*[F.col(c) for c in pages.columns], F.struct(
-            F.col("url_host").alias("host"), F.col("url_path").alias("path"), F.col("url_rule").alias("rule"),
-            F.coalesce(verdicts[F.col("url_rule")], F.when(marked, "block").otherwise("allow")).alias("verdict"),
+            F.col("_url_host").alias("host"), F.col("_url_path").alias("path"), F.col("_url_rule").alias("rule"),
+            F.coalesce(verdicts[F.col("_url_rule")], F.when(marked, "block").otherwise("allow")).alias("verdict"),
         ).alias("judged"))
     )
 
