@@ -19,11 +19,6 @@ class StageMismatchError(ValueError):
     def __init__(self, missing, extra, message: str | None = None):
         self.missing = sorted(missing)
         self.extra = sorted(extra)
-        if message:
-            super().__init__(message)
-            return
         super().__init__(
-            f"stage does not match the requested files: "
-            f"missing={self.missing[:20]} extra={self.extra[:20]}"
-            + (" (lists truncated)" if len(self.missing) > 20 or len(self.extra) > 20 else "")
+            message or f"stage does not match the requested files: missing={self.missing} extra={self.extra}"
         )

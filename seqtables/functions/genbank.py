@@ -100,6 +100,19 @@ def location_bounds(location: Column) -> Column:
     return F.struct(F.array_min(starts).alias("start"), F.array_max(ends).alias("end"))
 
 
+def is_sound_location(location: Column) -> Column:
+    """Whether a location is in GenBank's notation: spans, bases and sites, however nested.
+
+    Each pass replaces the innermost operators by a mark, so as many passes as
+    there are opening brackets always suffice.
+    """
+    part = rf"(?:{REMOTE_ACCESSION})?[<>]?\d+(?:(?:\.\.|\^)[<>]?\d+)?"
+    marked = F.regexp_replace(location, part, "@")
+    passes = F.sequence(F.lit(0), F.length(location) - F.length(F.replace(location, F.lit("("), F.lit(""))))
+    reduced = F.aggregate(passes, marked, lambda seen, _: F.regexp_replace(seen, r"(?:complement|join|order)\(@(?:,@)*+\)", "@"))
+    return F.coalesce((reduced == "@") & ~F.contains(location, F.lit("@")), F.lit(False))
+
+
 def path_part(path: Column, k: int) -> Column:
     """The k-th '/'-separated segment of a path, counted from the end for negative k."""
     return F.try_element_at(F.split(path, "/", -1), F.lit(k))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqtables import kinds
@@ -74,15 +74,24 @@ def path_parts(df: DataFrame, path_col: str = "file_path") -> DataFrame:
     })
 
 
+def rejection_reason() -> Column:
+    """Why a feature can't be placed: ``short_path`` or ``bad_location``; null if it can."""
+    short = F.size(F.split("file_path", "/", -1)) < 3
+    return F.when(short, "short_path").when(~genbank.is_sound_location(F.col("location")), "bad_location")
+
+
 def feature_table(features: DataFrame) -> DataFrame:
-    """The feature kind's columns; features without numeric bounds are left out."""
-    rows = path_parts(with_qualifier_map(features)).where(
-        F.col("feature_start").isNotNull() & F.col("feature_end").isNotNull()
-        & F.col("dataset_name").isNotNull() & F.col("genome_name").isNotNull()
-    )
+    """The feature kind's columns, for the features that can be placed; see ``rejected_features``."""
+    rows = path_parts(with_qualifier_map(features.where(rejection_reason().isNull())))
     return rows.select(*[f.name for f in kinds.FEATURE_SCHEMA.fields])
 
 
+def rejected_features(features: DataFrame) -> DataFrame:
+    """The features that ``feature_table`` leaves out, each with its reason."""
+    return features.select("file_path", "feature_index", "feature_type", "location",
+                           rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
+
+
 def region_file_pattern(root: str) -> str:
     """Java regex for ``<root>/<dataset>/<genome>/*.region*.gbk`` (case-sensitive)."""
     return r"\A" + re.escape(root.rstrip("/")) + r"/[^/]+/[^/]+/[^/]*\.region[^/]*\.gbk\z"

@@ -22,6 +22,16 @@ def _regions(features: DataFrame) -> DataFrame:
     return features.where(F.col("feature_type") == "region")
 
 
+def product_pairs(features: DataFrame) -> DataFrame:
+    """Per dataset and pair of different products: region features that list both."""
+    products = F.array_sort(F.array_distinct(F.col("feature_qualifiers")["product"]))
+    regions = _regions(features).select("dataset_name", products.alias("products"))
+    pairs = F.flatten(F.transform("products", lambda a, i: F.transform(
+        F.slice("products", i + 2, F.size("products")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
+    return regions.select("dataset_name", F.explode(pairs).alias("pair")).groupBy(
+        "dataset_name", "pair.product_a", "pair.product_b").agg(F.count(F.lit(1)).alias("regions"))
+
+
 def products_per_dataset(features: DataFrame) -> DataFrame:
     """Per dataset and product class: region features listing it and distinct genomes."""
     regions = _regions(features).select(

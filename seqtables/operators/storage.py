@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from seqtables.errors import KindMismatchError, MissingKindTagError, StageMismatchError
 from seqtables.kinds import Kind, conform
+from seqtables.session import scratch_path
 
 KIND_TAG = "seqtables.kind"
 SCHEMA_TAG = "seqtables.schema"
@@ -161,16 +162,24 @@ def reuse_stage(spark: SparkSession, stage_path: str, requested: list[str] | Dat
     if not path_exists(spark, stage_path):
         return None
     if not path_exists(spark, f"{stage_path}/{REQUESTED_PATHS}"):
-        raise StageMismatchError([], [], f"{stage_path} holds no record of its source paths")
+        raise StageMismatchError([], [], f"{stage_path} holds no record of its source paths, so its load never finished; choose another path")
     recorded = read_requested_paths(spark, stage_path)
     if isinstance(requested, DataFrame):
         want = requested.select("file_path")
     else:
         want = spark.createDataFrame([(p,) for p in set(requested)], "file_path string")
-    # The error names at most 1,000 paths; the lists are never pulled whole.
-    diff = diff_paths(want, recorded).limit(1000).collect()
-    if diff:
+    diff = diff_paths(want, recorded)
+    if isinstance(requested, DataFrame):
+        # Such a set may be too large to name here: the difference becomes a table.
+        if not diff.isEmpty():
+            table = scratch_path(spark, "stage_difference")
+            diff.write.parquet(table)
+            counts = {r.side: r["count"] for r in spark.read.parquet(table).groupBy("side").count().collect()}
+            raise StageMismatchError([], [], (
+                f"stage does not match the requested files: {counts.get('missing', 0)} missing, "
+                f"{counts.get('extra', 0)} extra, all listed in {table}"))
+    elif named := diff.collect():
         raise StageMismatchError(
-            [r.file_path for r in diff if r.side == "missing"], [r.file_path for r in diff if r.side == "extra"]
+            [r.file_path for r in named if r.side == "missing"], [r.file_path for r in named if r.side == "extra"]
         )
     return load_table(spark, stage_path, kind)

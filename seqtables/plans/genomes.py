@@ -58,27 +58,28 @@ def load_fasta_proteins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assembly_stats(contigs: DataFrame) -> DataFrame:
     """Per file: contig count, total and longest length, N50 and GC fraction.
 
-    N50 is found from per-(file, length) totals: the running sum over
-    distinct lengths, longest first, reaches half the bases at N50.  The
-    window therefore sees one row per distinct length, not per contig.
+    Contigs shrink to per-(file, length) totals in one aggregation; all else
+    follows from those.  The running sum over distinct lengths, longest first,
+    reaches half the bases at N50.  A null file is a file like any other.
     """
     seq = F.col("sequence")
-    per_file = contigs.groupBy("file_path").agg(
+    by_length = contigs.groupBy("file_path", "length").agg(
         F.count(F.lit(1)).alias("contigs"),
-        F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("total_bases"),
-        F.max("length").cast("long").alias("longest"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("bases"),
         F.sum(seqf.gc_count(seq)).alias("gc"),
         F.sum(seqf.acgt_count(seq)).alias("acgt"),
     )
-    by_length = contigs.where(F.col("length").isNotNull()).groupBy("file_path", "length").agg(
-        F.sum("length").alias("bases_at")
-    )
-    w = Window.partitionBy("file_path").orderBy(F.col("length").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cum = by_length.withColumn("cum", F.sum("bases_at").over(w))
-    n50 = cum.join(per_file.select("file_path", "total_bases"), "file_path").where(
-        F.col("cum") * 2 >= F.col("total_bases")
-    ).groupBy("file_path").agg(F.max("length").alias("n50"))
-    return per_file.join(n50, "file_path", "left").select(
+    file = Window.partitionBy("file_path")
+    longest_first = file.orderBy(F.col("length").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    reached = by_length.withColumn("half", F.sum("bases").over(longest_first) * 2 >= F.sum("bases").over(file))
+    return reached.groupBy("file_path").agg(
+        F.sum("contigs").alias("contigs"),
+        F.sum("bases").cast("long").alias("total_bases"),
+        F.max("length").cast("long").alias("longest"),
+        F.max(F.when(F.col("half"), F.col("length"))).alias("n50"),
+        F.sum("gc").alias("gc"),
+        F.sum("acgt").alias("acgt"),
+    ).select(
         "file_path", "contigs", "total_bases", "longest",
         F.when(F.col("total_bases") > 0, F.col("n50")).otherwise(F.lit(0)).cast("long").alias("n50"),
         F.when(F.col("acgt") > 0, F.col("gc").cast("double") / F.col("acgt")).alias("gc_fraction"),

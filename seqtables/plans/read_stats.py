@@ -9,10 +9,12 @@ and apply the operators to the stage instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seqtables import kinds
-from seqtables.operators import read_qc, validate
-from seqtables.plans.reads import big_fastq_reads
+from seqtables.operators import read_qc, storage, validate
+from seqtables.plans.reads import big_fastq_reads, load_big_fastq
+from seqtables.session import scratch_path
 
 KMER = 21
 TOP_KMERS = 100
@@ -65,7 +67,20 @@ def top_kmers(spark: SparkSession, tables_dir: str, k: int = KMER, top: int = TO
 
 def approx_distinct_kmers(spark: SparkSession, tables_dir: str, k: int = KMER, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct canonical k-mers per file (1% relative error)."""
-    return read_qc.distinct_kmers_estimate(kmer_occurrences(spark, tables_dir, k), rsd)
+    return read_qc.distinct_kmers_estimate(valid_big_reads(spark, tables_dir), k, rsd)
+
+
+def read_trimming(spark: SparkSession, tables_dir: str, threshold: int = 20, out_path: str | None = None) -> DataFrame:
+    """Trim low-quality read ends, store the reads that keep bases, and report the kept bases per file."""
+    valid = validate.filter_valid(load_big_fastq(spark, tables_dir), kinds.READ)
+    kept = read_qc.trim_ends(valid, threshold).where(F.col("length") > 0)
+    out = out_path or scratch_path(spark, "trimmed_reads")
+    storage.store_table(kept, kinds.READ, out)
+    after = storage.load_table(spark, out, kinds.READ).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("kept_reads"), F.sum("length").alias("kept_bases"))
+    before = valid.groupBy("file_path").agg(F.count(F.lit(1)).alias("reads"), F.sum("length").alias("bases"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return before.join(after, "file_path", "left").select("file_path", "reads", "bases", zero("kept_reads"), zero("kept_bases"))
 
 
 def approx_read_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

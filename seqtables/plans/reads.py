@@ -205,7 +205,7 @@ def warn_unsplittable(paths: list[str]) -> None:
 def _check_requested(spark: SparkSession, tables_dir: str, paths: list[str]) -> None:
     present = read_table(spark, tables_dir, "fastq_lines").select("file_path")
     want = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "file_path string")
-    missing = want.join(present, "file_path", "left_anti").limit(20).collect()
+    missing = want.join(present, "file_path", "left_anti").collect()
     if missing:
         raise FileNotFoundError(f"requested files not in the input: {[r.file_path for r in missing]}")
 
@@ -226,7 +226,7 @@ def load_big_fastq(spark: SparkSession, tables_dir: str, paths: list[str] | None
         requested = read_table(spark, tables_dir, "fastq_lines").select("file_path").distinct()
     else:
         requested = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "file_path string")
-    reused = storage.reuse_stage(spark, out, requested, kinds.READ)
+    reused = storage.reuse_stage(spark, out, requested if paths is None else paths, kinds.READ)
     if reused is not None:
         return reused
     if paths is not None:

@@ -117,8 +117,8 @@ def pair_mate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("pairs"),
         F.sum("length").cast("long").alias("bases_1"),
         F.sum("length_2").cast("long").alias("bases_2"),
-        (F.sum(seqf.score_sum(F.col("quality_scores"))) / F.sum(F.size("quality_scores"))).alias("mean_quality_1"),
-        (F.sum(seqf.score_sum(F.col("quality_scores_2"))) / F.sum(F.size("quality_scores_2"))).alias("mean_quality_2"),
+        F.try_divide(F.sum(seqf.score_sum(F.col("quality_scores"))), F.sum(F.size("quality_scores"))).alias("mean_quality_1"),
+        F.try_divide(F.sum(seqf.score_sum(F.col("quality_scores_2"))), F.sum(F.size("quality_scores_2"))).alias("mean_quality_2"),
     ).select(
         "file_path", "pairs", "bases_1", "bases_2",
         F.when(F.col("bases_1") > 0, F.col("mean_quality_1")).cast("double").alias("mean_quality_1"),
@@ -233,7 +233,10 @@ READ_PAIRS_AS_STORED_SQL = "SELECT * FROM read_pairs"
 
 
 def contig_assembly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per source file of the contig table: valid contigs, total and longest length, N50, GC."""
+    """Per source file of the contig table: valid contigs, total and longest length, N50, GC.
+
+    Contigs without a source file form one group of their own.
+    """
     from seqtables.plans.genomes import assembly_stats
 
-    return assembly_stats(valid_contigs(spark, tables_dir).where(F.col("file_path").isNotNull()))
+    return assembly_stats(valid_contigs(spark, tables_dir))

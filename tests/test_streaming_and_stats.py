@@ -88,7 +88,7 @@ def test_read_stats_match_model(spark, sf01):
                 if set(w) <= set("ACGT"):
                     exact.add(min(w, w[::-1].translate(str.maketrans("ACGT", "TGCA"))))
         n = len(exact)
-        assert abs(est.get(path, 0) - n) <= (0.05 * n if n >= 1000 else 50)
+        assert abs(est[path] - n) <= (0.05 * n if n >= 1000 else 50)
 
 
 @pytest.mark.data
@@ -140,7 +140,7 @@ def test_own_summaries_match_model(spark, sf01):
     per_file = collections.defaultdict(list)
     for r in contigs:
         s, n = r["sequence"], r["length"]
-        if s is not None and n is not None and set(s) <= set("ACGTNacgtn") and len(s) == n and r["file_path"]:
+        if s is not None and n is not None and set(s) <= set("ACGTNacgtn") and len(s) == n:
             per_file[r["file_path"]].append(s)
     got = {r.file_path: (r.contigs, r.total_bases, r.longest, r.n50) for r in
            sequences.contig_assembly_stats(spark, sf01).collect()}
