@@ -8,7 +8,10 @@ centroids.  A query visits its nearest lists and scans them column block by
 column block: after each, a hypothesis test drops the candidates whose partial
 distance already shows that they are too far.
 
-Only the centroids and the number of lists to visit come from a bounded sample.
+A query starts with the distance of a close neighbour in the sample, which no
+true neighbour exceeds, so most lists have nothing to report.
+
+Only the centroids, that first bound and the number of lists to visit come from a bounded sample.
 Every vector is indexed, and scores are inner products of the original vectors.
 """
 
@@ -33,15 +36,18 @@ LIST_ROWS = 1_000
 COLUMNS_PER_STEP = 16
 # Standard errors by which a partial distance must exceed the best ones for a candidate to be dropped.
 CONFIDENCE = 2.5
+# The first bound admits this many times the neighbours asked for, so that the scan may miss some.
+SPARE = 3
 # Rows of a list, and of its queries, that one task compares.
 BLOCK_ROWS = 16_384
 
 
 class Index(NamedTuple):
-    """Rotation, list centroids (rotated), squared common length and number of lists to visit."""
+    """Rotation, list centroids and sample (both rotated), squared common length, number of lists to visit."""
 
     rotation: np.ndarray
     centroids: np.ndarray
+    sample: np.ndarray
     square: float
     visits: int
 
@@ -55,6 +61,21 @@ class Index(NamedTuple):
         return np.argpartition(distance, n - 1, axis=1)[:, :n] if n < len(self.centroids) else np.tile(
             np.arange(len(self.centroids)), (len(placed), 1))
 
+    def bounds(self, asked: np.ndarray, lists: np.ndarray, k: int) -> np.ndarray:
+        """Per query, a squared distance within which its ``lists`` hold ``k`` vectors; infinite if the sample has fewer."""
+        if len(self.sample) < k:
+            return np.full(len(asked), np.inf)
+        square, owner = (self.sample**2).sum(1), self.nearest_lists(self.sample, 1)[:, 0]
+        parts = []
+        for at in range(0, len(asked), 256):
+            part = asked[at : at + 256]
+            visited = np.zeros((len(part), len(self.centroids)), bool)
+            np.put_along_axis(visited, lists[at : at + 256], True, axis=1)
+            distance = np.where(visited[:, owner], square - 2 * part @ self.sample.T, np.inf)
+            parts.append(np.partition(distance, k - 1, axis=1)[:, k - 1] + (part**2).sum(1))
+        # Single precision may be off by a little of the vectors' own length.
+        return np.maximum(np.concatenate(parts), 0.0) + 1e-5 * self.square
+
 
 def matrix(column: pa.ChunkedArray | pa.Array, d: int) -> np.ndarray:
     """A list column as a matrix of doubles."""
@@ -67,7 +88,7 @@ def train(sample: np.ndarray, rows: int, square: float, k: int, seed: int = 3) -
     rng = np.random.default_rng(seed)
     d = sample.shape[1] + 1
     rotation = np.linalg.qr(rng.normal(size=(d, d)))[0]
-    index = Index(rotation, np.zeros((1, d), np.float32), square, 1)
+    index = Index(rotation, np.zeros((1, d), np.float32), np.zeros((0, d), np.float32), square, 1)
     placed = index.place(sample, True)
     lists = max(1, min(len(sample) // 40, rows // LIST_ROWS))
     centroids = placed[rng.choice(len(placed), lists, replace=False)]
@@ -77,7 +98,7 @@ def train(sample: np.ndarray, rows: int, square: float, k: int, seed: int = 3) -
         for column in range(d):
             mean = np.bincount(own, placed[:, column], lists) / np.maximum(size, 1)
             centroids[:, column] = np.where(size > 0, mean, centroids[:, column])
-    index = index._replace(centroids=centroids)
+    index = index._replace(centroids=centroids, sample=placed)
 
     own = index.nearest_lists(placed, 1)[:, 0]
     asked = sample[rng.choice(len(sample), min(500, len(sample)), replace=False)]
@@ -89,30 +110,21 @@ def train(sample: np.ndarray, rows: int, square: float, k: int, seed: int = 3) -
     return index._replace(visits=int(needed[math.ceil(TARGET_RECALL * len(needed)) - 1]) + 1)
 
 
-def scan(stored: np.ndarray, asked: np.ndarray, k: int) -> list[np.ndarray]:
-    """Per query, the rows of ``stored`` that survive the adaptive scan, at least the ``k`` nearest found.
-
-    Both are rotated.  The bound is the k-th smallest full distance among the
-    candidates that look nearest after the first column block.
-    """
-    n, d = stored.shape
-    steps = range(COLUMNS_PER_STEP, d, COLUMNS_PER_STEP)
-    first = stored[:, :COLUMNS_PER_STEP]
-    partial = (first**2).sum(1) - 2 * asked[:, :COLUMNS_PER_STEP] @ first.T + (
-        asked[:, :COLUMNS_PER_STEP] ** 2).sum(1)[:, None]
+def scan(stored: np.ndarray, asked: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Per query, the rows of ``stored`` that the adaptive scan finds within the query's bound; both are rotated."""
+    d = stored.shape[1]
+    first = slice(0, COLUMNS_PER_STEP)
+    partial = (stored[:, first] ** 2).sum(1) - 2 * asked[:, first] @ stored[:, first].T + (
+        asked[:, first] ** 2).sum(1)[:, None]
     found = []
-    for query, distance in zip(asked, partial):
-        left = np.arange(n)
-        if n > k:
-            near = np.argpartition(distance, k - 1)[:k]
-            bound = ((stored[near] - query) ** 2).sum(1).max() * (1 + 1e-5)
-            for seen in steps:
-                keep = distance <= bound * seen / d * (1 + CONFIDENCE / math.sqrt(seen)) ** 2
-                left, distance = left[keep], distance[keep]
-                block = slice(seen, seen + COLUMNS_PER_STEP)
-                distance = distance + ((stored[left, block] - query[block]) ** 2).sum(1)
-            left = np.union1d(left[distance <= bound], near)
-        found.append(left)
+    for query, distance, bound in zip(asked, partial, bounds):
+        left = np.arange(len(stored))
+        for seen in range(COLUMNS_PER_STEP, d, COLUMNS_PER_STEP):
+            keep = np.flatnonzero(distance <= bound * min(1.0, seen / d * (1 + CONFIDENCE / math.sqrt(seen)) ** 2))
+            left = left[keep]
+            block = slice(seen, seen + COLUMNS_PER_STEP)
+            distance = distance[keep] + ((stored[left, block] - query[block]) ** 2).sum(1)
+        found.append(left[distance <= bound])
     return found
 
 
@@ -156,17 +168,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
         def run(batches):
             for batch in batches:
                 if batch.num_rows:
-                    lists = index.nearest_lists(index.place(matrix(batch.column(1), d), is_stored), n)
+                    placed = index.place(matrix(batch.column(1), d), is_stored)
+                    lists = index.nearest_lists(placed, n)
+                    bounds = np.zeros(len(placed)) if is_stored else index.bounds(placed, lists, SPARE * (k + 1))
                     offsets = pa.array(np.arange(len(lists) + 1, dtype=np.int32) * n)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0), batch.column(1), pa.ListArray.from_arrays(offsets, pa.array(lists.ravel().astype(np.int32)))],
-                        ["id", "embedding", "lists"])
+                        [batch.column(0), batch.column(1), pa.array(bounds.astype(float)),
+                         pa.ListArray.from_arrays(offsets, pa.array(lists.ravel().astype(np.int32)))],
+                        ["id", "embedding", "bound", "lists"])
         return run
 
-    shape = "id long, embedding array<double>, lists array<int>"
+    shape = "id long, embedding array<double>, bound double, lists array<int>"
     left = stored.select("vec_id", "embedding").mapInArrow(listed(1, True), shape)
     right = searched.select("search", "embedding").mapInArrow(listed(index.visits, False), shape)
-    left, right = (materialize(x.select("id", "embedding", F.explode("lists").alias("list"))) for x in (left, right))
+    left, right = (materialize(x.select("id", "embedding", "bound", F.explode("lists").alias("list"))) for x in (left, right))
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
         """Blocks that each list's rows are cut into; at most one row per centroid."""
@@ -176,7 +191,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
 
     def spread(side: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
         return side.join(cut, "list").select(
-            "id", "embedding", "list", F.pmod(F.xxhash64("id"), F.col(n_own)).alias(own),
+            "id", "embedding", "bound", "list", F.pmod(F.xxhash64("id"), F.col(n_own)).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(n_other) - 1).cast("array<long>")).alias(other))
 
     def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
@@ -184,7 +199,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
         out = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
         if len(ids) and len(search_ids):
             x, q = matrix(candidates["embedding"], d), matrix(asked["embedding"], d)
-            for i, found in enumerate(scan(index.place(x, True), index.place(q, False), k + 1)):
+            for i, found in enumerate(scan(index.place(x, True), index.place(q, False), asked["bound"].to_numpy())):
                 score = (x[found] * q[i]).sum(1)
                 best = found[order := np.lexsort((ids[found], -score))[: k + 1]]
                 out.append((np.full(len(best), search_ids[i]), ids[best], score[order]))
