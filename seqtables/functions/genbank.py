@@ -116,3 +116,22 @@ def is_sound_location(location: Column) -> Column:
 def path_part(path: Column, k: int) -> Column:
     """The k-th '/'-separated segment of a path, counted from the end for negative k."""
     return F.try_element_at(F.split(path, "/", -1), F.lit(k))
+
+
+def sequence_records(text: Column) -> Column:
+    """Array of the records of a GenBank text, each ended by a line ``//``; what follows the last such line is left out."""
+    parts = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"(?<![^\n])//(?:\n|\z)", -1)
+    return F.slice(parts, F.lit(1), F.size(parts) - 1)
+
+
+def sequence_struct(record: Column) -> Column:
+    """Typed contig columns (without provenance) of one record."""
+    version = F.regexp_extract(record, r"(?<![^\n])VERSION[^\S\n]+(\S+)", 1)
+    definition = F.regexp_extract(record, r"(?<![^\n])DEFINITION([^\n]*(?:\n [^\n]*)*)", 1)
+    after_origin = F.get(F.split(record, r"(?<![^\n])ORIGIN[^\n]*", 2), 1)
+    sequence = F.coalesce(F.regexp_replace(after_origin, r"[\d\s]+", ""), F.lit(""))
+    return F.struct(
+        F.nullif(version, F.lit("")).alias("seq_id"),
+        F.trim(F.array_join(F.transform(F.split(definition, "\n"), lambda line: F.trim(line)), " ")).alias("desc"),
+        sequence.alias("sequence"), F.length(sequence).cast("long").alias("length"),
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from seqtables import kinds
 from seqtables.functions import fasta, fastq
+from seqtables.operators import split_records
 
 DEFAULT_BUNDLE_MARKER = "\n>>>>>file_path:"
 
@@ -32,6 +33,10 @@ class RecordFormat:
     ``accept`` tells from it whether the fragment is well formed and
     ``decode`` builds the struct of the kind's columns.  ``bundle_marker``
     starts each packed file in a bundle.
+
+    Big files are read in blocks of lines if records begin exactly at the
+    lines that start with ``line_start``, or if ``decode_blocks`` decodes such
+    blocks itself.
     """
 
     name: str
@@ -41,6 +46,8 @@ class RecordFormat:
     decode: Callable[[Column], Column]
     kind: kinds.Kind
     bundle_marker: str = DEFAULT_BUNDLE_MARKER
+    line_start: str | None = None
+    decode_blocks: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _fastq_accept(lines: Column) -> Column:
@@ -51,11 +58,12 @@ def _fastq_decode(lines: Column) -> Column:
     return fastq.read_struct(F.get(lines, 0), F.get(lines, 1), F.get(lines, 3), checked=True)
 
 
-FASTQ = RecordFormat("fastq", fastq.RECORD_SEPARATOR, fastq.fragment_lines, _fastq_accept, _fastq_decode, kinds.READ)
+FASTQ = RecordFormat("fastq", fastq.RECORD_SEPARATOR, fastq.fragment_lines, _fastq_accept, _fastq_decode, kinds.READ,
+                     decode_blocks=split_records.decode_split_records)
 FASTA_CONTIGS = RecordFormat("fasta_contigs", fasta.RECORD_SEPARATOR, fasta.fasta_lines, lambda _: F.lit(True),
-                             fasta.fasta_struct, kinds.CONTIG)
+                             fasta.fasta_struct, kinds.CONTIG, line_start=">")
 FASTA_PROTEINS = RecordFormat("fasta_proteins", fasta.RECORD_SEPARATOR, fasta.fasta_lines, lambda _: F.lit(True),
-                              fasta.fasta_struct, kinds.PROTEIN)
+                              fasta.fasta_struct, kinds.PROTEIN, line_start=">")
 
 
 def explode_records(corpus: DataFrame, fmt: RecordFormat = FASTQ) -> DataFrame:
@@ -90,6 +98,15 @@ def load_corpus(corpus: DataFrame, fmt: RecordFormat = FASTQ) -> DataFrame:
     return decode_records(explode_records(corpus, fmt), fmt)
 
 
+def load_blocks(blocked: DataFrame, fmt: RecordFormat = FASTQ) -> DataFrame:
+    """Decode big files given as blocks of lines; the rows are those of ``load_corpus`` over the whole texts."""
+    if fmt.decode_blocks:
+        return fmt.decode_blocks(blocked)
+    if fmt.line_start is None:
+        raise ValueError(f"records of format '{fmt.name}' can only be cut from whole texts")
+    return decode_records(split_records.cut_at_line_starts(blocked, fmt.line_start), fmt)
+
+
 def fastq_malformed(fragments: DataFrame) -> DataFrame:
     """Fragments the FASTQ decoder drops, with ``reason`` and the first 50 characters."""
     lines = fastq.fragment_lines(F.col("fragment"))

@@ -245,3 +245,38 @@ def decode_split_records(blocked: DataFrame) -> DataFrame:
         "record_id",
         "file_path",
     ).select("r.*", "record_id", "file_path")
+
+
+def cut_at_line_starts(blocked: DataFrame, start: str) -> DataFrame:
+    """Fragments ``file_path, record_id, fragment`` of files whose records begin at lines that start with ``start``.
+
+    Equals cutting the whole text at a newline followed by ``start``: only the
+    first record keeps that mark.  Lines are joined inside their block; a
+    record that spans blocks is then put together from one piece of each.
+    """
+    begins = F.col("line").startswith(start)
+    by_file = Window.partitionBy("file_path").orderBy("blk")
+    so_far, whole_file = by_file.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy("file_path")
+    # A file's first line begins record 0 with or without the mark.
+    blocks = blocked.groupBy("file_path", "blk").agg(
+        F.count_if(begins).alias("starts"), F.min_by(begins, "pos").cast("long").alias("marked"))
+    offsets = blocks.select(
+        "file_path", "blk",
+        (F.sum("starts").over(so_far) - F.col("starts") - F.first("marked").over(so_far)).alias("before"),
+        (F.sum("starts").over(whole_file) - F.first("marked").over(by_file)).alias("last"),
+    )
+
+    def joined(order: str, text: str) -> Column:
+        parts = F.array_sort(F.collect_list(F.struct(F.col(order).alias("at"), F.col(text).alias("text"))))
+        return F.array_join(F.transform(parts, lambda p: p["text"]), "\n")
+
+    own = F.sum(begins.cast("long")).over(Window.partitionBy("file_path", "blk").orderBy("pos"))
+    pieces = blocked.select("file_path", "blk", "pos", "line", own.alias("own")).groupBy("file_path", "blk", "own").agg(
+        joined("pos", "line").alias("piece"))
+    records = pieces.join(offsets, ["file_path", "blk"]).groupBy(
+        "file_path", (F.col("before") + F.col("own")).alias("record_id")
+    ).agg(joined("blk", "piece").alias("text"), F.max("last").alias("last"))
+    fragment = F.when(F.col("record_id") == 0, F.col("text")).otherwise(F.substr("text", F.lit(len(start) + 1)))
+    # The last record also holds the text's final newline, so it is never empty.
+    return records.where((fragment != "") | (F.col("record_id") == F.col("last"))).select(
+        "file_path", "record_id", fragment.alias("fragment"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqtables import kinds
+from seqtables.functions import genbank
 from seqtables.functions import sequence as seqf
 from seqtables.operators import records, storage
 from seqtables.plans.tables import read_table
@@ -21,6 +23,7 @@ OUTPUT_ROOT = "/data/annotation_out"
 # File name endings of nucleotide and protein FASTA files.
 NUCLEOTIDE_FASTA = (".fasta", ".fa", ".fna")
 PROTEIN_FASTA = (".faa",)
+GENBANK = (".gbk", ".gbff", ".gb")
 
 
 def genome_manifest(spark: SparkSession, tables_dir: str, folder: str = DROP_FOLDER,
@@ -35,7 +38,7 @@ def count_genomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genome_manifest(spark, tables_dir).agg(F.count(F.lit(1)).alias("genomes"))
 
 
-def _fasta_corpus(spark: SparkSession, tables_dir: str, endings: tuple[str, ...]) -> DataFrame:
+def _corpus(spark: SparkSession, tables_dir: str, endings: tuple[str, ...]) -> DataFrame:
     files = read_table(spark, tables_dir, "genome_files").select("path", "content")
     cond = F.lit(False)
     for e in endings:
@@ -45,16 +48,25 @@ def _fasta_corpus(spark: SparkSession, tables_dir: str, endings: tuple[str, ...]
 
 def load_fasta_contigs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nucleotide FASTA files of the listing as a contig table tagged 'contig'."""
-    table = records.load_corpus(_fasta_corpus(spark, tables_dir, NUCLEOTIDE_FASTA), records.FASTA_CONTIGS)
+    table = records.load_corpus(_corpus(spark, tables_dir, NUCLEOTIDE_FASTA), records.FASTA_CONTIGS)
     return storage.tag(table, records.FASTA_CONTIGS.kind)
 
 
 def load_fasta_proteins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Protein FASTA files of the listing as a protein table tagged 'protein'."""
-    table = records.load_corpus(_fasta_corpus(spark, tables_dir, PROTEIN_FASTA), records.FASTA_PROTEINS)
+    table = records.load_corpus(_corpus(spark, tables_dir, PROTEIN_FASTA), records.FASTA_PROTEINS)
     return storage.tag(table, records.FASTA_PROTEINS.kind)
 
 
+def load_genbank_contigs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nucleotide sequences of the listing's GenBank files as a contig table tagged 'contig'."""
+    found = _corpus(spark, tables_dir, GENBANK).select(
+        "file_path", F.posexplode(genbank.sequence_records(F.col("text"))).alias("record_id", "record"))
+    rows = found.select(F.col("record_id").cast("long").alias("record_id"), "file_path",
+                        genbank.sequence_struct(F.col("record")).alias("contig"))
+    return storage.tag(rows.select("contig.*", "record_id", "file_path"), kinds.CONTIG)
+
+
 def assembly_stats(contigs: DataFrame) -> DataFrame:
     """Per file: contig count, total and longest length, N50 and GC fraction.
 

@@ -27,8 +27,7 @@ from seqtables.sources import bundles, corpus
 
 def small_file_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct small file once, as ``file_path, text``."""
-    files = read_table(spark, tables_dir, "fastq_files").select("file_path", "content")
-    return corpus.corpus_from_table(corpus.dedupe_files(files))
+    return corpus.corpus_from_table(corpus.distinct_file_rows(read_table(spark, tables_dir, "fastq_files")))
 
 
 def small_file_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,8 +42,8 @@ def load_small_fastq(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_fastq_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per small-file path with its text and modification time."""
-    files = read_table(spark, tables_dir, "fastq_files").select("file_path", "content", "modification_time")
-    return corpus.dedupe_files(files)
+    files = corpus.distinct_file_rows(read_table(spark, tables_dir, "fastq_files"))
+    return files.select("file_path", "content", "modification_time")
 
 
 def explode_fastq_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,9 +176,9 @@ def stage_fastq_scan(spark: SparkSession, tables_dir: str, cache: bool = True,
 
 
 def blocked_lines(spark: SparkSession, tables_dir: str, paths: list[str] | None = None,
-                  block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
-    """The big-file line table, optionally narrowed to some paths, in blocks of line numbers."""
-    lines = read_table(spark, tables_dir, "fastq_lines").select("file_path", "line_number", "line")
+                  block_lines: int = split_records.DEFAULT_BLOCK_LINES, table: str = "fastq_lines") -> DataFrame:
+    """A big-file line table, optionally narrowed to some paths, in blocks of line numbers."""
+    lines = read_table(spark, tables_dir, table).select("file_path", "line_number", "line")
     if paths is not None:
         lines = lines.where(F.col("file_path").isin(list(dict.fromkeys(paths))))
     return split_records.blocks_from_line_numbers(lines, block_lines)
@@ -202,8 +201,8 @@ def warn_unsplittable(paths: list[str]) -> None:
             logging.getLogger(__name__).warning("%s is compressed with a codec that cannot be split", p)
 
 
-def _check_requested(spark: SparkSession, tables_dir: str, paths: list[str]) -> None:
-    present = read_table(spark, tables_dir, "fastq_lines").select("file_path")
+def _check_requested(spark: SparkSession, tables_dir: str, paths: list[str], table: str) -> None:
+    present = read_table(spark, tables_dir, table).select("file_path")
     want = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "file_path string")
     missing = want.join(present, "file_path", "left_anti").collect()
     if missing:
@@ -213,7 +212,14 @@ def _check_requested(spark: SparkSession, tables_dir: str, paths: list[str]) ->
 def load_big_fastq(spark: SparkSession, tables_dir: str, paths: list[str] | None = None,
                    stage_path: str | None = None,
                    block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Big files decoded in parallel blocks into a tagged Parquet stage.
+    """Big FASTQ files decoded in parallel blocks into a tagged Parquet stage; see ``load_big_table``."""
+    return load_big_table(spark, tables_dir, "fastq_lines", records.FASTQ, paths, stage_path, block_lines)
+
+
+def load_big_table(spark: SparkSession, tables_dir: str, table: str, fmt: records.RecordFormat,
+                   paths: list[str] | None = None, stage_path: str | None = None,
+                   block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Big files of a line table, decoded in parallel blocks into a tagged Parquet stage.
 
     With a ``stage_path`` that already exists, the stage is returned when it
     records exactly the requested paths (inputs are not read); a different
@@ -221,21 +227,21 @@ def load_big_fastq(spark: SparkSession, tables_dir: str, paths: list[str] | None
     paths are recorded beside the stage.  Missing paths fail before anything
     is written.
     """
-    out = stage_path or scratch_path(spark, "big_fastq_stage")
+    out = stage_path or scratch_path(spark, f"{table}_stage")
     if paths is None:
-        requested = read_table(spark, tables_dir, "fastq_lines").select("file_path").distinct()
+        requested = read_table(spark, tables_dir, table).select("file_path").distinct()
     else:
         requested = spark.createDataFrame([(p,) for p in dict.fromkeys(paths)], "file_path string")
-    reused = storage.reuse_stage(spark, out, requested if paths is None else paths, kinds.READ)
+    reused = storage.reuse_stage(spark, out, requested if paths is None else paths, fmt.kind)
     if reused is not None:
         return reused
     if paths is not None:
-        _check_requested(spark, tables_dir, paths)
+        _check_requested(spark, tables_dir, paths, table)
         warn_unsplittable(paths)
-    reads = big_fastq_reads(spark, tables_dir, paths, block_lines)
-    storage.store_table(reads, kinds.READ, out)
+    decoded = records.load_blocks(blocked_lines(spark, tables_dir, paths, block_lines, table), fmt)
+    storage.store_table(decoded, fmt.kind, out)
     requested.write.mode("errorifexists").parquet(f"{out}/{storage.REQUESTED_PATHS}")
-    return storage.load_table(spark, out, kinds.READ)
+    return storage.load_table(spark, out, fmt.kind)
 
 
 def number_split_records(spark: SparkSession, tables_dir: str,

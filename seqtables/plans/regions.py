@@ -11,10 +11,11 @@ only files of exactly that shape are region files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqtables import kinds
+from seqtables.functions import genbank
 from seqtables.operators import features, region_stats, storage, validate
 from seqtables.plans.tables import read_table
 from seqtables.session import scratch_path
@@ -22,9 +23,6 @@ from seqtables.sources import bundles, corpus
 
 RESULTS_ROOT = "/data/bgc/results"
 
-# Width of the position bins used to join CDS to the regions holding them.
-CDS_BIN = 10_000
-
 
 def scan_region_tree(spark: SparkSession, tables_dir: str, root: str = RESULTS_ROOT) -> DataFrame:
     """Region files of the results tree (exactly ``<root>/<dataset>/<genome>/*.region*.gbk``), read whole."""
@@ -123,42 +121,30 @@ def edge_region_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_stats.edge_share(feature_rows(spark, tables_dir))
 
 
-def cds_per_region(spark: SparkSession, tables_dir: str, bin_width: int = CDS_BIN) -> DataFrame:
+def cds_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region feature: CDS of the same file inside its bounds, and the biosynthetic ones.
 
-    A range join: each CDS lands in the bin of its start, each region is
-    expanded to the bins it spans, and the equi-join on (file, bin) is
-    filtered by the bounds.  Pairs only form within a bin, so a file with
-    many features never multiplies whole.
+    A file is one row, so its regions meet its CDS there: one scan, no shuffle.
     """
-    f = features.path_parts(features.with_qualifier_map(tree_features(spark, tables_dir))).where(
-        F.col("feature_start").isNotNull() & F.col("feature_end").isNotNull()
-    )
-    key = ["dataset_name", "genome_name", "file_name"]
-    regions = f.where(F.col("feature_type") == "region").select(
-        *key, "file_path", "feature_index",
-        F.col("feature_start").alias("region_start"), F.col("feature_end").alias("region_end"),
-    )
-    cds = f.where(F.col("feature_type") == "CDS").select(
-        *key,
-        F.col("feature_start").alias("cds_start"), F.col("feature_end").alias("cds_end"),
-        F.coalesce(F.array_contains(F.col("feature_qualifiers")["gene_kind"], "biosynthetic"), F.lit(False)).alias("bio"),
-        F.floor(F.col("feature_start") / bin_width).alias("bin"),
-    )
-    spans = regions.select(
-        *key, "file_path", "feature_index", "region_start", "region_end",
-        F.explode(F.sequence(F.floor(F.col("region_start") / bin_width), F.floor(F.col("region_end") / bin_width))).alias("bin"),
-    )
-    inside = spans.join(cds, [*key, "bin"]).where(
-        (F.col("cds_start") >= F.col("region_start")) & (F.col("cds_end") <= F.col("region_end"))
-    )
-    counts = inside.groupBy("file_path", "feature_index").agg(
-        F.count(F.lit(1)).alias("cds_total"), F.count_if("bio").alias("cds_biosynthetic")
-    )
-    return regions.join(counts, ["file_path", "feature_index"], "left").select(
-        *key, "region_start", "region_end",
-        F.coalesce("cds_total", F.lit(0)).cast("long").alias("cds_total"),
-        F.coalesce("cds_biosynthetic", F.lit(0)).cast("long").alias("cds_biosynthetic"),
+    def parsed(feature: Column) -> Column:
+        names = genbank.qualifier_names(feature)
+        values = genbank.clean_values(names, genbank.qualifier_raw_values(feature))
+        marks = F.zip_with(names, values, lambda n, v: (n == "gene_kind") & (v == "biosynthetic"))
+        return F.struct(genbank.feature_type(feature).alias("type"), F.exists(marks, lambda m: m).alias("biosynthetic"),
+                        genbank.location_bounds(genbank.feature_location(feature)).alias("at"))
+
+    wanted = F.filter(genbank.feature_texts(F.col("content")), lambda f: genbank.feature_type(f).isin("region", "CDS"))
+    files = scan_region_tree(spark, tables_dir).select("file_path", F.transform(wanted, parsed).alias("found"))
+    rows = files.select("file_path", "found", F.explode(F.filter("found", lambda f: f["type"] == "region")).alias("region"))
+    region = F.col("region.at")
+    inside = F.filter("found", lambda f: (f["type"] == "CDS") & (f["at"]["start"] >= region["start"]) & (
+        f["at"]["end"] <= region["end"]))
+    counted = features.path_parts(rows.where(region["start"].isNotNull()).withColumn("inside", inside))
+    return counted.select(
+        "dataset_name", "genome_name", "file_name",
+        region["start"].alias("region_start"), region["end"].alias("region_end"),
+        F.size("inside").cast("long").alias("cds_total"),
+        F.size(F.filter("inside", lambda f: f["biosynthetic"])).cast("long").alias("cds_biosynthetic"),
     )
 
 

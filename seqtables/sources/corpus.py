@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqtables.session import materialize
+
 
 def decoded_file_path() -> Column:
     """The scanned file's URI with percent-escapes decoded (``+`` kept as is)."""
@@ -32,6 +34,20 @@ def corpus_from_table(df: DataFrame, path_col: str = "file_path", text_col: str
     return df.select(F.col(path_col).alias("file_path"), F.col(text_col).alias("text"))
 
 
+def distinct_file_rows(table: DataFrame, path_col: str = "file_path") -> DataFrame:
+    """The rows of a stored Parquet table, one per path, without moving their texts.
+
+    A pass over the paths alone finds the surplus rows by their place in the
+    table's files.  These places are written, so Spark knows their size: it
+    broadcasts them while they are few and joins by shuffle beyond that.
+    """
+    placed = table.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    places = placed.select(path_col, "_place")
+    repeated = places.groupBy(path_col).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    surplus = materialize(places.join(repeated, path_col).where("_place != _first").select("_place"))
+    return placed.join(surplus, "_place", "left_anti").select(*table.columns)
+
+
 def dedupe_files(df: DataFrame, path_col: str = "file_path") -> DataFrame:
     """One row per path, however often a listing matched it.
 

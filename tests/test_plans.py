@@ -40,9 +40,9 @@ def test_no_python_evaluation(spark, sf001, name):
 
 
 @pytest.mark.data
-def test_small_file_load_shuffles_once(spark, sf001):
+def test_small_file_load_leaves_texts_in_place(spark, sf001):
     plan = _plan(reads.load_small_fastq(spark, sf001))
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
 
 
 @pytest.mark.data

@@ -106,9 +106,8 @@ def test_cds_per_region_matches_brute_force(spark, sf01):
         bio = [c for c in inside if "biosynthetic" in (c.feature_qualifiers.get("gene_kind") or [])]
         expected.append((r.dataset_name, r.genome_name, r.file_name, r.feature_start, r.feature_end,
                          len(inside), len(bio)))
-    for width in (100, 10_000):
-        got = sorted(tuple(x) for x in regions.cds_per_region(spark, sf01, bin_width=width).collect())
-        assert got == sorted(expected)
+    got = sorted(tuple(x) for x in regions.cds_per_region(spark, sf01).collect())
+    assert got == sorted(expected)
 
 
 def _brute_top(profiles, k=5):
