@@ -15,7 +15,7 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ["reads", "read_stats", "regions", "sequences", "genomes", "similarity"]
+PLAN_MODULES = ["reads", "read_stats", "regions", "sequences", "genomes", "assembly", "similarity"]
 
 
 def jobs() -> dict:

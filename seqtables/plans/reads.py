@@ -213,10 +213,10 @@ def load_big_fastq(spark: SparkSession, tables_dir: str, paths: list[str] | None
                    stage_path: str | None = None,
                    block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
     """Big FASTQ files decoded in parallel blocks into a tagged Parquet stage; see ``load_big_table``."""
-    return load_big_table(spark, tables_dir, "fastq_lines", records.FASTQ, paths, stage_path, block_lines)
+    return load_big_table(spark, "fastq_lines", tables_dir, records.FASTQ, paths, stage_path, block_lines)
 
 
-def load_big_table(spark: SparkSession, tables_dir: str, table: str, fmt: records.RecordFormat,
+def load_big_table(spark: SparkSession, table: str, tables_dir: str, fmt: records.RecordFormat,
                    paths: list[str] | None = None, stage_path: str | None = None,
                    block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
     """Big files of a line table, decoded in parallel blocks into a tagged Parquet stage.

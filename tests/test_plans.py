@@ -4,12 +4,12 @@ import inspect
 
 import pytest
 
-from seqtables.plans import genomes, read_stats, reads, regions, sequences
+from seqtables.plans import assembly, genomes, read_stats, reads, regions, sequences
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 # Jobs that write or iterate are planned in several steps; the rest build one plan.
-LAZY_MODULES = [reads, regions, sequences, genomes, read_stats]
+LAZY_MODULES = [reads, regions, sequences, genomes, read_stats, assembly]
 SKIP = {"malformed_fastq_records", "store_read_table", "load_read_table", "clean_and_store_reads",
         "bundle_small_fastq", "load_fastq_bundle", "stage_fastq_scan", "load_big_fastq", "fastq_source_files",
         "region_features", "region_bundle_features", "adopt_untagged_contigs", "store_and_reload_proteins"}
