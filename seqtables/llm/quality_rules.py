@@ -19,7 +19,7 @@ from seqtables.plans.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-# Frequent function words of English, French, German and Spanish, as they stand inside a sentence.
+# Frequent function words of English, French, German and Spanish, in lower case.
 STOP_WORDS = (
     "the of and to in is that it for with as was on by this "
     "le la les de des et un une que est dans pour qui en du "
@@ -34,13 +34,13 @@ class Rule(NamedTuple):
     most: float
 
 
-# A text is kept if every statistic lies within its bounds.
+# A text is kept if every statistic lies within its bounds.  None asks for stop words: clean texts in other
+# languages have none.  A corpus in the listed languages alone can add a rule on ``stop_word_ratio``.
 RULES = (
     Rule("n_words", 50, float("inf")),
     Rule("repeat_word_ratio", 0, 0.5),
     Rule("mean_word_chars", 2, 15),
     Rule("symbol_ratio", 0, 0.25),
-    Rule("stop_word_ratio", 0.01, 1),
     Rule("dup_line_ratio", 0, 0.5),
 )
 # The rules on length and repetition, which alone make a text fail outright.
@@ -88,7 +88,7 @@ def text_statistics(text: Column) -> Column:
             F.size(words).alias("n_words"),
             F.length(F.array_join(words, "")).alias("word_chars"),
             F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
-            F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"),
             F.size(own).alias("n_lines"),
             (F.size(own) - F.size(F.array_distinct(own))).alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
