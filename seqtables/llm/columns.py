@@ -62,9 +62,16 @@ def count_kind(found: Column, kind: str) -> Column:
     return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long")
 
 
-def outside(found: Column, others: Column) -> Column:
-    """The spans of ``found`` that overlap none of ``others``."""
-    return F.filter(found, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+def blank_spans(text: Column, found: Column) -> Column:
+    """``text`` with a space for every character of a span, so that all others keep their places."""
+
+    def cut(seen: Column, s: Column) -> Column:
+        start = F.greatest(seen["at"], s["start"])
+        before = F.substring(text, seen["at"] + 1, start - seen["at"])
+        parts = F.concat(seen["parts"], F.array(before, F.repeat(F.lit(" "), s["end"] - start)))
+        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), parts.alias("parts"))
+
+    return _rebuilt(text, found, cut)
 
 
 def replace_spans(text: Column, found: Column, mark: Callable[[Column], Column]) -> Column:
@@ -75,6 +82,12 @@ def replace_spans(text: Column, found: Column, mark: Callable[[Column], Column])
         parts = F.when(s["start"] >= seen["at"], F.concat(seen["parts"], F.array(before, mark(s)))).otherwise(seen["parts"])
         return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), parts.alias("parts"))
 
+    return _rebuilt(text, found, cut)
+
+
+def _rebuilt(text: Column, found: Column, cut: Callable[[Column, Column], Column]) -> Column:
+    """``text`` put together from the parts that ``cut`` adds for each span in order, and the rest after the last."""
+
     def rest(seen: Column) -> Column:
         return F.concat(F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.length(text)))
 

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqtables.llm.columns import bound, count_kind, joined_spans, matches, outside, replace_spans, spans
+from seqtables.llm.columns import blank_spans, bound, count_kind, joined_spans, matches, replace_spans, spans
 from seqtables.plans.tables import read_table
 
 ASSIGNMENT = (
@@ -90,12 +90,12 @@ def pattern_spans(text: Column) -> Column:
 def secret_spans(text: Column) -> Column:
     """A struct of the spans found by ``pattern`` and by ``entropy``; a null text has none.
 
-    Entropy adds only what no pattern covers.
+    Entropy judges what the patterns leave of each string.
     """
     text = F.coalesce(text, F.lit(""))
-    random = spans(matches(text, CANDIDATE), "entropy", 3, looks_random)
+    random = lambda left: spans(matches(left, CANDIDATE), "entropy", 3, looks_random)
     return bound(pattern_spans(text), lambda known: F.struct(
-        known.alias("pattern"), outside(random, known).alias("entropy")))
+        known.alias("pattern"), bound(blank_spans(text, known), random).alias("entropy")))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
