@@ -2,21 +2,23 @@
 
 Patterns find e-mail and IP addresses, card and phone numbers.  Information
 theory then finds what else discloses them: from all documents, how much more
-often than by chance a term stands next to a certain protected entity, in bits,
+often than by chance a term shares a document with a certain protected entity, in bits,
 and how often the entity is there when the term is.  Terms above both thresholds are
 reported wherever they occur, also where the entity itself is missing.
 
-All steps are column expressions and aggregations.  Terms are counted only if
-a fixed-size bitmap has their slot, so the passes over all words shuffle next
-to nothing; exact joins on the small tables decide.
+All steps are column expressions and aggregations.  Terms and entities are
+paired only if their own counts allow both thresholds, which a fixed-size table
+of slots tells without a join; exact joins on the small tables decide.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqtables.llm.columns import count_kind, joined_spans, matches, replace_spans, spans
+from seqtables.llm.columns import blank_spans, bound, count_kind, joined_spans, matches, replace_spans, spans
 from seqtables.plans.tables import read_table
 from seqtables.session import materialize
 
@@ -27,13 +29,11 @@ CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
-TERM = r"\p{L}{4,}"
-# Characters before and after a protected entity that count as next to it.
-NEAR = 60
+TERM = r"\p{L}+"
 LEAST_DOCUMENTS = 5
 LEAST_SHARE = 0.5
 LEAST_BITS = 6.0
-# Bytes of the bitmap of terms, whatever their number.
+# Bytes of a table of slots, whatever the number of its keys.
 SLOTS = 1 << 20
 
 
@@ -73,48 +73,79 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
-def _neighbours(text: Column, found: Column) -> Column:
-    """Terms next to protected entities: distinct ``entity, term``."""
+def _entities(text: Column, found: Column) -> Column:
+    """The distinct protected entities of a text, as hashes."""
+    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(
+        s["kind"], F.substring(text, s["start"] + 1, s["end"] - s["start"]))))
+
 
-    def around(s: Column) -> Column:
-        before = F.greatest(F.lit(0), s["start"] - NEAR)
-        sides = F.concat_ws(" ", F.substring(text, before + 1, s["start"] - before),
-                            F.substring(text, s["end"] + 1, F.lit(NEAR)))
-        entity = F.xxhash64(s["kind"], F.substring(text, s["start"] + 1, s["end"] - s["start"]))
-        return F.transform(_terms(sides), lambda t: F.struct(entity.alias("entity"), t.alias("term")))
+def _terms_beside(text: Column, found: Column) -> Column:
+    """The terms of a text that stand outside its protected entities; none if it has no entity."""
+    return F.when(F.size(found) > 0, F.array_intersect(_terms(text), _terms(blank_spans(text, found))))
 
-    return F.array_distinct(F.flatten(F.transform(found, around)))
 
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
 
-def _slot(term: Column) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(SLOTS)).cast("int")
 
+def _slot_values(keys: DataFrame, pick: Callable[[str], Column] = F.max) -> Callable[[Column], Column]:
+    """A lookup of ``keys(key, value)``: one byte per slot, collected as at most ``SLOTS`` rows.
 
-def _in_slots(terms: DataFrame):
-    """A test whether a term may be in ``terms(term)``: one byte per slot, collected as at most ``SLOTS`` numbers."""
+    Of keys that share a slot, ``pick`` chooses the value; a slot without a key has 0.
+    """
     slots = bytearray(SLOTS)
-    for row in terms.select(_slot(F.col("term")).alias("slot")).distinct().toLocalIterator():
-        slots[row.slot] = 1
-    bitmap, there = F.lit(slots), F.lit(bytearray(b"\x01"))
-    return lambda term: F.substring(bitmap, _slot(term) + 1, F.lit(1)) == there
+    for row in keys.groupBy(_slot(F.col("key")).alias("slot")).agg(pick("value").alias("value")).toLocalIterator():
+        slots[row.slot] = row.value
+    table = F.lit(slots)
+    return lambda key: F.substring(table, _slot(key) + 1, F.lit(1))
 
 
-def disclosing_terms(neighbours: DataFrame, docs: DataFrame) -> DataFrame:
+def _in_slots(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a key may be in the only column of ``keys``."""
+    value = _slot_values(keys.toDF("key").withColumn("value", F.lit(1)))
+    return lambda key: value(key) == F.lit(bytearray(b"\x01"))
+
+
+def disclosing_terms(known: DataFrame, docs: DataFrame) -> DataFrame:
     """``term, bits``: the terms that reveal an entity.
 
-    ``neighbours`` holds one row per document, ``entity`` and ``term`` next to
-    it.  With n documents in all, of which n(t) hold the term, n(e) the entity
-    and n(t, e) both side by side, the disclosure is the pointwise mutual
+    ``known`` holds the ``entities`` of each document and the ``terms`` beside
+    them.  With n documents in all, of which n(t) hold the term, n(e) the
+    entity and n(t, e) both, the disclosure is the pointwise mutual
     information log2(n n(t, e) / (n(t) n(e))).
+
+    As n(t, e) is at most n(t) and n(e), neither may exceed n / 2^LEAST_BITS,
+    nor n(t) exceed n(e) / LEAST_SHARE.  What does is left out before pairs are made.
     """
-    pairs = materialize(neighbours.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(
+    n, rows = docs.count(), F.count(F.lit(1))
+    most = n / 2**LEAST_BITS
+    entities = materialize(known.select(F.explode("entities").alias("entity")).groupBy("entity").agg(
+        rows.alias("n_entity")).where(F.col("n_entity").between(LEAST_DOCUMENTS, most)))
+    # Powers of two that n(t) reaches and that n(e) / LEAST_SHARE stays below, from 1 on.
+    power = lambda count: F.floor(F.log2(count)).cast("int")
+    above = _slot_values(entities.select(F.col("entity").alias("key"), (power(F.col("n_entity") / LEAST_SHARE) + 1).alias("value")))
+    # Slot tables are long literals: each stands once in a plan, and in one without joins.
+    there = lambda keys, value: F.filter(
+        F.transform(keys, lambda k: F.named_struct(F.lit("key"), k, F.lit("value"), value(k))),
+        lambda k: k["value"] != F.lit(bytearray(b"\x00")))
+    holding = materialize(known.select(bound(there("entities", above), lambda own: F.struct(
+        own.alias("entities"), F.when(F.size(own) > 0, F.col("terms")).alias("terms"))).alias("own"))).select("own.*")
+
+    beside = materialize(holding.select(F.explode("terms").alias("term")).groupBy("term").agg(
+        rows.alias("n_beside")).where(F.col("n_beside") >= LEAST_DOCUMENTS))
+    held = _in_slots(beside.select("term"))
+    counted = materialize(docs.select(F.explode(F.filter(_terms(F.col("text")), held)).alias("term")).groupBy("term").agg(
+        rows.alias("n_term")).where(F.col("n_term") <= most))
+    terms = counted.join(beside, "term").where(F.col("n_beside") >= LEAST_SHARE * F.col("n_term")).select("term", "n_term")
+    reached = _slot_values(terms.select(F.col("term").alias("key"), (power(F.col("n_term")) + 1).alias("value")), F.min)
+
+    rare = holding.select(F.explode("entities").alias("of"), there("terms", reached).alias("terms"))
+    pairs = rare.select(F.col("of.key").alias("entity"), F.explode(
+        F.filter("terms", lambda t: t["value"] <= F.col("of.value"))).alias("held"))
+    both = materialize(pairs.groupBy("entity", F.col("held.key").alias("term")).agg(rows.alias("both")).where(
         F.col("both") >= LEAST_DOCUMENTS))
-    entities = neighbours.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    held = _in_slots(pairs.select("term"))
-    counted = docs.select(F.explode(F.filter(_terms(F.col("text")), held)).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_term"))
-    bits = F.log2(F.lit(docs.count()) * F.col("both") / (F.col("n_term") * F.col("n_entity")))
-    return pairs.join(counted, "term").join(entities, "entity").where(
+    bits = F.log2(F.lit(n) * F.col("both") / (F.col("n_term") * F.col("n_entity")))
+    return both.join(terms, "term").join(entities, "entity").where(
         F.col("both") >= LEAST_SHARE * F.col("n_term")
     ).groupBy("term").agg(F.max(bits).alias("bits")).where(F.col("bits") >= LEAST_BITS)
 
@@ -126,17 +157,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans.  Rows that repeat a ``doc_id`` are kept and share their terms.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = materialize(docs.withColumn("pattern", pattern_spans(F.col("text"))).select(
-        "doc_id", "pattern", _neighbours(F.col("text"), F.col("pattern")).alias("near")))
-    revealing = materialize(disclosing_terms(
-        known.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*"), docs))
-
-    held = _in_slots(revealing)
-    whole = lambda term: F.concat(F.lit(r"(?iu)(?<!\p{L})"), term, F.lit(r"(?!\p{L})"))
-    located = docs.select("doc_id", "text", F.explode(F.filter(_terms(F.col("text")), held)).alias("term")).select(
-        "doc_id", "term", spans(matches(F.col("text"), whole(F.col("term"))), "term", 4, lambda m: F.lit(True)).alias("at"))
-    terms = located.join(revealing.select("term"), "term").groupBy("doc_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("at"))).alias("terms"))
+    text, found = F.col("text"), F.col("pattern")
+    known = materialize(docs.withColumn("pattern", pattern_spans(text)).select(
+        "doc_id", "pattern", _entities(text, found).alias("entities"), _terms_beside(text, found).alias("terms")))
+    revealing = materialize(disclosing_terms(known, docs))
+
+    held = _in_slots(revealing.select("term"))
+    any_of = lambda terms: F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
+    located = materialize(docs.select("doc_id", bound(F.filter(_terms(text), held), lambda own: F.when(
+        F.size(own) > 0, matches(text, any_of(own)))).alias("at"))).select("doc_id", F.explode("at").alias("at"))
+    span = F.struct(F.col("at.start").alias("start"), F.lit(4).alias("rank"), F.col("at.end").alias("end"), F.lit("term").alias("kind"))
+    terms = located.withColumn("term", F.lower("at.value")).join(revealing.select("term"), "term").groupBy("doc_id").agg(
+        F.collect_set(span).alias("terms"))
     return known.select("doc_id", "pattern").join(terms, "doc_id", "left").withColumn(
         "terms", F.coalesce("terms", F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")))
 
