@@ -1,32 +1,39 @@
 """Mixing sources of documents to target weights.
 
-Each source is cut into a fixed number of blocks by a hash of the document,
+Each large source is cut into a fixed number of blocks by a hash of the document,
 so blocks need no sorting and a hot source is as finely cut as any other.
-From the measured block sizes every source gets a quota of block copies that
+From the measured block sizes every such source gets a quota of block copies that
 meets its target.  A splitting tree then deals the quotas out to output
 shards: at each node the two halves receive multivariate hypergeometric shares
 of what is left, exactly as if all drawn blocks had been shuffled together and
 cut into shards.  Each source's blocks follow a random permutation and shards
 take disjoint stretches of it; a shard's documents are shuffled where they lie.
 
-Everything the driver holds is one row per source and block.
+Sources too small for blocks, of any number, are drawn by document: in the
+order of a hash, until their target is met to less than a document.  Their
+copies go to random shards.
+
+The driver holds one row per block of the large sources, a bounded number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqtables.llm.quality_rules import WORD
 from seqtables.plans.tables import read_table
+from seqtables.session import materialize
 
 BLOCKS = 1024
 MOST_COPIES = 3
 SHARDS = 64
 SEED = 20
-# Sources times blocks that the plan may hold to be broadcast (a few MB); more sources get fewer blocks.
+# Blocks that the plan may hold to be broadcast (a few MB); a source is large if its share of them is ``BLOCKS``.
 MOST_ROWS = 65_536
 # Words of a source (over all shards) for each further part that its documents are spread over.
 PART_WORDS = 1_000_000_000
@@ -37,28 +44,57 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def cyclic_weights(n: int) -> np.ndarray:
-    """Weights 1, 2, 3, repeating, for ``n`` sources in order."""
-    return np.arange(n) % 3 + 1.0
+def share_level(total: int, measure: Callable[[float, float], tuple[int, float]]) -> tuple[float, float]:
+    """What uncapped sources share, and the sum of their weights.
+
+    ``measure`` returns, for such a level, the caps of the sources whose share
+    would lie above them, and the weights of the others.  What a capped source
+    leaves over raises the level for the others, until none is above its cap.
+    """
+    level = (0.0, 1.0)
+    while True:
+        capped, weight = measure(*level)
+        if not weight or (total - capped, weight) == level:
+            return level
+        level = (total - capped, weight)
 
 
 def share_targets(sizes: np.ndarray, weights: np.ndarray, most: float = MOST_COPIES) -> np.ndarray:
-    """Targets that add up to all sizes, in proportion to ``weights``, none above ``most`` times its source.
+    """Targets that add up to all sizes, in proportion to ``weights``, none above ``most`` times its source."""
+    caps = most * sizes
+
+    def measure(left: float, weight: float) -> tuple[int, float]:
+        above = left * weights / weight > caps
+        return caps[above].sum(), weights[~above & (sizes > 0)].sum()
+
+    left, weight = share_level(sizes.sum(), measure)
+    return np.minimum(caps, left * weights / weight)
 
-    What a capped source leaves over is shared among the others by weight,
-    until none is above its cap.
+
+def source_targets(measured: DataFrame) -> DataFrame:
+    """``own_source, mix_source_size, mix_target`` from ``source, size``: ``share_targets`` for any number of sources.
+
+    The weights are 1, 2, 3, repeating, for the sources in order, null last.
     """
-    caps, targets = most * sizes, np.zeros(len(sizes))
-    free = sizes > 0
-    while free.any():
-        left = sizes.sum() - caps[(sizes > 0) & ~free].sum()
-        targets[free] = left * weights[free] / weights[free].sum()
-        above = free & (targets > caps)
-        targets[above] = caps[above]
-        if not above.any():
-            break
-        free &= ~above
-    return targets
+    ordered = materialize(measured.groupBy(F.col("source").alias("own_source")).agg(
+        F.sum("size").alias("mix_source_size")).orderBy(F.col("own_source").asc_nulls_last()).withColumn(
+        "at", F.monotonically_increasing_id()))
+    # The upper bits of ``at`` number the sorted partitions, the lower 33 their rows.
+    part = F.shiftright("at", 33).cast("int")
+    rows = {r.part: r["count"] for r in ordered.groupBy(part.alias("part")).count().collect()}
+    before = np.cumsum([0] + [rows.get(k, 0) for k in range(max(rows, default=0))]).tolist()
+    place = F.get(F.lit(before), part) + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    size, weight = F.col("mix_source_size"), (place % 3 + 1).cast("double")
+    cap = MOST_COPIES * size
+
+    def measure(left: float, total: float) -> tuple[int, float]:
+        above = F.lit(float(left)) * weight / F.lit(float(total)) > cap
+        return tuple(x or 0 for x in ordered.agg(
+            F.sum(F.when(above, cap)), F.sum(F.when(~above & (size > 0), weight))).first())
+
+    left, total = share_level(ordered.agg(F.sum(size)).first()[0] or 0, measure)
+    return ordered.select("own_source", size, F.least(
+        cap.cast("double"), F.lit(float(left)) * weight / F.lit(float(total))).alias("mix_target"))
 
 
 def block_copies(sizes: np.ndarray, target: float, rng: np.random.Generator) -> np.ndarray:
@@ -99,15 +135,14 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
 
 
 def draw_mix(blocks: pd.DataFrame, shards: int = SHARDS, seed: int = SEED) -> pd.DataFrame:
-    """``blocks`` plus ``source_size, target`` and ``shards``, where each block's copies go.
+    """``blocks`` plus ``shards``, where each block's copies go.
 
-    ``blocks`` holds ``source, block, size``, sorted by source (null last) and block.
+    ``blocks`` holds ``source, block, size`` and the source's ``target``, sorted by source (null last) and block.
     """
     rng = np.random.default_rng(seed)
     code = blocks["source"].factorize(use_na_sentinel=False)[0]
     size = blocks["size"].to_numpy(np.int64)
-    sizes = np.bincount(code, size).astype(np.int64)
-    targets = share_targets(sizes, cyclic_weights(len(sizes)))
+    targets = blocks.groupby(code)["target"].first()
     copies = [block_copies(size[code == k], target, rng) for k, target in enumerate(targets)]
     quotas = np.array([c.sum() for c in copies], np.int64)
     dealt = split_quotas(quotas, shards, rng)
@@ -118,7 +153,7 @@ def draw_mix(blocks: pd.DataFrame, shards: int = SHARDS, seed: int = SEED) -> pd
         for block, shard in zip(order.tolist(), np.repeat(np.arange(shards), dealt[:, k]).tolist()):
             at[block].append(shard)
         placed += at
-    return blocks.assign(source_size=sizes[code], target=targets[code], shards=placed)
+    return blocks.assign(shards=placed)
 
 
 def draw_documents(docs: DataFrame, size: Column, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
@@ -130,26 +165,51 @@ def draw_documents(docs: DataFrame, size: Column, shards: int = SHARDS, seed: in
     Documents of size 0 may be drawn or not.  The same table always gives the
     same draw; an empty table gives an empty one.
     """
-    sources = docs.select("source").distinct().count()
-    per_source = max(1, min(BLOCKS, MOST_ROWS // max(1, sources)))
-    keyed = docs.withColumns({
-        "mix_size": size.cast("long"),
-        "mix_block": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(per_source)).cast("int"),
-    })
-    measured = keyed.groupBy("source", F.col("mix_block").alias("block")).agg(F.sum("mix_size").alias("size"))
-    blocks = measured.orderBy(F.col("source").asc_nulls_last(), "block").toPandas()
-    if blocks.empty:
+    keyed = docs.withColumns({"mix_size": size.cast("long"), "mix_key": F.xxhash64("doc_id", F.lit(seed))})
+    block = F.pmod("mix_key", F.lit(BLOCKS)).cast("int")
+    measured = materialize(keyed.groupBy("source", block.alias("block")).agg(F.sum("mix_size").alias("size")))
+    sources = materialize(source_targets(measured))
+    n, total = sources.agg(F.count(F.lit(1)), F.sum("mix_source_size")).first()
+    if not n:
         return docs.withColumn("mix", F.lit(None).cast("struct<size:bigint,source_size:bigint,target:double,shards:array<int>>"))
-    drawn = draw_mix(blocks, shards, seed)
-    plan = docs.sparkSession.createDataFrame(
-        list(zip(*(drawn[c].tolist() for c in ("source", "block", "source_size", "target", "shards")))),
-        "own_source string, own_block int, mix_source_size long, mix_target double, mix_shards array<int>",
-    )
-    if len(drawn) <= MOST_ROWS:
-        plan = F.broadcast(plan)
-    same = F.col("source").eqNullSafe(F.col("own_source")) & (F.col("mix_block") == F.col("own_block"))
+    is_large = (F.col("mix_source_size") > 0) & (F.col("mix_source_size") >= total * BLOCKS / MOST_ROWS)
+    large, small = F.broadcast(sources.where(is_large)), sources.where(~is_large)
+    same = F.col("source").eqNullSafe(F.col("own_source"))
     mix = F.struct(*[F.col(f"mix_{name}").alias(name) for name in ("size", "source_size", "target", "shards")])
-    return keyed.join(plan, same).select(*[docs[c] for c in docs.columns], mix.alias("mix"))
+    parts = []
+    blocks = measured.join(large, same).select("source", "block", "size", F.col("mix_source_size").alias("source_size"), F.col(
+        "mix_target").alias("target")).orderBy(F.col("source").asc_nulls_last(), "block").toPandas()
+    if len(blocks):
+        drawn = draw_mix(blocks, shards, seed)
+        plan = docs.sparkSession.createDataFrame(
+            list(zip(*(drawn[c].tolist() for c in ("source", "block", "source_size", "target", "shards")))),
+            "own_source string, own_block int, mix_source_size long, mix_target double, mix_shards array<int>",
+        )
+        parts.append(keyed.join(F.broadcast(plan), same & (block == F.col("own_block"))))
+    if blocks["source"].nunique(dropna=False) < n:
+        rest = keyed.join(large.select("own_source"), same, "left_anti")
+        parts.append(_draw_small(rest, small, same, shards, seed))
+    chosen = [part.select(*[F.col(f"`{c}`") for c in docs.columns], mix.alias("mix")) for part in parts]
+    return chosen[0] if len(chosen) == 1 else chosen[0].unionByName(chosen[1])
+
+
+def _draw_small(keyed: DataFrame, sources: DataFrame, same: Column, shards: int, seed: int) -> DataFrame:
+    """``keyed`` plus its source's columns and ``mix_shards``, each source drawn by document to its target.
+
+    The document that crosses the target is taken with the probability that
+    meets the target on average, so that sources of one document don't all vanish.
+    """
+    whole = F.coalesce(F.floor(F.try_divide("mix_target", "mix_source_size") + 1e-9), F.lit(0)).cast("int")
+    chance = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+    sized = keyed.groupBy("source", "mix_key").agg(F.sum("mix_size").alias("mix_size"))
+    until = F.sum("mix_size").over(Window.partitionBy("source").orderBy("mix_key"))
+    taken = sized.withColumn("before", until - F.col("mix_size")).join(sources, same).where(
+        F.col("before") + chance * F.col("mix_size") < F.col("mix_target") - whole * F.col("mix_source_size"))
+    last = taken.groupBy(F.col("source").alias("cut_source")).agg(F.max("mix_key").alias("mix_last"))
+    plan = sources.join(last, F.col("own_source").eqNullSafe(F.col("cut_source")), "left")
+    copies = whole + F.coalesce(F.col("mix_key") <= F.col("mix_last"), F.lit(False)).cast("int")
+    shard = lambda copy: F.pmod(F.xxhash64("mix_key", copy, F.lit(seed + 2)), F.lit(shards)).cast("int")
+    return keyed.join(plan, same).withColumn("mix_shards", F.transform(F.array_repeat(F.lit(0), copies), lambda _, i: shard(i)))
 
 
 def mix_documents(docs: DataFrame, size: Column | None = None, shards: int = SHARDS, seed: int = SEED) -> DataFrame:

@@ -90,6 +90,26 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert source_mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("hot_words", [1, 50])
+def test_mix_of_many_sources_meets_every_target(spark, monkeypatch, hot_words):
+    monkeypatch.setattr(source_mixing, "MOST_ROWS", 4096)
+    rows = [(i, "hot", hot_words * (1 + i % 7)) for i in range(4000)] + [(i, f"s{i % 900}", 1 + i % 5) for i in range(4000, 9400)]
+    rows += [(i, f"one{i}", 10) for i in range(9400, 9700)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words int")
+    own = {}
+    for r in source_mixing.draw_documents(docs, F.col("words")).select("source", "mix.*").collect():
+        own.setdefault(r.source, []).append(r)
+    sizes = np.array([sum(r["size"] for r in own[s]) for s in sorted(own)])
+    want = source_mixing.share_targets(sizes, np.arange(len(own)) % 3 + 1.0)
+    taken = np.array([sum(r["size"] * len(r.shards) for r in own[s]) for s in sorted(own)])
+    assert sum(map(len, own.values())) == len(rows)
+    assert [own[s][0].target for s in sorted(own)] == pytest.approx(want.tolist())
+    assert all(abs(t - w) < max(r["size"] for r in own[s]) + 1e-6 for s, t, w in zip(sorted(own), taken, want) if s != "hot")
+    at = sorted(own).index("hot")
+    assert abs(taken[at] - want[at]) <= max(7, 0.002 * want[at])
+    assert taken.sum() == pytest.approx(sizes.sum(), rel=0.03)
+
+
 def test_packing_is_near_the_lower_bound():
     rng = np.random.default_rng(2)
     lengths = np.clip(rng.lognormal(5, 1, 20_000), 1, 1024).astype(int)
