@@ -42,13 +42,15 @@ BLOCKED_WORDS = ("spam", "casino", "pills", "viagra", "porn", "xxx", "malware",
 _FALSE_ACCEPTS = 0.01
 # Largest filter that travels with every task: 16 MB, about 14 million keys.
 MOST_BITS = 1 << 27
+# Smallest first filter for URLs: a short list then accepts hardly any key wrongly, however many pages there are.
+FIRST_BITS = 1 << 20
 
 
 class BloomFilter:
     """A set of 64-bit key hashes that accepts every member and few others."""
 
-    def __init__(self, hashes: np.ndarray, level: int):
-        bits = max(64, math.ceil(len(hashes) * -math.log(_FALSE_ACCEPTS) / math.log(2) ** 2))
+    def __init__(self, hashes: np.ndarray, level: int, least_bits: int = 64):
+        bits = max(least_bits, math.ceil(len(hashes) * -math.log(_FALSE_ACCEPTS) / math.log(2) ** 2))
         if bits > MOST_BITS:
             raise ValueError(f"{len(hashes)} keys need a filter of {bits} bits; join such a list instead")
         self._level, self._size = level, bits
@@ -91,17 +93,18 @@ def key_hash(*parts: Column) -> Column:
     return F.xxhash64(*parts)
 
 
-def build_cascade(listed: np.ndarray, universe: DataFrame) -> Cascade:
+def build_cascade(listed: np.ndarray, universe: DataFrame, first_bits: int = 64) -> Cascade:
     """A cascade for the ``listed`` key hashes over ``universe(key)``, a column of key hashes.
 
     Each even level gathers only the universe's keys that all levels so far
     accept wrongly: about one in a hundred of the last such set's size at
-    first, then of the listed keys'.
+    first, then of the listed keys'.  A first filter of at least ``first_bits``
+    leaves fewer to gather.
     """
     listed = np.unique(listed.astype(np.int64))
     cascade, inside, outside = Cascade(), listed, None
     while True:
-        cascade.levels.append(BloomFilter(inside, len(cascade.levels)))
+        cascade.levels.append(BloomFilter(inside, len(cascade.levels), 64 if cascade.levels else first_bits))
         if outside is None:
             wrong = _accepted(universe, cascade.levels[0])
             outside = np.setdiff1d(wrong, listed)
@@ -178,7 +181,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, blocked_wor
         *[key_hash(F.lit("word"), F.lit(w)) for w in blocked_words],
     ).alias("keys")).first()
     universe = keyed.select(F.explode(F.concat(F.transform("_url_keys", lambda k: k["key"]), "_url_words")).alias("key"))
-    cascade = build_cascade(np.array(lists["keys"], np.int64), universe)
+    cascade = build_cascade(np.array(lists["keys"], np.int64), universe, FIRST_BITS)
 
     @F.pandas_udf("array<boolean>")
     def listed(keys: pd.Series) -> pd.Series:

@@ -149,6 +149,14 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert len(cascade.levels) > 2
 
 
+def test_url_filter_gathers_few_keys_of_many_pages(spark, monkeypatch):
+    gathered, accepted = [], url_filter._accepted
+    monkeypatch.setattr(url_filter, "_accepted", lambda *a: gathered.append(accepted(*a)) or gathered[-1])
+    pages = spark.range(20_000).select(F.format_string("http://h%d.example.net/p%d/", "id", "id").alias("url"))
+    url_filter.judge_urls(pages)
+    assert len(gathered[0]) <= len(url_filter.RULES) + len(url_filter.BLOCKED_WORDS)
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
