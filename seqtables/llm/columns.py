@@ -11,12 +11,42 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Array items handled together, so that a match costs about as much in a text of very many as in one of few.
+CHUNK = 256
+
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _chunks(items: Column) -> Column:
+    """``items`` in arrays of at most ``CHUNK``."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK))
+    return F.transform(starts, lambda at: F.slice(items, at, F.lit(CHUNK)))
+
+
+def _running(values: Column, start: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """``start`` and what it becomes as each of the integers ``values`` is added: one more entry than ``values``."""
+    more = lambda seen, v: F.concat(seen, F.array(add(F.element_at(seen, -1), v)))
+    return F.aggregate(values, F.array(start), more)
+
+
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integers ``values``, all those before it joined by ``add``, from 0 on.
+
+    Growing an array copies it, so chunks grow their own and learn from a
+    small array of chunk results where to start.
+    """
+
+    def joined(chunks: Column) -> Column:
+        results = F.transform(chunks, lambda c: F.aggregate(c, F.lit(0), lambda seen, v: add(seen, v)))
+        return F.flatten(F.zip_with(chunks, F.slice(_running(results, F.lit(0), add), F.lit(1), F.size(chunks)),
+                                    lambda c, start: F.slice(_running(c, start, add), F.lit(1), F.size(c))))
+
+    return bound(bound(values, _chunks), joined)
+
+
 def matches(text: Column, pattern: str | Column) -> Column:
     """All matches of a regular expression, leftmost first: an array of ``start, end, value``.
 
@@ -26,17 +56,14 @@ def matches(text: Column, pattern: str | Column) -> Column:
     regex = F.lit(pattern)  # a column stays one
 
     def located(gaps: Column, found: Column) -> Column:
-        none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+        lengths = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, gap: F.length(v) + F.length(gap))
 
-        def add(seen: Column, value: Column, gap: Column) -> Column:
-            start = seen["at"] + F.length(gap)
-            end = start + F.length(value)
-            span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
-            return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        def span(value: Column, i: Column, before: Column) -> Column:
+            start = F.get(before, i) + F.length(F.get(gaps, i))
+            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
 
-        pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, F.lit(1), F.size(found)).alias("gap"))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")),
-                           lambda seen, x: add(seen, x["value"], x["gap"]), lambda seen: seen["spans"])
+        return bound(running(lengths, lambda a, b: a + b), lambda before: F.transform(
+            found, lambda value, i: span(value, i, before)))
 
     return F.when(F.rlike(text, regex), bound(
         F.regexp_extract_all(text, regex, F.lit(0)),
@@ -64,32 +91,49 @@ def count_kind(found: Column, kind: str) -> Column:
 
 def blank_spans(text: Column, found: Column) -> Column:
     """``text`` with a space for every character of a span, so that all others keep their places."""
-
-    def cut(seen: Column, s: Column) -> Column:
-        start = F.greatest(seen["at"], s["start"])
-        before = F.substring(text, seen["at"] + 1, start - seen["at"])
-        parts = F.concat(seen["parts"], F.array(before, F.repeat(F.lit(" "), s["end"] - start)))
-        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), parts.alias("parts"))
-
-    return _rebuilt(text, found, cut)
+    return _rebuilt(text, found, lambda s, covered: F.repeat(F.lit(" "), s["end"] - F.greatest(covered, s["start"])))
 
 
 def replace_spans(text: Column, found: Column, mark: Callable[[Column], Column]) -> Column:
     """``text`` with every span replaced by ``mark(span)``; of overlapping spans the first one's mark stands."""
+    return _rebuilt(text, found, lambda s, covered: F.when(s["start"] >= covered, mark(s)).otherwise(""))
+
+
+def _rebuilt(text: Column, found: Column, instead: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with each span, in order, replaced by ``instead(span, end of the spans before)``.
+
+    Reaching a place in a long text means walking there, so each chunk of
+    spans cuts its own stretch out of the text first and works on that.
+    """
+
+    def rebuilt(chunk: Column) -> Column:
+        first = F.get(chunk, F.lit(0))["covered"]
+        until = F.array_max(F.transform(chunk, lambda x: F.greatest(x["covered"], x["span"]["end"])))
+
+        def part(stretch: Column, x: Column) -> Column:
+            gap = F.greatest(x["span"]["start"] - x["covered"], F.lit(0))
+            return F.concat(F.substring(stretch, x["covered"] - first + 1, gap), instead(x["span"], x["covered"]))
+
+        return bound(F.substring(text, first + 1, until - first), lambda stretch: F.array_join(
+            F.transform(chunk, lambda x: part(stretch, x)), ""))
 
-    def cut(seen: Column, s: Column) -> Column:
-        before = F.substring(text, seen["at"] + 1, s["start"] - seen["at"])
-        parts = F.when(s["start"] >= seen["at"], F.concat(seen["parts"], F.array(before, mark(s)))).otherwise(seen["parts"])
-        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), parts.alias("parts"))
+    def joined(ordered: Column) -> Column:
+        covered = running(F.transform(ordered, lambda s: s["end"]), F.greatest)
+        placed = F.zip_with(ordered, covered, lambda s, c: F.struct(s.alias("span"), c.alias("covered")))
+        rest = F.substring(text, F.array_max(F.transform(ordered, lambda s: s["end"])) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(bound(placed, _chunks), rebuilt), ""), rest)
 
-    return _rebuilt(text, found, cut)
+    return F.when(F.size(found) > 0, bound(F.sort_array(found), joined)).otherwise(text)
 
 
-def _rebuilt(text: Column, found: Column, cut: Callable[[Column, Column], Column]) -> Column:
-    """``text`` put together from the parts that ``cut`` adds for each span in order, and the rest after the last."""
+def span_texts(text: Column, found: Column) -> Column:
+    """What each span of ``found``, in order of their starts, covers of ``text``: structs of ``kind`` and ``value``."""
 
-    def rest(seen: Column) -> Column:
-        return F.concat(F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.length(text)))
+    def values(chunk: Column) -> Column:
+        first = F.get(chunk, F.lit(0))["start"]
+        length = F.array_max(F.transform(chunk, lambda s: s["end"])) - first
+        return bound(F.substring(text, first + 1, length), lambda stretch: F.transform(chunk, lambda s: F.struct(
+            s["kind"].alias("kind"), F.substring(stretch, s["start"] - first + 1, s["end"] - s["start"]).alias("value"))))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(found) > 0, F.aggregate(F.sort_array(found), start, cut, rest)).otherwise(text)
+    return F.when(F.size(found) > 0, F.flatten(F.transform(bound(F.sort_array(found), _chunks), values))).otherwise(
+        F.array().cast("array<struct<kind:string,value:string>>"))

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqtables.llm.columns import blank_spans, bound, count_kind, joined_spans, matches, replace_spans, spans
+from seqtables.llm.columns import blank_spans, bound, count_kind, joined_spans, matches, replace_spans, span_texts, spans
 from seqtables.plans.tables import read_table
 from seqtables.session import materialize
 
@@ -29,7 +29,9 @@ CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
-TERM = r"\p{L}+"
+# Letters with their combining marks, which vowels are in many scripts.
+LETTER = r"[\p{L}\p{M}]"
+TERM = rf"{LETTER}+"
 LEAST_DOCUMENTS = 5
 LEAST_SHARE = 0.5
 LEAST_BITS = 6.0
@@ -75,8 +77,7 @@ def _terms(text: Column) -> Column:
 
 def _entities(text: Column, found: Column) -> Column:
     """The distinct protected entities of a text, as hashes."""
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(
-        s["kind"], F.substring(text, s["start"] + 1, s["end"] - s["start"]))))
+    return F.array_distinct(F.transform(span_texts(text, found), lambda s: F.xxhash64(s["kind"], s["value"])))
 
 
 def _terms_beside(text: Column, found: Column) -> Column:
@@ -163,7 +164,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     revealing = materialize(disclosing_terms(known, docs))
 
     held = _in_slots(revealing.select("term"))
-    any_of = lambda terms: F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
+    any_of = lambda terms: F.concat(F.lit(rf"(?iu)(?<!{LETTER})(?:"), F.array_join(terms, "|"), F.lit(rf")(?!{LETTER})"))
     located = materialize(docs.select("doc_id", bound(F.filter(_terms(text), held), lambda own: F.when(
         F.size(own) > 0, matches(text, any_of(own)))).alias("at"))).select("doc_id", F.explode("at").alias("at"))
     span = F.struct(F.col("at.start").alias("start"), F.lit(4).alias("rank"), F.col("at.end").alias("end"), F.lit("term").alias("kind"))

@@ -24,6 +24,8 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_KEY = r"[0-9a-f]{32,}"
 
 WINDOW = 20
+# Windows of a string that are counted in one go.
+STRETCH = 200
 _CHARACTER = "[A-Za-z0-9+/_=-]"
 # Whole runs of such characters, at least a window long, with a digit and a letter.
 CANDIDATE = rf"(?<!{_CHARACTER})(?={_CHARACTER}{{{WINDOW}}})(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z]){_CHARACTER}++"
@@ -38,12 +40,19 @@ ALLOWED = (
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     "(?i)example|sample|placeholder|changeme|dummy",
     "(?i)abcdefgh|0123456789|1234567890",
-    "^[A-Za-z]*([-_/=+][A-Za-z]*|[-_/=+][0-9]+)+$",
+    # Possessive, as a repeated group that may give back needs stack space for every repetition.
+    "^[A-Za-z]*+(?:[-_/=+](?:[0-9]++|[A-Za-z]*+))++$",
 )
 
 
+def stretches(value: Column, window: int = WINDOW) -> Column:
+    """Short pieces of a long string, of which every window of it lies in one."""
+    piece = f"(?=(.{{{window},{STRETCH + window - 1}}})).{{1,{STRETCH}}}"
+    return F.regexp_extract_all(value, F.lit(piece), F.lit(1))
+
+
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The largest Shannon entropy, in bits per character, of any ``window`` characters in a row of ``value``."""
+    """The largest Shannon entropy, in bits per character, of any ``window`` characters in a row of a short string."""
     # n * log2(n) for each count n; a window's entropy is log2(window) less their sum over window.
     terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
     count = lambda part, char: F.length(part) - F.length(F.replace(part, char, F.lit("")))
@@ -73,7 +82,7 @@ def looks_random(value: Column) -> Column:
     """Whether a candidate string reaches its class's entropy and is not on the allow-list."""
     least = F.coalesce(*[F.when(value.rlike(chars), F.lit(bits)) for chars, bits in CLASSES], F.lit(math.inf))
     allowed = value.rlike("|".join(f"(?:{p})" for p in ALLOWED))
-    return ~allowed & (peak_entropy(value) >= least)
+    return ~allowed & bound(least, lambda bits: F.exists(stretches(value), lambda s: peak_entropy(s) >= bits))
 
 
 def pattern_spans(text: Column) -> Column:
