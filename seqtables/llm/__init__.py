@@ -13,4 +13,7 @@ Each module holds one operator over DataFrames and one job of
 * ``token_counts``       token counts of every prefix
 * ``sequence_packing``   packing token sequences to a fixed length
 * ``vector_search``      approximate nearest neighbours
+* ``exact_dedup``        exact duplicates across batches, screened by static filters
+* ``merkle_manifest``    a dataset's digest, and proofs for each of its rows
+* ``filter_audit``       what filters remove in every order
 """
