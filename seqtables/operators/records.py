@@ -36,7 +36,8 @@ class RecordFormat:
 
     Big files are read in blocks of lines if records begin exactly at the
     lines that start with ``line_start``, or if ``decode_blocks`` decodes such
-    blocks itself.
+    blocks itself.  Files of any other format can be read in splits if it
+    names its literal ``delimiter``; see ``delimited_format``.
     """
 
     name: str
@@ -48,6 +49,18 @@ class RecordFormat:
     bundle_marker: str = DEFAULT_BUNDLE_MARKER
     line_start: str | None = None
     decode_blocks: Callable[[DataFrame], DataFrame] | None = None
+    delimiter: str | None = None
+
+
+def literal(text: str) -> str:
+    """A Java regular expression that matches just ``text``."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
+def delimited_format(name: str, delimiter: str, decode: Callable[[Column], Column], kind: kinds.Kind,
+                     accept: Callable[[Column], Column] = lambda fragment: F.lit(True)) -> RecordFormat:
+    """A format whose records stand between literal delimiters, within a line or across lines."""
+    return RecordFormat(name, literal(delimiter), lambda fragment: fragment, accept, decode, kind, delimiter=delimiter)
 
 
 def _fastq_accept(lines: Column) -> Column:

@@ -1,32 +1,26 @@
-"""Number and decode FASTQ records of big files split into parallel blocks.
+"""Cut records out of big files that are split into parallel blocks.
 
 Input is a table of lines: ``file_path``, a block key ``blk`` (blocks are
 ordered within a file), an order key ``pos`` within the block, and ``line``
 (without its newline).  A file's text is its lines in block order, each
 followed by ``\\n``.  Two sources produce it: a line table numbered by
-``line_number`` (blocks are fixed ranges of line numbers) and the raw text
-scan of :mod:`seqtables.sources.lines` (blocks are the scan's file splits).
+``line_number`` (blocks are ranges of line numbers) and the raw text scan of
+:mod:`seqtables.sources.lines` (blocks are the scan's file splits).
 
 A whole-file window would put the largest file on one task, so the plan
 works block by block:
 
-1. One shuffle clusters lines by ``(file_path, blk)``.  Window functions
-   inside each block find, for every ``@`` line, the first character of the
-   next non-blank line; that decides whether the line starts a record.
-2. A small per-block summary (a few numbers per block) carries what crosses
-   block edges: the next block's first character, line counts and record
-   counts.  Windows over the summary give every block its line and record
-   offsets.  The summary grows with the number of blocks, not lines.
-3. Joined back, every line knows its record number and its index inside the
-   record.  Only the lines a decoder needs (header, bases and quality) are
-   then grouped by record, with a partial aggregation before that shuffle.
-
-The summary is computed from its own narrow projection (first character of
-each line), so its shuffle is small and the wide lines are sorted and
-windowed once.
-
-The result matches cutting the whole text with
-:data:`seqtables.functions.fastq.RECORD_SEPARATOR` for any block size.
+1. A narrow pass over the lines (what they start with, not the lines) finds in
+   every block where records start.  Its summary, a few numbers per block, is
+   written; windows over it tell how many records come before each block and
+   in which block the record began that is still open at its start.
+2. Lines before a block's first record start move to that block, their owner.
+   So one shuffle of the lines, by owner, brings every record together, also
+   those cut by block edges.  The written summary joins without a shuffle of
+   the lines while it is small enough to broadcast.
+3. Records are numbered by windows within an owner and put together there.
+
+The result matches cutting the whole text, for any block size.
 """
 
 from __future__ import annotations
@@ -35,14 +29,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqtables.functions import fastq
+from seqtables.session import materialize
 
-# Lines per block when blocks are ranges of line numbers (about 40 MB of
-# short-read text): a block is sorted and windowed by one task.
-DEFAULT_BLOCK_LINES = 1 << 18
+# Bytes of lines in a block, at most: a block is sorted and windowed by one task.
+BLOCK_BYTES = 1 << 28
+# Lines of a block, at most (about 40 MB of short-read text).
+MOST_BLOCK_LINES = 1 << 18
 
 
-def blocks_from_line_numbers(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Block a ``file_path, line_number, line`` table by ranges of line numbers."""
+def fitting_block_lines(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
+    """How many lines a block may have so that even the longest ones don't exceed ``block_bytes``; one at least."""
+    longest = lines.agg(F.max(F.octet_length("line"))).first()[0] or 0
+    return max(1, min(MOST_BLOCK_LINES, block_bytes // (longest + 1)))
+
+
+def blocks_from_line_numbers(lines: DataFrame, block_lines: int | None = None) -> DataFrame:
+    """Block a ``file_path, line_number, line`` table by ranges of line numbers, by default as many as fit."""
+    block_lines = block_lines or fitting_block_lines(lines)
     return lines.select(
         "file_path",
         F.floor(F.col("line_number") / F.lit(block_lines)).cast("long").alias("blk"),
@@ -90,6 +93,7 @@ def block_summary(blocked: DataFrame) -> DataFrame:
         F.min("pos").alias("first_pos"),
         F.max(F.when(F.col("pending"), F.col("pos"))).alias("pending_pos"),
         F.max(F.when(F.col("cand") & (F.col("rn") > 1), F.col("pos"))).alias("last_cand_pos"),
+        F.min(F.when(F.col("cand") & (F.col("rn") > 1), F.col("pos"))).alias("first_cand_pos"),
     )
     return _block_offsets(summary)
 
@@ -164,6 +168,10 @@ def _block_offsets(summary: DataFrame) -> DataFrame:
             F.when(first_cand_sep, F.col("first_pos")),
         ),
     )
+    s = s.withColumn("first_start", F.coalesce(
+        F.when(first_cand_sep, F.col("first_pos")), F.col("first_cand_pos"), F.when(F.col("pending_sep"), F.col("pending_pos"))))
+    s = s.withColumn("file_start", F.when(F.col("is_first_block"), F.col("first_pos")))
+    s = s.withColumn("open_blk", open_block(F.col("seps")))
     s = s.withColumn("file_first_pos", F.min("first_pos").over(whole_file))
     s = s.withColumn("open_start_pos", F.coalesce(F.max("last_sep_pos").over(before), F.col("file_first_pos")))
     first_line_sep = first_cand_sep | (F.col("pending_sep") & (F.col("pending_rn") == 1))
@@ -171,17 +179,47 @@ def _block_offsets(summary: DataFrame) -> DataFrame:
     return s.select(
         "file_path", "blk", "is_first_block", "pending_sep", "seps_before",
         "lines_before", "open_start_g", "file_lines", "open_start_pos", "next_first_sep",
+        "first_start", "file_start", "open_blk",
     )
 
 
-def assemble_records(numbered: DataFrame) -> DataFrame:
-    """One row per non-empty record with the lines a decoder needs.
+def open_block(starts: Column) -> Column:
+    """The last earlier block of the file in which a record starts, or the file's first block."""
+    by_file = Window.partitionBy("file_path").orderBy("blk")
+    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.last(F.when(starts > 0, F.col("blk")), ignorenulls=True).over(earlier), F.first("blk").over(by_file))
+
 
-    Only header, bases and quality lines and later non-blank lines take part,
-    so the grouping shuffle carries about three of every four lines.
+def with_owners(blocked: DataFrame, summary: DataFrame) -> DataFrame:
+    """``blocked`` plus its block's columns of ``summary`` and ``owner``, the block where the line's record starts.
+
+    ``summary`` holds per block ``first_start``, the place of its first record
+    start (null without one), and ``open_blk``.  It should be a written table,
+    whose size Spark knows.
     """
+    own = F.col("pos") >= F.col("first_start")
+    return blocked.join(summary, ["file_path", "blk"]).withColumn("owner", F.when(own, F.col("blk")).otherwise(F.col("open_blk")))
+
+
+def assemble_records(blocked: DataFrame) -> DataFrame:
+    """One row per non-empty FASTQ record with the lines a decoder needs."""
+    summary = materialize(block_summary(blocked).select(
+        "file_path", "blk", "seps_before", "file_lines", "first_start", "file_start", "open_blk"))
+    owned = with_owners(blocked.select("file_path", "blk", "pos", "line"), summary)
+    backwards = Window.partitionBy("file_path", "owner").orderBy(F.desc("blk"), F.desc("pos"))
+    # Lines of a later block that starts with a record are not here, so an '@' line without a successor starts none.
+    next_char = F.last(_first_char(F.col("line")), ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.col("line").startswith("@") & F.coalesce(next_char != "@", F.lit(False))
+    by_owner = Window.partitionBy("file_path", "owner").orderBy("blk", "pos")
+    so_far = by_owner.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = owned.withColumn("is_sep", starts & ~F.col("pos").eqNullSafe(F.col("file_start"))).withColumn(
+        "rn", F.row_number().over(by_owner)
+    ).withColumns({
+        "frag": F.first("seps_before").over(so_far) + F.sum(F.col("is_sep").cast("long")).over(so_far),
+        "idx": F.col("rn") - F.coalesce(F.max(F.when(F.col("is_sep"), F.col("rn"))).over(so_far), F.lit(1)),
+    })
     needed = numbered.where((F.col("idx") <= 1) | (F.col("idx") == 3) | ((F.col("idx") > 3) & (F.col("line") != "")))
-    recs = needed.groupBy("file_path", "frag").agg(
+    recs = needed.groupBy("file_path", "owner", "frag").agg(
         F.max(F.when(F.col("idx") == 0, F.col("line"))).alias("header"),
         F.max(F.when(F.col("idx") == 0, F.col("is_sep"))).alias("header_is_sep"),
         F.max(F.when(F.col("idx") == 1, F.col("line"))).alias("sequence_line"),
@@ -236,7 +274,7 @@ def split_record_numbers(blocked: DataFrame) -> DataFrame:
 
 def decode_split_records(blocked: DataFrame) -> DataFrame:
     """Typed read rows of big files, identical to decoding the whole texts."""
-    recs = assemble_records(number_lines(blocked))
+    recs = assemble_records(blocked)
     header = fastq.strip_leading(F.col("fragment_head"), "@")
     quality = F.coalesce(F.col("quality_line"), F.lit(""))
     ok = F.col("four_lines") & quality.rlike(fastq.LEGAL_QUALITY)
@@ -247,36 +285,39 @@ def decode_split_records(blocked: DataFrame) -> DataFrame:
     ).select("r.*", "record_id", "file_path")
 
 
-def cut_at_line_starts(blocked: DataFrame, start: str) -> DataFrame:
-    """Fragments ``file_path, record_id, fragment`` of files whose records begin at lines that start with ``start``.
+def cut_lines(blocked: DataFrame, begins: Column, line_end: str = "\n") -> DataFrame:
+    """Texts of records that begin at the lines where ``begins`` holds: ``file_path, owner, record_id, text, is_last``.
 
-    Equals cutting the whole text at a newline followed by ``start``: only the
-    first record keeps that mark.  Lines are joined inside their block; a
-    record that spans blocks is then put together from one piece of each.
+    A file's first line begins record 0 in any case.  ``owner`` is the block
+    where the record begins, and ``is_last`` marks the last record of a file.
+    Lines are joined by ``line_end``, without one at the end.
     """
-    begins = F.col("line").startswith(start)
     by_file = Window.partitionBy("file_path").orderBy("blk")
-    so_far, whole_file = by_file.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy("file_path")
-    # A file's first line begins record 0 with or without the mark.
+    begins = F.coalesce(begins, F.lit(False))
     blocks = blocked.groupBy("file_path", "blk").agg(
-        F.count_if(begins).alias("starts"), F.min_by(begins, "pos").cast("long").alias("marked"))
-    offsets = blocks.select(
-        "file_path", "blk",
-        (F.sum("starts").over(so_far) - F.col("starts") - F.first("marked").over(so_far)).alias("before"),
-        (F.sum("starts").over(whole_file) - F.first("marked").over(by_file)).alias("last"),
-    )
+        F.count_if(begins).alias("starts"), F.min(F.when(begins, F.col("pos"))).alias("first_start"),
+        F.min_by(begins, "pos").cast("long").alias("marked"))
+    marked = F.first("marked").over(by_file)
+    summary = materialize(blocks.select(
+        "file_path", "blk", "first_start", open_block(F.col("starts")).alias("open_blk"),
+        (F.sum("starts").over(by_file) - F.col("starts") - marked).alias("before"),
+        (F.sum("starts").over(Window.partitionBy("file_path")) - marked).alias("last")))
+    so_far = Window.partitionBy("file_path", "owner").orderBy("blk", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    record = F.first("before").over(so_far) + F.sum(begins.cast("long")).over(so_far)
+    parts = F.array_sort(F.collect_list(F.struct("blk", "pos", "line")))
+    return with_owners(blocked.select("file_path", "blk", "pos", "line"), summary).withColumn("record_id", record).groupBy(
+        "file_path", "owner", "record_id"
+    ).agg(F.array_join(F.transform(parts, lambda p: p["line"]), line_end).alias("text"), F.max("last").alias("last")).select(
+        "file_path", "owner", "record_id", "text", (F.col("record_id") == F.col("last")).alias("is_last"))
 
-    def joined(order: str, text: str) -> Column:
-        parts = F.array_sort(F.collect_list(F.struct(F.col(order).alias("at"), F.col(text).alias("text"))))
-        return F.array_join(F.transform(parts, lambda p: p["text"]), "\n")
 
-    own = F.sum(begins.cast("long")).over(Window.partitionBy("file_path", "blk").orderBy("pos"))
-    pieces = blocked.select("file_path", "blk", "pos", "line", own.alias("own")).groupBy("file_path", "blk", "own").agg(
-        joined("pos", "line").alias("piece"))
-    records = pieces.join(offsets, ["file_path", "blk"]).groupBy(
-        "file_path", (F.col("before") + F.col("own")).alias("record_id")
-    ).agg(joined("blk", "piece").alias("text"), F.max("last").alias("last"))
+def cut_at_line_starts(blocked: DataFrame, start: str) -> DataFrame:
+    """Fragments ``file_path, record_id, fragment`` of files whose records begin at lines that start with ``start``.
+
+    Equals cutting the whole text at a newline followed by ``start``: only the
+    first record keeps that mark.
+    """
+    records = cut_lines(blocked, F.col("line").startswith(start))
     fragment = F.when(F.col("record_id") == 0, F.col("text")).otherwise(F.substr("text", F.lit(len(start) + 1)))
     # The last record also holds the text's final newline, so it is never empty.
-    return records.where((fragment != "") | (F.col("record_id") == F.col("last"))).select(
-        "file_path", "record_id", fragment.alias("fragment"))
+    return records.where((fragment != "") | F.col("is_last")).select("file_path", "record_id", fragment.alias("fragment"))

@@ -176,7 +176,7 @@ def stage_fastq_scan(spark: SparkSession, tables_dir: str, cache: bool = True,
 
 
 def blocked_lines(spark: SparkSession, tables_dir: str, paths: list[str] | None = None,
-                  block_lines: int = split_records.DEFAULT_BLOCK_LINES, table: str = "fastq_lines") -> DataFrame:
+                  block_lines: int | None = None, table: str = "fastq_lines") -> DataFrame:
     """A big-file line table, optionally narrowed to some paths, in blocks of line numbers."""
     lines = read_table(spark, tables_dir, table).select("file_path", "line_number", "line")
     if paths is not None:
@@ -185,7 +185,7 @@ def blocked_lines(spark: SparkSession, tables_dir: str, paths: list[str] | None
 
 
 def big_fastq_reads(spark: SparkSession, tables_dir: str, paths: list[str] | None = None,
-                    block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
+                    block_lines: int | None = None) -> DataFrame:
     """Lazy read table of the big files (no stage written)."""
     return split_records.decode_split_records(blocked_lines(spark, tables_dir, paths, block_lines))
 
@@ -211,14 +211,14 @@ def _check_requested(spark: SparkSession, tables_dir: str, paths: list[str], tab
 
 def load_big_fastq(spark: SparkSession, tables_dir: str, paths: list[str] | None = None,
                    stage_path: str | None = None,
-                   block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
+                   block_lines: int | None = None) -> DataFrame:
     """Big FASTQ files decoded in parallel blocks into a tagged Parquet stage; see ``load_big_table``."""
     return load_big_table(spark, "fastq_lines", tables_dir, records.FASTQ, paths, stage_path, block_lines)
 
 
 def load_big_table(spark: SparkSession, table: str, tables_dir: str, fmt: records.RecordFormat,
                    paths: list[str] | None = None, stage_path: str | None = None,
-                   block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
+                   block_lines: int | None = None) -> DataFrame:
     """Big files of a line table, decoded in parallel blocks into a tagged Parquet stage.
 
     With a ``stage_path`` that already exists, the stage is returned when it
@@ -245,7 +245,7 @@ def load_big_table(spark: SparkSession, table: str, tables_dir: str, fmt: record
 
 
 def number_split_records(spark: SparkSession, tables_dir: str,
-                         block_lines: int = split_records.DEFAULT_BLOCK_LINES) -> DataFrame:
+                         block_lines: int | None = None) -> DataFrame:
     """Per record of the big files: position in the whole file, first line number and line count."""
     return split_records.split_record_numbers(blocked_lines(spark, tables_dir, None, block_lines))
 

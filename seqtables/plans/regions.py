@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from seqtables import kinds
 from seqtables.functions import genbank
-from seqtables.operators import features, region_stats, storage, validate
+from seqtables.operators import features, region_stats, validate
+from seqtables.plans.files import store_features
 from seqtables.plans.tables import read_table
 from seqtables.session import scratch_path
 from seqtables.sources import bundles, corpus
@@ -71,18 +72,11 @@ def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.feature_table(tree_features(spark, tables_dir))
 
 
-def _write_features(parsed: DataFrame, out_path: str, num_partitions: int) -> DataFrame:
-    """Store the feature table, and beside it, in ``<out_path>_rejects``, the features that can't be placed."""
-    storage.store_table(features.feature_table(parsed), kinds.FEATURE, out_path, num_partitions)
-    features.rejected_features(parsed).write.parquet(f"{out_path.rstrip('/')}_rejects")
-    return storage.load_table(parsed.sparkSession, out_path, kinds.FEATURE)
-
-
 def region_features(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                     num_partitions: int = -1) -> DataFrame:
     """Write the feature table of the results tree as tagged Parquet and read it back."""
     out = out_path or scratch_path(spark, "region_features")
-    return _write_features(tree_features(spark, tables_dir), out, num_partitions)
+    return store_features(tree_features(spark, tables_dir), out, num_partitions)
 
 
 def region_bundle_features(spark: SparkSession, tables_dir: str, out_path: str | None = None,
@@ -90,14 +84,14 @@ def region_bundle_features(spark: SparkSession, tables_dir: str, out_path: str |
     """Feature table of bundled region files; repeated entries count each time."""
     packed = corpus.corpus_from_table(scan_region_bundle(spark, tables_dir))
     out = out_path or scratch_path(spark, "region_bundle_features")
-    return _write_features(features.explode_features(packed), out, num_partitions)
+    return store_features(features.explode_features(packed), out, num_partitions)
 
 
 def quarantine_region_features(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Store the features of region files from other groups; returns those set aside, each with its reason."""
     out = out_path or scratch_path(spark, "uploaded_features")
-    _write_features(features.explode_features(corpus.corpus_from_table(
-        read_table(spark, tables_dir, "region_uploads"))), out, -1)
+    store_features(features.explode_features(corpus.corpus_from_table(
+        read_table(spark, tables_dir, "region_uploads"))), out, strict=True)
     return spark.read.parquet(f"{out}_rejects")
 
 

@@ -54,6 +54,5 @@ def test_validation_adds_no_shuffle(spark, sf001):
 @pytest.mark.data
 def test_big_file_lines_are_shuffled_once(spark, sf001):
     plan = _plan(reads.big_fastq_reads(spark, sf001))
-    wide = [line for line in plan.split("\n") if "Exchange hashpartitioning(file_path" in line and ", blk" in line]
-    # one exchange of whole lines plus one of the narrow per-line summary input
-    assert len(wide) == 2
+    # The summary of blocks is written before, so no other exchange is left.
+    assert plan.count("Exchange hashpartitioning(file_path") == 1 == plan.count("Exchange hashpartitioning")
