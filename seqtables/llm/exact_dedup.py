@@ -32,6 +32,8 @@ BATCHES = 2
 # Groups that hold more than this fraction of all rows are joined by broadcast: there can't be more than its inverse.
 HOT_SHARE = 0.001
 _FIT_SEEDS = 100
+# Bits of the bitmaps that Spark aggregates.
+BITMAP_BITS = 32_768
 
 
 class FuseFilter(NamedTuple):
@@ -152,6 +154,26 @@ def without_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, "")
 
 
+def may_hold(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``wanted(own_id)``, and few others, found without moving a text.
+
+    Each wanted id sets one bit, of sixteen for every id up to a broadcast of
+    16 MB; many more ids than that let more of the others pass.
+    """
+    blocks = 1 << min(12, max(0, math.ceil(math.log2(max(1, wanted.count() * 16 / BITMAP_BITS)))))
+
+    def place(key: Column) -> tuple[Column, Column]:
+        at = F.pmod(F.xxhash64(key), F.lit(blocks * BITMAP_BITS))
+        return F.floor(at / BITMAP_BITS), at % BITMAP_BITS
+
+    block, bit = place(F.col("own_id"))
+    bitmaps = wanted.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    block, bit = place(F.col("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return docs.join(F.broadcast(bitmaps), (block == F.col("block")) & is_set, "left_semi")
+
+
 def known_texts(groups: DataFrame, snapshot: Snapshot, texts: DataFrame) -> DataFrame:
     """The rows of ``groups`` whose text the snapshot holds, byte for byte.
 
@@ -160,9 +182,9 @@ def known_texts(groups: DataFrame, snapshot: Snapshot, texts: DataFrame) -> Data
     """
     held = snapshot.groups.select("digest", F.col("best.doc_id").alias("old_id"))
     hits = materialize(groups.join(screen(groups, snapshot), "digest", "left_semi").join(held, "digest"))
-    wanted = hits.select("digest", F.explode(F.array("best.doc_id", "old_id")).alias("own_id")).distinct()
+    wanted = materialize(hits.select("digest", F.explode(F.array("best.doc_id", "old_id")).alias("own_id")).distinct())
     plain = without_space(F.col("text"))
-    read = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("own_id"))).select(
+    read = may_hold(texts, wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("own_id"))).select(
         "digest", plain.alias("plain")).where(F.sha2("plain", 256) == F.col("digest"))
     same = F.when(F.min("plain") == F.max("plain"), True).otherwise(F.raise_error(F.lit("different texts share a digest")))
     return hits.join(read.groupBy("digest").agg(same.alias("same")).where("same"), "digest").select(*groups.columns)

@@ -52,6 +52,13 @@ def test_only_digests_that_the_filter_accepts_are_compared(spark):
     assert accepted.join(groups(4000, 5000), "digest").count() == 1000 and accepted.count() < 1060
 
 
+def test_bitmaps_pass_wanted_rows_and_few_others(spark):
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").unionByName(spark.createDataFrame([(None,)], "doc_id long"))
+    wanted = docs.where("doc_id % 10 = 3 or doc_id is null").withColumnRenamed("doc_id", "own_id")
+    passed = exact_dedup.may_hold(docs, wanted)
+    assert passed.where("doc_id % 10 = 3 or doc_id is null").count() == 6001 and passed.count() < 6001 + 54_000 * 0.07
+
+
 def plain_manifest(rows):
     """Per row: subroot, root and siblings, straight from the definition."""
     leaf = lambda r: sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in r))
