@@ -4,9 +4,10 @@
    however many copies it has.
 2. **Forest.**  Each class has a MinHash signature per tree; a tree is the trie
    of its signatures.  Classes that share a prefix are candidates.  Prefixes
-   start at full depth and are shortened until a pair at the threshold meets in
-   some tree with the target probability.  A prefix's classes are linked to its
-   smallest one only, so links stay linear in the number of classes.
+   start at full depth and are shortened while so many texts would hardly ever
+   match by chance; the number of trees follows, so that a pair at the threshold
+   meets in some tree with the target probability.  A prefix's classes are
+   linked to its smallest one only, so links stay linear in the number of classes.
 3. **Groups.**  Classes connected by such links form candidate groups.
 4. **Verification.**  All pairs inside a group are compared exactly, by counting
    shared n-grams.  A task holds one pair of blocks of a group and returns one
@@ -16,6 +17,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +32,13 @@ from seqtables.session import materialize
 
 WORDS = 5
 THRESHOLD = 0.8
-TREES = 24
-DEPTH = 12
 TARGET_RECALL = 0.999
+# The longest and shortest prefixes of a signature, in hashes.
+DEPTH = 12
+LEAST_DEPTH = 6
+# Similarity that unrelated texts may have, and how many of them a text may match by chance on average.
+CHANCE_SIMILARITY = 0.02
+CHANCE_MATCHES = 0.05
 # Text that one side of a comparison may hold, in bytes; larger groups are compared block by block.
 BLOCK_BYTES = 8_000_000
 
@@ -43,15 +49,21 @@ def _multipliers(n: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 1 << 63, n, np.uint64) * np.uint64(2) | _ODD
 
 
-def prefix_length(threshold: float, trees: int = TREES, depth: int = DEPTH, recall: float = TARGET_RECALL) -> int:
-    """The longest prefix at which a pair of similarity ``threshold`` meets in some tree with probability ``recall``.
+def forest_shape(texts: int, threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> tuple[int, int]:
+    """Trees and prefix length for a number of texts.
 
-    More similar pairs meet more often, so this bounds the recall of them all.
+    A pair of similarity ``threshold`` meets in some tree with probability
+    ``recall``; more similar pairs meet more often, so this bounds the recall
+    of them all.  Longer prefixes need more trees, shorter ones match by chance.
     """
-    length = depth
-    while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
+    def trees(length: int) -> int:
+        missed = 1 - threshold**length
+        return math.ceil(math.log(1 - recall) / math.log(missed)) if missed else 1
+
+    length = DEPTH
+    while length > LEAST_DEPTH and texts * trees(length - 1) * CHANCE_SIMILARITY ** (length - 1) <= CHANCE_MATCHES:
         length -= 1
-    return length
+    return trees(length), length
 
 
 def ngram_hashes(text: str, n: int = WORDS) -> np.ndarray:
@@ -82,9 +94,8 @@ def _prefixes(grams: np.ndarray, trees: int, length: int) -> np.ndarray:
     return (mixed.sum(1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)) * _multipliers(trees, 11)
 
 
-def sketch(docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS) -> DataFrame:
+def sketch(docs: DataFrame, trees: int, length: int, words: int = WORDS) -> DataFrame:
     """Per document with a word: ``doc_id``, ``grams`` (a digest of its n-gram set), ``bytes`` and ``prefixes``."""
-    length = prefix_length(threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,12 +106,12 @@ def sketch(docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS) ->
                     ids.append(doc_id)
                     digests.append(xxhash.xxh3_128_digest(grams.tobytes()))
                     sizes.append(len(text))
-                    prefixes.append(_prefixes(grams, TREES, length).view(np.int64))
+                    prefixes.append(_prefixes(grams, trees, length).view(np.int64))
             if ids:
                 flat = pa.array(np.concatenate(prefixes))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, batch.schema.types[0]), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * TREES), flat)],
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * trees), flat)],
                     ["doc_id", "grams", "bytes", "prefixes"],
                 )
 
@@ -181,11 +192,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int =
     documents that links connect, directly or through others.
 
     Documents without a word (null and empty texts) have no n-grams and stay
-    alone.  Rows that share a ``doc_id`` should share their text.  Other
-    columns are ignored.
+    alone.  Rows that share a ``doc_id`` should share their text.  Rows without
+    a ``doc_id`` link nothing: they have the class of a row with the same
+    n-grams, or else a null one and no links.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    sketches = materialize(sketch(docs, threshold, words))
+    sketches = materialize(sketch(docs, *forest_shape(docs.count(), threshold), words))
     classes = materialize(sketches.where(F.col("doc_id").isNotNull()).groupBy("grams").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
         F.max("bytes").alias("bytes"), F.first("prefixes").alias("prefixes"),
@@ -202,7 +214,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int =
         links.join(joined, "node", "left").withColumnRenamed("node", "first_id"), "first_id", "left"
     ).select("grams", F.coalesce("label", "first_id").alias("class_id"),
              (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    found = sketches.select("doc_id", "grams").join(known, "grams").select("doc_id", "class_id", "n_links")
+    found = sketches.select("doc_id", "grams").join(known, "grams", "left").select(
+        "doc_id", "class_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
     alone = docs.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")).select(
         "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")
     )
@@ -216,10 +229,18 @@ def _components(edges: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS) -> DataFrame:
-    """``docs`` without those that are linked to a document of smaller id, directly or through others."""
+    """``docs`` without those that are linked to a document of smaller id, directly or through others.
+
+    Of rows that repeat both ``doc_id`` and text one stays; rows without a ``doc_id`` all stay.
+    """
     found = near_duplicates(docs, threshold, words)
     surplus = found.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    repeated = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
