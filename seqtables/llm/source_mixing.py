@@ -35,8 +35,8 @@ SHARDS = 64
 SEED = 20
 # Blocks that the plan may hold to be broadcast (a few MB); a source is large if its share of them is ``BLOCKS``.
 MOST_ROWS = 65_536
-# Words of a source (over all shards) for each further part that its documents are spread over.
-PART_WORDS = 1_000_000_000
+# Words of a shard for each further task that its documents are spread over (about 100 MB of text).
+PART_WORDS = 15_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -163,15 +163,29 @@ def draw_documents(docs: DataFrame, size: Column, shards: int = SHARDS, seed: in
     ``docs`` needs ``doc_id`` and ``source``; documents of a null source form
     a source of their own, and rows that repeat a ``doc_id`` share its fate.
     Documents of size 0 may be drawn or not.  The same table always gives the
-    same draw; an empty table gives an empty one.
+    same draw; an empty table gives an empty one.  A column of ``docs`` that
+    is itself called ``mix`` gives way; any other name is left alone.
     """
-    keyed = docs.withColumns({"mix_size": size.cast("long"), "mix_key": F.xxhash64("doc_id", F.lit(seed))})
+    drawn, _ = _draw(docs, size, shards, seed)
+    return drawn.select(*[F.col(f"carried_{i}").alias(c) for i, c in enumerate(docs.columns) if c != "mix"], "mix")
+
+
+def _carried(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` under numbered names, which no working column shares."""
+    return [F.col(f"`{c}`").alias(f"carried_{i}") for i, c in enumerate(docs.columns)]
+
+
+def _draw(docs: DataFrame, size: Column, shards: int, seed: int) -> tuple[DataFrame, int]:
+    """The ``_carried`` columns, ``doc_id`` and ``mix`` of every document, and the size of them all."""
+    keyed = docs.select(*_carried(docs), "doc_id", "source", size.cast("long").alias("mix_size"),
+                        F.xxhash64("doc_id", F.lit(seed)).alias("mix_key"))
     block = F.pmod("mix_key", F.lit(BLOCKS)).cast("int")
     measured = materialize(keyed.groupBy("source", block.alias("block")).agg(F.sum("mix_size").alias("size")))
     sources = materialize(source_targets(measured))
     n, total = sources.agg(F.count(F.lit(1)), F.sum("mix_source_size")).first()
     if not n:
-        return docs.withColumn("mix", F.lit(None).cast("struct<size:bigint,source_size:bigint,target:double,shards:array<int>>"))
+        none = F.lit(None).cast("struct<size:bigint,source_size:bigint,target:double,shards:array<int>>")
+        return keyed.withColumn("mix", none), 0
     is_large = (F.col("mix_source_size") > 0) & (F.col("mix_source_size") >= total * BLOCKS / MOST_ROWS)
     large, small = F.broadcast(sources.where(is_large)), sources.where(~is_large)
     same = F.col("source").eqNullSafe(F.col("own_source"))
@@ -189,8 +203,9 @@ def draw_documents(docs: DataFrame, size: Column, shards: int = SHARDS, seed: in
     if blocks["source"].nunique(dropna=False) < n:
         rest = keyed.join(large.select("own_source"), same, "left_anti")
         parts.append(_draw_small(rest, small, same, shards, seed))
-    chosen = [part.select(*[F.col(f"`{c}`") for c in docs.columns], mix.alias("mix")) for part in parts]
-    return chosen[0] if len(chosen) == 1 else chosen[0].unionByName(chosen[1])
+    columns = [f"carried_{i}" for i in range(len(docs.columns))]
+    chosen = [part.select(*columns, "doc_id", mix.alias("mix")) for part in parts]
+    return (chosen[0] if len(chosen) == 1 else chosen[0].unionByName(chosen[1])), total
 
 
 def _draw_small(keyed: DataFrame, sources: DataFrame, same: Column, shards: int, seed: int) -> DataFrame:
@@ -219,11 +234,13 @@ def mix_documents(docs: DataFrame, size: Column | None = None, shards: int = SHA
     of one shard or of several small ones; a shard too large for a task is
     spread over several by a hash, which leaves each a fair sample of it.
     """
-    drawn = draw_documents(docs, word_count(F.col("text")) if size is None else size, shards, seed)
-    copies = drawn.select(*docs.columns, F.col("mix.source_size").alias("mix_source_size"), F.posexplode("mix.shards").alias("mix_copy", "mix_shard"))
-    spread = F.pmod(F.xxhash64("doc_id", "mix_copy"), 1 + F.floor(F.col("mix_source_size") / PART_WORDS))
+    drawn, total = _draw(docs, word_count(F.col("text")) if size is None else size, shards, seed)
+    copies = drawn.select("*", F.posexplode("mix.shards").alias("mix_copy", "mix_shard"))
+    tasks = 1 + total // (shards * PART_WORDS)
+    spread = F.pmod(F.xxhash64("doc_id", "mix_copy"), F.lit(tasks))
     order = F.xxhash64("doc_id", "mix_copy", F.lit(seed + 1))
-    return copies.repartition("mix_shard", spread).sortWithinPartitions("mix_shard", order).select(*docs.columns)
+    return copies.repartition("mix_shard", spread).sortWithinPartitions("mix_shard", order).select(
+        *[F.col(f"carried_{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def document_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

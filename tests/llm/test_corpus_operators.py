@@ -57,9 +57,35 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block_bytes):
         assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_prefixes_shorten_until_the_target():
-    assert ngram_join.prefix_length(0.8, 24, 12, 0.999) == 6
-    assert ngram_join.prefix_length(0.99, 24, 12, 0.999) == 12
+@pytest.mark.parametrize("texts", [0, 1_000, 10**9, 10**12])
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.99])
+def test_forest_meets_the_target_recall_and_few_texts_by_chance(texts, threshold):
+    trees, length = ngram_join.forest_shape(texts, threshold)
+    assert 1 - (1 - threshold**length) ** trees >= 0.999
+    assert texts * trees * 0.02**length <= 0.05 and 6 <= length <= 12
+
+
+def test_prefixes_lengthen_with_the_number_of_texts():
+    assert [ngram_join.forest_shape(n, 0.8)[1] for n in (1_000, 10**8, 10**10)] == [6, 7, 8]
+
+
+def test_longer_prefixes_find_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "LEAST_DEPTH", 9)
+    rows = corpus(2)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.near_duplicates(docs).collect()}
+    assert got == brute_force(rows)
+
+
+def test_rows_without_an_id_and_repeated_ones(spark):
+    text = " ".join(f"w{k}" for k in range(30))
+    rows = [(None, text), (None, "no other row has these words"), (1, text), (1, text), (2, text + " end"), (3, "alone"), (3, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = ngram_join.near_duplicates(docs).collect()
+    assert len(found) == len(rows)
+    assert sorted((r.class_id or 0) for r in found if r.doc_id is None) == [0, 1]
+    kept = [r.doc_id for r in ngram_join.keep_one_of_each(docs).collect()]
+    assert sorted(i or 0 for i in kept) == [0, 0, 1, 3]
 
 
 def test_targets_are_capped_and_reshared():
@@ -90,6 +116,24 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert source_mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_leaves_columns_of_any_name_alone(spark):
+    names = ["mix_size", "mix_key", "own_source", "own_block", "mix", "mix_shards", "mix_shard", "carried_0", "size"]
+    rows = [(i, f"s{i % 2}", "w " * 5, *range(len(names))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, " + ", ".join(f"{n} int" for n in names))
+    mixed = source_mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r)[3:] for r in mixed.collect()} == {tuple(range(len(names)))}
+    drawn = source_mixing.draw_documents(docs, F.lit(5))
+    assert drawn.count() == 200 and drawn.select("mix.shards", "mix_size").first().mix_size == 0
+
+
+def test_shards_spread_over_many_tasks_keep_every_row(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"s{i % 40}", "w " * 10) for i in range(4000)], "doc_id long, source string, text string")
+    monkeypatch.setattr(source_mixing, "PART_WORDS", 2_000)
+    rows = source_mixing.mix_documents(docs, shards=2).groupBy("doc_id").count().agg(F.sum("count")).first()[0]
+    assert rows == pytest.approx(4000, rel=0.05)
+
+
 @pytest.mark.parametrize("hot_words", [1, 50])
 def test_mix_of_many_sources_meets_every_target(spark, monkeypatch, hot_words):
     monkeypatch.setattr(source_mixing, "MOST_ROWS", 4096)
