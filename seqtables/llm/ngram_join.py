@@ -2,17 +2,19 @@
 
 1. **Classes.**  Texts with the same set of n-grams form a class, compared once
    however many copies it has.
-2. **Forest.**  Each class has a MinHash signature per tree; a tree is the trie
-   of its signatures.  Classes that share a prefix are candidates.  Prefixes
-   start at full depth and are shortened while so many texts would hardly ever
-   match by chance; the number of trees follows, so that a pair at the threshold
-   meets in some tree with the target probability.  A prefix's classes are
-   linked to its smallest one only, so links stay linear in the number of classes.
-3. **Groups.**  Classes connected by such links form candidate groups.
-4. **Verification.**  All pairs inside a group are compared exactly, by counting
-   shared n-grams.  A task holds one pair of blocks of a group and returns one
-   row per class: how many texts it is linked to, and to which set of linked
-   classes it belongs.  Pairs themselves are never written out.
+2. **Forest.**  Each class has one signature of MinHash values per tree, and a
+   tree is the sorted list of its signatures: classes that share a prefix stand
+   side by side, as in a trie.
+3. **Matches.**  The prefix of two neighbours is shortened to what they share,
+   but no further than the length at which a pair at the threshold still meets
+   in some tree with the target probability.  Neighbours that match by chance
+   alone are told by a sketch of their other hashes and stay apart.  There is
+   one match per class and tree at most, however many classes share a prefix.
+4. **Verification.**  Classes connected by matches form a group.  All pairs
+   inside a group are compared exactly, by counting shared n-grams.  A task
+   holds one pair of blocks of a group and returns one row per class: how many
+   texts it is linked to, and to which set of linked classes it belongs.  Pairs
+   themselves are never written out.
 """
 
 from __future__ import annotations
@@ -33,9 +35,11 @@ from seqtables.session import materialize
 WORDS = 5
 THRESHOLD = 0.8
 TARGET_RECALL = 0.999
-# The longest and shortest prefixes of a signature, in hashes.
+# Hashes of a whole signature, and the shortest prefix that counts as a match.
 DEPTH = 12
 LEAST_DEPTH = 6
+# Hashes of all trees that tell chance matches from similar texts.
+SKETCH = 48
 # Similarity that unrelated texts may have, and how many of them a text may match by chance on average.
 CHANCE_SIMILARITY = 0.02
 CHANCE_MATCHES = 0.05
@@ -50,7 +54,7 @@ def _multipliers(n: int, seed: int) -> np.ndarray:
 
 
 def forest_shape(texts: int, threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> tuple[int, int]:
-    """Trees and prefix length for a number of texts.
+    """Trees and the length that prefixes may be shortened to, for a number of texts.
 
     A pair of similarity ``threshold`` meets in some tree with probability
     ``recall``; more similar pairs meet more often, so this bounds the recall
@@ -84,43 +88,93 @@ def ngram_hashes(text: str, n: int = WORDS) -> np.ndarray:
     return np.unique(grams * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _prefixes(grams: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """The signature prefix of every tree, hashed to one number each."""
-    factors = _multipliers(trees * length, 7)[:, None]
-    least = np.full(trees * length, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(grams), 2048):
-        np.minimum(least, (grams[None, at : at + 2048] * factors).min(1), out=least)
-    mixed = (least.reshape(trees, length) >> np.uint64(7)) * _multipliers(length, 9)
-    return (mixed.sum(1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)) * _multipliers(trees, 11)
+def signatures(grams: np.ndarray, trees: int) -> np.ndarray:
+    """One entry per tree, as bytes: the tree's number, its ``DEPTH`` hashes, and the sketch that all trees share."""
+    factors = (_multipliers(trees * DEPTH, 7) >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
+    short = (grams >> np.uint64(32)).astype(np.uint32)
+    least = np.full(trees * DEPTH, np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(short), 2048):
+        np.minimum(least, (short[None, at : at + 2048] * factors).min(1), out=least)
+    hashes = np.column_stack([np.arange(trees), least.reshape(trees, DEPTH)]).astype(">u2")
+    sketch = least[:: -(-len(least) // SKETCH)].astype(np.uint8)
+    return np.hstack([hashes.view(np.uint8), np.tile(sketch, (trees, 1))])
 
 
-def sketch(docs: DataFrame, trees: int, length: int, words: int = WORDS) -> DataFrame:
-    """Per document with a word: ``doc_id``, ``grams`` (a digest of its n-gram set), ``bytes`` and ``prefixes``."""
+def sketch(docs: DataFrame, trees: int, words: int = WORDS) -> DataFrame:
+    """Per document with a word: ``doc_id``, ``grams`` (a digest of its n-gram set), ``bytes`` and ``entries``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, digests, sizes, prefixes = [], [], [], []
+            ids, digests, sizes, entries = [], [], [], []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 grams = ngram_hashes(text or "", words)
                 if len(grams):
                     ids.append(doc_id)
                     digests.append(xxhash.xxh3_128_digest(grams.tobytes()))
                     sizes.append(len(text))
-                    prefixes.append(_prefixes(grams, trees, length).view(np.int64))
+                    entries.append([entry.tobytes() for entry in signatures(grams, trees)])
             if ids:
-                flat = pa.array(np.concatenate(prefixes))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, batch.schema.types[0]), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * trees), flat)],
-                    ["doc_id", "grams", "bytes", "prefixes"],
+                     pa.array(entries, pa.list_(pa.binary()))],
+                    ["doc_id", "grams", "bytes", "entries"],
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, grams binary, bytes long, prefixes array<bigint>"
+        run, f"doc_id {id_type}, grams binary, bytes long, entries array<binary>"
     )
 
 
+def matches(entries: np.ndarray, length: int, threshold: float) -> np.ndarray:
+    """Which of the sorted ``entries`` match the one before them; the first never does."""
+    head = 2 * (DEPTH + 1)
+    same = entries[1:] == entries[:-1]
+    shared = same[:, : 2 * (length + 1)].all(1)
+    agreement = same[:, head:].mean(1) if len(same) else np.zeros(0)
+    # Five standard errors below the threshold: hardly any similar pair agrees in so few hashes.
+    least = threshold - 5 * math.sqrt(threshold * (1 - threshold) / (entries.shape[1] - head))
+    return np.append(False, shared & (agreement >= least))
+
+
+def forest_matches(entries: DataFrame, length: int, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of classes that match in some tree, from ``node, entry``.
+
+    The trees are sorted as one list, cut into ranges of even size whatever
+    prefixes are common.  Where a range ends inside a tree, its last entry
+    meets the first one of the next in a second pass over the ends alone.
+    """
+    node_type = entries.schema["node"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ends(row: pa.RecordBatch) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([row.column(0), pa.nulls(1, row.schema.types[0]), row.column(1)], ["a", "b", "entry"])
+
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if last is None:
+                yield ends(batch.slice(0, 1))
+            else:
+                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+            at = np.flatnonzero(matches(rows, length, threshold))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(at)), batch.column(0).take(pa.array(at - 1)), pa.nulls(len(at), pa.binary())],
+                ["a", "b", "entry"])
+            last = batch.slice(batch.num_rows - 1)
+        if last is not None:
+            yield ends(last)
+
+    def scan(ordered: DataFrame) -> DataFrame:
+        return ordered.sortWithinPartitions("entry", "node").mapInArrow(run, f"a {node_type}, b {node_type}, entry binary")
+
+    found = materialize(scan(entries.select("node", "entry").repartitionByRange("entry", "node")))
+    ends = found.where("entry is not null").select(F.col("a").alias("node"), "entry").repartition(1)
+    return found.unionByName(scan(ends)).where("entry is null").select("a", "b").distinct()
+
+
 def compare(left: list[np.ndarray], right: list[np.ndarray] | None, copies: np.ndarray,
             threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Compare n-gram sets: all pairs within ``left``, or all across ``left`` and ``right``.
@@ -197,15 +251,14 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int =
     n-grams, or else a null one and no links.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    sketches = materialize(sketch(docs, *forest_shape(docs.count(), threshold), words))
+    trees, length = forest_shape(docs.count(), threshold)
+    sketches = materialize(sketch(docs, trees, words))
     classes = materialize(sketches.where(F.col("doc_id").isNotNull()).groupBy("grams").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
-        F.max("bytes").alias("bytes"), F.first("prefixes").alias("prefixes"),
+        F.max("bytes").alias("bytes"), F.first("entries").alias("entries"),
     ))
-    prefixes = classes.select("first_id", F.explode("prefixes").alias("prefix"))
-    heads = prefixes.groupBy("prefix").agg(F.min("first_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = materialize(prefixes.join(heads, "prefix").where("first_id != head").select(
-        F.col("first_id").alias("a"), F.col("head").alias("b")).distinct())
+    entries = classes.select(F.col("first_id").alias("node"), F.explode("entries").alias("entry"))
+    candidates = materialize(forest_matches(entries, length, threshold))
     groups = _components(candidates)
     verified = materialize(_verify(classes, groups, docs, threshold, words))
     joined = _components(verified.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -69,6 +69,43 @@ def test_prefixes_lengthen_with_the_number_of_texts():
     assert [ngram_join.forest_shape(n, 0.8)[1] for n in (1_000, 10**8, 10**10)] == [6, 7, 8]
 
 
+def entry(tree, path, sketch):
+    """A made-up signature entry: hashes of a path, padded with zeros, and a sketch of 48 equal bytes."""
+    path = np.array([tree, *path, *[0] * (ngram_join.DEPTH - len(path))], ">u2")
+    return path.tobytes() + bytes([sketch]) * 48
+
+
+@pytest.mark.parametrize("partitions", ["1", "3", "8"])
+def test_forest_matches_neighbours_that_share_a_prefix(spark, partitions):
+    common = [5] * 6
+    rows = [(k, entry(0, common + [k], 1)) for k in range(40)]  # one crowded prefix, cut by several ranges
+    rows += [(100, entry(1, common, 1)), (101, entry(1, [5] * 5 + [6], 1))]  # five shared hashes are too few
+    rows += [(200, entry(2, common, 1)), (201, entry(2, common, 2))]  # the prefix alone agrees: a chance match
+    rows += [(300, entry(3, common, 1)), (301, entry(4, common, 1))]  # other trees
+    entries = spark.createDataFrame(rows, "node long, entry binary")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        found = {(r.a, r.b) for r in ngram_join.forest_matches(entries, 6, 0.8).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert all(a < 40 and b < 40 for a, b in found) and len(found) <= 39 + 2 * int(partitions)
+    assert {(k + 1, k) for k in range(39)} <= found
+
+
+def test_signatures_find_pairs_at_the_threshold_and_part_unrelated_texts():
+    rng = np.random.default_rng(4)
+    trees, length = ngram_join.forest_shape(1_000, 0.8)
+
+    def meet(shared, size=600):
+        grams = rng.integers(0, 1 << 63, 2 * size - shared, np.uint64)
+        pair = [ngram_join.signatures(g, trees) for g in (grams[:size], grams[size - shared :])]
+        return any(ngram_join.matches(np.vstack(both), length, 0.8)[1] for both in zip(*pair))
+
+    assert sum(meet(534) for _ in range(300)) >= 297  # similarity 0.8
+    assert not any(meet(60) for _ in range(300))
+
+
 def test_longer_prefixes_find_the_same_links(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "LEAST_DEPTH", 9)
     rows = corpus(2)
