@@ -1,19 +1,18 @@
 """Mixing sources of documents to target weights.
 
-Each large source is cut into a fixed number of blocks by a hash of the document,
-so blocks need no sorting and a hot source is as finely cut as any other.
-From the measured block sizes every such source gets a quota of block copies that
-meets its target.  A splitting tree then deals the quotas out to output
-shards: at each node the two halves receive multivariate hypergeometric shares
-of what is left, exactly as if all drawn blocks had been shuffled together and
-cut into shards.  Each source's blocks follow a random permutation and shards
-take disjoint stretches of it; a shard's documents are shuffled where they lie.
-
-Sources too small for blocks, of any number, are drawn by document: in the
-order of a hash, until their target is met to less than a document.  Their
-copies go to random shards.
-
-The driver holds one row per block of the large sources, a bounded number.
+Each source is cut into a fixed number of blocks by a hash of the document, so
+blocks need no sorting and a hot source is as finely cut as any other; a small
+source has about a block for each document.  From the measured block sizes
+every source gets a quota of block copies that meets its target.  A splitting
+tree then deals the quotas out to output shards: at each node the two halves
+receive multivariate hypergeometric shares of what is left, exactly as if all
+drawn blocks had been shuffled together and cut into shards.  Each source's
+blocks follow a random permutation and shards take disjoint stretches of it; a
+shard's documents are shuffled where they lie.
+
+Sources are planned in parts of bounded size.  The tree deals to the parts
+first, then, inside each part, to its sources, so the driver holds one row per
+part however many sources there are.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqtables.llm.quality_rules import WORD
@@ -33,8 +32,10 @@ BLOCKS = 1024
 MOST_COPIES = 3
 SHARDS = 64
 SEED = 20
-# Blocks that the plan may hold to be broadcast (a few MB); a source is large if its share of them is ``BLOCKS``.
+# Blocks of a part, planned in one task, and of a whole plan that is broadcast (a few MB).
 MOST_ROWS = 65_536
+# Block copies that one splitting tree deals out; parts beyond them have further trees.
+MOST_DEALT = 500_000_000
 # Words of a shard for each further task that its documents are spread over (about 100 MB of text).
 PART_WORDS = 15_000_000
 
@@ -103,11 +104,13 @@ def block_copies(sizes: np.ndarray, target: float, rng: np.random.Generator) ->
     Every block is taken the same whole number of times, and once more for
     blocks in random order that still fit, with the one that then lands
     nearest to the target.  Coarse blocks get several orders to choose from.
+    If all orders stay far off, the last block is taken with the probability
+    that meets the target on average: sources of one document don't all vanish.
     """
     total = sizes.sum()
     whole = int(target / total + 1e-9) if total else 0
     left, best = target - whole * total, np.zeros(len(sizes), bool)
-    for _ in range(20):
+    for _ in range(min(20, len(sizes) ** 2)):
         if abs(left - sizes[best].sum()) <= 0.001 * target:
             break
         more, room = np.zeros(len(sizes), bool), left
@@ -121,39 +124,77 @@ def block_copies(sizes: np.ndarray, target: float, rng: np.random.Generator) ->
             more[last] = True
         if abs(left - sizes[more].sum()) < abs(left - sizes[best].sum()):
             best = more
+    if abs(left - sizes[best].sum()) > 0.1 * target and last is not None:
+        best = more
+        best[last] = rng.random() * sizes[last] < room
     return whole + best.astype(np.int64)
 
 
-def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """Deal ``quotas`` (blocks per source) out to shards of equal block counts: one row per shard."""
-    if shards == 1:
+def deal(quotas: np.ndarray, room: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Deal ``quotas`` (blocks per source) out to shards that take ``room`` blocks each: one row per shard."""
+    if len(room) == 1:
         return quotas[None, :]
-    half = shards // 2
-    taken = int(quotas.sum()) * half // shards
-    left = rng.multivariate_hypergeometric(quotas, taken, method="marginals")
-    return np.vstack([split_quotas(left, half, rng), split_quotas(quotas - left, shards - half, rng)])
+    half = len(room) // 2
+    left = rng.multivariate_hypergeometric(quotas, int(room[:half].sum()), method="marginals")
+    return np.vstack([deal(left, room[:half], rng), deal(quotas - left, room[half:], rng)])
+
 
+def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
+    """Deal ``quotas`` out to shards of equal block counts: one row per shard."""
+    return deal(quotas, np.diff(int(quotas.sum()) * np.arange(shards + 1) // shards), rng)
 
-def draw_mix(blocks: pd.DataFrame, shards: int = SHARDS, seed: int = SEED) -> pd.DataFrame:
-    """``blocks`` plus ``shards``, where each block's copies go.
 
-    ``blocks`` holds ``source, block, size`` and the source's ``target``, sorted by source (null last) and block.
+def _by_source(blocks: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """The blocks in order of source (null last) and block, and where each source but the first begins."""
+    blocks = blocks.sort_values(["source", "block"], na_position="last", ignore_index=True)
+    code = blocks["source"].factorize(use_na_sentinel=False)[0]
+    return blocks, np.flatnonzero(np.diff(code)) + 1
+
+
+def plan_blocks(measured: DataFrame, sources: DataFrame, parts: int, shards: int, seed: int) -> DataFrame:
+    """Where the copies of every block go: ``own_source, own_block, mix_source_size, mix_target, mix_shards``.
+
+    ``measured`` holds ``source, block, size``, ``sources`` the result of ``source_targets``.
     """
+    source_type = measured.schema["source"].dataType.simpleString()
+    shape = f"part int, source {source_type}, block int, mix_source_size long, mix_target double"
+    blocks = measured.join(sources, F.col("source").eqNullSafe(F.col("own_source"))).select(
+        F.pmod(F.xxhash64("source"), F.lit(parts)).cast("int").alias("part"),
+        "source", "block", "size", "mix_source_size", "mix_target")
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, starts = _by_source(rows)
+        rng = np.random.default_rng([seed, int(rows["part"].iloc[0]), 0])
+        sizes = np.split(rows["size"].to_numpy(np.int64), starts)
+        targets = rows["mix_target"].to_numpy()[np.append(0, starts)]
+        copies = np.concatenate([block_copies(own, target, rng) for own, target in zip(sizes, targets)])
+        return rows.drop(columns="size").assign(copies=copies)
+
+    chosen = materialize(blocks.groupBy("part").applyInPandas(choose, f"{shape}, copies long"))
+    totals = chosen.groupBy("part").agg(F.sum("copies").alias("copies")).orderBy("part").toPandas()
+    tree = np.cumsum(totals["copies"].to_numpy(np.int64)) // MOST_DEALT
     rng = np.random.default_rng(seed)
-    code = blocks["source"].factorize(use_na_sentinel=False)[0]
-    size = blocks["size"].to_numpy(np.int64)
-    targets = blocks.groupby(code)["target"].first()
-    copies = [block_copies(size[code == k], target, rng) for k, target in enumerate(targets)]
-    quotas = np.array([c.sum() for c in copies], np.int64)
-    dealt = split_quotas(quotas, shards, rng)
-    placed: list[list[int]] = []
-    for k, own in enumerate(copies):
-        at: list[list[int]] = [[] for _ in own]
-        order = rng.permutation(np.repeat(np.arange(len(own)), own))
-        for block, shard in zip(order.tolist(), np.repeat(np.arange(shards), dealt[:, k]).tolist()):
-            at[block].append(shard)
-        placed += at
-    return blocks.assign(shards=placed)
+    dealt = np.hstack([split_quotas(own.to_numpy(np.int64), shards, rng) for _, own in totals["copies"].groupby(tree)])
+    room = dict(zip(totals["part"].tolist(), dealt.T))
+
+    def place(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, starts = _by_source(rows)
+        part = int(rows["part"].iloc[0])
+        rng = np.random.default_rng([seed, part, 1])
+        copies = np.split(rows["copies"].to_numpy(np.int64), starts)
+        taken = deal(np.array([own.sum() for own in copies]), room[part], rng)
+        placed: list[list[int]] = []
+        for k, own in enumerate(copies):
+            at: list[list[int]] = [[] for _ in own]
+            order = rng.permutation(np.repeat(np.arange(len(own)), own))
+            for block, shard in zip(order.tolist(), np.repeat(np.arange(shards), taken[:, k]).tolist()):
+                at[block].append(shard)
+            placed += at
+        return rows.drop(columns="copies").assign(shards=placed)
+
+    return materialize(chosen.groupBy("part").applyInPandas(place, f"{shape}, shards array<int>").select(
+        F.col("source").alias("own_source"), F.col("block").alias("own_block"),
+        "mix_source_size", "mix_target", F.col("shards").alias("mix_shards")))
 
 
 def draw_documents(docs: DataFrame, size: Column, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
@@ -182,49 +223,16 @@ def _draw(docs: DataFrame, size: Column, shards: int, seed: int) -> tuple[DataFr
     block = F.pmod("mix_key", F.lit(BLOCKS)).cast("int")
     measured = materialize(keyed.groupBy("source", block.alias("block")).agg(F.sum("mix_size").alias("size")))
     sources = materialize(source_targets(measured))
-    n, total = sources.agg(F.count(F.lit(1)), F.sum("mix_source_size")).first()
-    if not n:
+    total = sources.agg(F.sum("mix_source_size")).first()[0]
+    if total is None:
         none = F.lit(None).cast("struct<size:bigint,source_size:bigint,target:double,shards:array<int>>")
         return keyed.withColumn("mix", none), 0
-    is_large = (F.col("mix_source_size") > 0) & (F.col("mix_source_size") >= total * BLOCKS / MOST_ROWS)
-    large, small = F.broadcast(sources.where(is_large)), sources.where(~is_large)
-    same = F.col("source").eqNullSafe(F.col("own_source"))
+    n = measured.count()
+    plan = plan_blocks(measured, sources, 1 + n // MOST_ROWS, shards, seed)
+    drawn = keyed.join(F.broadcast(plan) if n <= MOST_ROWS else plan,
+                       F.col("source").eqNullSafe(F.col("own_source")) & (block == F.col("own_block")))
     mix = F.struct(*[F.col(f"mix_{name}").alias(name) for name in ("size", "source_size", "target", "shards")])
-    parts = []
-    blocks = measured.join(large, same).select("source", "block", "size", F.col("mix_source_size").alias("source_size"), F.col(
-        "mix_target").alias("target")).orderBy(F.col("source").asc_nulls_last(), "block").toPandas()
-    if len(blocks):
-        drawn = draw_mix(blocks, shards, seed)
-        plan = docs.sparkSession.createDataFrame(
-            list(zip(*(drawn[c].tolist() for c in ("source", "block", "source_size", "target", "shards")))),
-            "own_source string, own_block int, mix_source_size long, mix_target double, mix_shards array<int>",
-        )
-        parts.append(keyed.join(F.broadcast(plan), same & (block == F.col("own_block"))))
-    if blocks["source"].nunique(dropna=False) < n:
-        rest = keyed.join(large.select("own_source"), same, "left_anti")
-        parts.append(_draw_small(rest, small, same, shards, seed))
-    columns = [f"carried_{i}" for i in range(len(docs.columns))]
-    chosen = [part.select(*columns, "doc_id", mix.alias("mix")) for part in parts]
-    return (chosen[0] if len(chosen) == 1 else chosen[0].unionByName(chosen[1])), total
-
-
-def _draw_small(keyed: DataFrame, sources: DataFrame, same: Column, shards: int, seed: int) -> DataFrame:
-    """``keyed`` plus its source's columns and ``mix_shards``, each source drawn by document to its target.
-
-    The document that crosses the target is taken with the probability that
-    meets the target on average, so that sources of one document don't all vanish.
-    """
-    whole = F.coalesce(F.floor(F.try_divide("mix_target", "mix_source_size") + 1e-9), F.lit(0)).cast("int")
-    chance = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
-    sized = keyed.groupBy("source", "mix_key").agg(F.sum("mix_size").alias("mix_size"))
-    until = F.sum("mix_size").over(Window.partitionBy("source").orderBy("mix_key"))
-    taken = sized.withColumn("before", until - F.col("mix_size")).join(sources, same).where(
-        F.col("before") + chance * F.col("mix_size") < F.col("mix_target") - whole * F.col("mix_source_size"))
-    last = taken.groupBy(F.col("source").alias("cut_source")).agg(F.max("mix_key").alias("mix_last"))
-    plan = sources.join(last, F.col("own_source").eqNullSafe(F.col("cut_source")), "left")
-    copies = whole + F.coalesce(F.col("mix_key") <= F.col("mix_last"), F.lit(False)).cast("int")
-    shard = lambda copy: F.pmod(F.xxhash64("mix_key", copy, F.lit(seed + 2)), F.lit(shards)).cast("int")
-    return keyed.join(plan, same).withColumn("mix_shards", F.transform(F.array_repeat(F.lit(0), copies), lambda _, i: shard(i)))
+    return drawn.select(*[f"carried_{i}" for i in range(len(docs.columns))], "doc_id", mix.alias("mix")), total
 
 
 def mix_documents(docs: DataFrame, size: Column | None = None, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
