@@ -1,11 +1,13 @@
-"""Exact token counts at the prefixes of a text, for budgets and truncation.
+"""Exact token counts at every prefix of a text, for budgets and truncation.
 
-``count_prefixes`` fills a table by dynamic programming, so that no prefix is
-encoded anew.  From word to word, the count up to a word is the count up to
-the word before plus the word's own tokens.  Inside a long word, such as a
-Chinese text without spaces, the last token of every prefix is the one that
-ends there and stays apart from the last token of the text before it when the
-two are encoded together; the count is one more than the count before it.
+``count_prefixes`` fills a table by dynamic programming, so that no text is
+encoded anew for each of its prefixes.  From word to word, the count up to a
+word is the count up to the word before plus the word's own tokens.  Inside a
+short word of plain letters, the beginnings are words themselves, and each
+worker keeps the counts of those it has seen.  Inside other words, such as a
+Chinese text without spaces, the last token of every prefix is the one that ends there and stays
+apart from the last token of the text before it when the two are encoded
+together; the count is one more than the count before it.
 
 Column expressions over the table answer how many tokens a text has, whether
 it fits a budget and where to cut it, without encoding it again.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,8 +31,10 @@ from seqtables.llm import tokens
 from seqtables.plans.tables import read_table
 
 CONTEXT_TOKENS = 2048
-# Words above this many characters have counts inside.
+# Longer words have few beginnings in common.
 LONG_WORD = 32
+# Words whose counts a worker remembers (about 200 bytes each) before it starts afresh.
+_KEPT_WORDS = 400_000
 # Entries per Arrow batch handed back (8 bytes each), which bounds a worker's memory.
 _ENTRIES = 2_000_000
 # Pairs of tokens that a worker remembers before it starts afresh.
@@ -134,38 +139,81 @@ class PrefixCounter:
         return known
 
 
+@lru_cache(maxsize=2)
+def word_counter(vocab: str, long_word: int) -> "WordCounter":
+    """This worker's counts of the words it has seen."""
+    return WordCounter(vocab, long_word)
+
+
+class WordCounter(dict):
+    """Maps a word to its token counts at 0, 1, ..., ``len(word)`` characters, as 32-bit numbers."""
+
+    def __init__(self, vocab: str, long_word: int):
+        super().__init__()
+        self._vocab = vocab
+        self._long_word = long_word
+        self._encoder = tokens.encoder(vocab)
+        self._beginnings: dict[str, int] = {}
+
+    def count(self, text: str) -> np.ndarray:
+        """Tokens of the text's first 0, 1, ..., ``len(text)`` characters."""
+        if len(self) > _KEPT_WORDS:
+            self.clear()
+        if len(self._beginnings) > 2 * _KEPT_WORDS:
+            self._beginnings.clear()
+        words = text.replace("\n", " ").split(" ")
+        counts = np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        own = counts[np.cumsum(lengths) - 1]
+        return counts + np.repeat(np.cumsum(own, dtype=np.int32) - own, lengths)
+
+    def __missing__(self, word: str) -> bytes:
+        plain = len(word) <= self._long_word and tokens.PLAIN.fullmatch(word)
+        if not plain:
+            counts = self._count_any(word)
+        else:
+            letters = plain[1].lower()
+            counts = [0, *(self._count_letters(letters[:end]) for end in range(1, len(letters) + 1))]
+            if plain[2]:
+                counts += [counts[-1] + n for n in memoryview(self[plain[2]]).cast("i")[1:]]
+        packed = array("i", counts).tobytes()
+        if len(word) <= tokens.LONG_WORD:
+            self[word] = packed
+        return packed
+
+    def _count_letters(self, word: str) -> int:
+        known = self._beginnings.get(word)
+        if known is None:
+            known = self._beginnings[word] = len(self._encoder.letter_tokens(word))
+        return known
+
+    def _count_any(self, word: str) -> list[int]:
+        if not word:
+            return [0]
+        if len(word) <= self._long_word and not unicodedata.is_normalized("NFC", word):
+            return [len(self._encoder[word[:end]]) // 4 if end else 0 for end in range(len(word) + 1)]
+        return [0, *prefix_counter(self._vocab).count(word)[:-1], len(self._encoder[word]) // 4]
+
+
 def count_prefixes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    vocab: str | None = None, long_word: int = LONG_WORD) -> DataFrame:
     """Per row: its id, ``ends`` and ``counts``.
 
     ``counts[i]`` is the number of tokens of the text's first ``ends[i]``
-    characters.  There is an entry for the end of each word (words are
-    separated by single spaces or newlines; an empty word stands between two
-    of them) and, in words of more than ``long_word`` characters, for every
-    character; 0 gives every prefix of the text, as one that ends in a
-    separator has the tokens of the one before.  ``ends`` rises and holds at
-    least one entry; ``counts`` may fall inside a word, where a letter
-    completes a longer token.  A null text counts as empty; repeated rows are
-    counted each; other columns are ignored.
+    characters, with an entry for every prefix of the text, from the empty one
+    to the whole.  ``counts`` may fall inside a word, where a letter completes
+    a longer token.  Plain words of up to ``long_word`` characters have the
+    counts of their beginnings looked up, others take time linear in their
+    length.  A null text counts as empty; repeated
+    rows are counted each; other columns are ignored.
     """
     vocab = vocab or tokens.vocabulary()
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
 
     def table(text: str) -> tuple[np.ndarray, np.ndarray]:
-        words, ids = tokens.encoder(vocab).encode(text)
-        lengths = np.fromiter(map(len, words), np.int32, len(words))
-        ends = np.cumsum(lengths + 1, dtype=np.int32) - 1
-        own = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
-        counts = np.cumsum(own, dtype=np.int32)
-        inner_ends, inner_counts = [ends], [counts]
-        for at in np.flatnonzero(lengths > long_word).tolist():
-            inner_ends.append(np.arange(ends[at] - lengths[at] + 1, ends[at], dtype=np.int32))
-            inside = prefix_counter(vocab).count(words[at])[:-1]
-            inner_counts.append(np.array(inside, np.int32) + (counts[at] - own[at]))
-        ends = np.concatenate(inner_ends)
-        order = np.argsort(ends, kind="stable")
-        return ends[order], np.concatenate(inner_counts)[order]
+        counts = word_counter(vocab, long_word).count(text)
+        return np.arange(len(counts), dtype=np.int32), counts
 
     def packed(ids: pa.Array, tables: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         offsets = pa.array(np.cumsum([0, *(len(ends) for ends, _ in tables)], dtype=np.int32))

@@ -17,9 +17,9 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 # Words kept per worker (about 200 bytes each); the store then starts afresh.
 _KEPT_WORDS = 600_000
 # Longer words are encoded each time, so one odd text can't fill the store.
-_LONG_WORD = 200
+LONG_WORD = 200
 # Latin letters, then punctuation without apostrophes: the splitter parts such a word there and nowhere else.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -62,18 +62,21 @@ class WordEncoder(dict):
         return words, list(map(self.__getitem__, words))
 
     def __missing__(self, word: str) -> bytes:
-        plain = len(word) <= _LONG_WORD and _PLAIN.fullmatch(word)
+        plain = len(word) <= LONG_WORD and PLAIN.fullmatch(word)
         if not plain:
             ids = self._packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
         elif plain[2] or not word.islower():
             ids = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
         else:
-            spelt = word if word.isascii() else word.translate(self._spelling)
-            ids = self._packed([t.id for t in self._tokenizer.model.tokenize(spelt)])
-        if len(word) <= _LONG_WORD:
+            ids = self._packed([t.id for t in self.letter_tokens(word)])
+        if len(word) <= LONG_WORD:
             self[word] = ids
         return ids
 
+    def letter_tokens(self, word: str) -> list:
+        """The tokens of a word of small Latin letters."""
+        return self._tokenizer.model.tokenize(word if word.isascii() else word.translate(self._spelling))
+
     @staticmethod
     def _packed(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
