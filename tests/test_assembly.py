@@ -130,6 +130,14 @@ def test_clusters_equal_plain_python(spark):
     assert rows(overlaps.clusters(pairs)) == sorted(((*n, *c, size[c]) for n, c in label.items()), key=repr)
 
 
+def test_overlapping_pairs_are_found_without_storing_kmers(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(overlaps, "materialize", lambda df: stored.append(df.columns) or df.localCheckpoint())
+    _, pairs = made_up_pairs(spark, random.Random(7), "ACGGT" * 20)
+    assert overlaps.clusters(pairs.unionByName(pairs)).count() == 31
+    assert stored and not any("kmer" in columns for columns in stored)
+
+
 def test_genbank_sequences(spark):
     text = ("LOCUS x\r\nDEFINITION  A long\r\n            name.\r\nVERSION     X.1 GI:2\r\nORIGIN      \r\n"
             "        1 acgt nNA\r\n       11 c\r\n//\r\nLOCUS y\n//\nVERSION late\nORIGIN\n 1 acgt\n")
