@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqtables import kinds
+from seqtables.functions import sequence as seqf
 from seqtables.operators import read_qc, storage, validate
 from seqtables.plans.reads import big_fastq_reads, load_big_fastq
 from seqtables.session import scratch_path
@@ -62,7 +63,9 @@ def kmer_occurrences(spark: SparkSession, tables_dir: str, k: int = KMER) -> Dat
 
 def top_kmers(spark: SparkSession, tables_dir: str, k: int = KMER, top: int = TOP_KMERS) -> DataFrame:
     """The ``top`` most frequent canonical k-mers over all valid reads."""
-    return read_qc.top_kmer_counts(kmer_occurrences(spark, tables_dir, k), top)
+    reads = read_qc.spread_reads(valid_big_reads(spark, tables_dir).select("sequence"))
+    best = read_qc.top_kmer_counts(read_qc.canonical_kmers(reads, k, (), packed=True), top)
+    return best.withColumn("kmer", seqf.unpack_kmer(F.col("kmer"), k))
 
 
 def approx_distinct_kmers(spark: SparkSession, tables_dir: str, k: int = KMER, rsd: float = 0.01) -> DataFrame:

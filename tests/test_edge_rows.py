@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seqtables import kinds
 from seqtables.errors import StageMismatchError
 from seqtables.functions import genbank
+from seqtables.functions import sequence as seqf
 from seqtables.operators import features, read_qc, storage
 from seqtables.plans import genomes, read_stats, reads, regions, sequences
 
@@ -98,3 +99,16 @@ def test_reuse_needs_no_input_and_errors_name_every_path(spark, sf001, tmp_dir):
     with pytest.raises(StageMismatchError) as error:
         reads.load_big_fastq(spark, f"{tmp_dir}/nowhere", absent, stage)
     assert error.value.missing == sorted(absent) and all(p in str(error.value) for p in absent + paths)
+
+
+def test_reads_are_dealt_to_tasks_by_their_letters(spark):
+    reads = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("ACGTA"), 200).alias("sequence"))
+    spread = read_qc.spread_reads(reads)
+    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 3000
+
+
+def test_packed_kmers_sort_and_unpack_alike(spark):
+    for k in (1, 21, 31, 32):
+        texts = sorted({"A" * k, "T" * k, ("ACGT" * k)[:k], ("TGCAA" * k)[:k]})
+        df = spark.createDataFrame([(t,) for t in texts], "kmer string").select(seqf.pack_kmer(F.col("kmer"), k).alias("p"))
+        assert [r[0] for r in df.orderBy("p").select(seqf.unpack_kmer(F.col("p"), k)).collect()] == texts
