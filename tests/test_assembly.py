@@ -138,6 +138,13 @@ def test_overlapping_pairs_are_found_without_storing_kmers(spark, monkeypatch):
     assert stored and not any("kmer" in columns for columns in stored)
 
 
+def test_coverage_shuffles_each_kmer_once(spark):
+    _, pairs = made_up_pairs(spark, random.Random(8), "ACGGT" * 20)
+    contigs = spark.createDataFrame([("c", 0, "x", "ACGGT" * 9)], "file_path string, record_id long, seq_id string, sequence string")
+    plan = overlaps.coverage(contigs, pairs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(kmer") == 2
+
+
 def test_genbank_sequences(spark):
     text = ("LOCUS x\r\nDEFINITION  A long\r\n            name.\r\nVERSION     X.1 GI:2\r\nORIGIN      \r\n"
             "        1 acgt nNA\r\n       11 c\r\n//\r\nLOCUS y\n//\nVERSION late\nORIGIN\n 1 acgt\n")
