@@ -3,11 +3,12 @@
 ``count_prefixes`` fills a table by dynamic programming, so that no text is
 encoded anew for each of its prefixes.  From word to word, the count up to a
 word is the count up to the word before plus the word's own tokens.  Inside a
-short word of plain letters, the beginnings are words themselves, and each
-worker keeps the counts of those it has seen.  Inside other words, such as a
-Chinese text without spaces, the last token of every prefix is the one that ends there and stays
-apart from the last token of the text before it when the two are encoded
-together; the count is one more than the count before it.
+short word of plain letters, the beginnings are words themselves; new words are
+counted in alphabetical order, so that each beginning is encoded once, and every
+worker keeps the counts of the words it has seen.  Inside other words, such as a
+Chinese text without spaces, the last token of every prefix is the one that ends
+there and stays apart from the last token of the text before it when the two are
+encoded together; the count is one more than the count before it.
 
 Column expressions over the table answer how many tokens a text has, whether
 it fits a budget and where to cut it, without encoding it again.
@@ -16,13 +17,15 @@ it fits a budget and where to cut it, without encoding it again.
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,7 @@ CONTEXT_TOKENS = 2048
 # Longer words have few beginnings in common.
 LONG_WORD = 32
 # Words whose counts a worker remembers (about 200 bytes each) before it starts afresh.
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 900_000
 # Entries per Arrow batch handed back (8 bytes each), which bounds a worker's memory.
 _ENTRIES = 2_000_000
 # Pairs of tokens that a worker remembers before it starts afresh.
@@ -146,46 +149,78 @@ def word_counter(vocab: str, long_word: int) -> "WordCounter":
 
 
 class WordCounter(dict):
-    """Maps a word to its token counts at 0, 1, ..., ``len(word)`` characters, as 32-bit numbers."""
+    """Maps a word to its token counts at 0, 1, ..., ``len(word)`` characters, as little-endian 32-bit numbers."""
 
     def __init__(self, vocab: str, long_word: int):
+        from tokenizers import models
+
         super().__init__()
+        self._last = "", self._packed([0])
         self._vocab = vocab
         self._long_word = long_word
         self._encoder = tokens.encoder(vocab)
-        self._beginnings: dict[str, int] = {}
+        # Without the model's own store, which words that are new each time only slow down.
+        options = {k: v for k, v in json.loads(vocab)["model"].items() if k != "type" and v is not None}
+        options["merges"] = [tuple(m.split(" ") if isinstance(m, str) else m) for m in options["merges"]]
+        self._tokenize = models.BPE(**options, cache_capacity=0).tokenize
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of each text's first 0, 1, ..., ``len(text)`` characters, one text after the other.
 
-    def count(self, text: str) -> np.ndarray:
-        """Tokens of the text's first 0, 1, ..., ``len(text)`` characters."""
+        Returned after the places where each text's counts start, the last of
+        which is their end.  A word is looked up once for all texts.
+        """
         if len(self) > _KEPT_WORDS:
             self.clear()
-        if len(self._beginnings) > 2 * _KEPT_WORDS:
-            self._beginnings.clear()
-        words = text.replace("\n", " ").split(" ")
-        counts = np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        own = counts[np.cumsum(lengths) - 1]
-        return counts + np.repeat(np.cumsum(own, dtype=np.int32) - own, lengths)
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # In order, so that a new word shares its beginning with the one before.
+        new = [word for word in distinct if word not in self and len(word) <= tokens.LONG_WORD]
+        for word in sorted(new, key=str.lower):
+            self[word]
+        known = pa.array(map(self.__getitem__, distinct), pa.large_binary())
+        found = known.take(words.indices)
+        starts = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) // 4
+        counts = np.frombuffer(found.buffers()[2], "<i4", starts[-1])
+
+        first = split.offsets.to_numpy()
+        before = np.append(0, np.cumsum(counts[starts[1:] - 1]))
+        within = before[:-1] - np.repeat(before[first[:-1]], np.diff(first))
+        return starts[first], counts + np.repeat(within.astype(np.int32), np.diff(starts))
 
     def __missing__(self, word: str) -> bytes:
         plain = len(word) <= self._long_word and tokens.PLAIN.fullmatch(word)
         if not plain:
-            counts = self._count_any(word)
+            counts = self._packed(self._count_any(word))
+        elif plain[2]:
+            counts = self[plain[1].lower()]
+            letters = int.from_bytes(counts[-4:], "little")
+            counts += self._packed([letters + n for n in memoryview(self[plain[2]]).cast("i")[1:]])
+        elif word.islower():
+            counts = self._count_letters(word)
         else:
-            letters = plain[1].lower()
-            counts = [0, *(self._count_letters(letters[:end]) for end in range(1, len(letters) + 1))]
-            if plain[2]:
-                counts += [counts[-1] + n for n in memoryview(self[plain[2]]).cast("i")[1:]]
-        packed = array("i", counts).tobytes()
+            counts = self[word.lower()]
         if len(word) <= tokens.LONG_WORD:
-            self[word] = packed
-        return packed
-
-    def _count_letters(self, word: str) -> int:
-        known = self._beginnings.get(word)
-        if known is None:
-            known = self._beginnings[word] = len(self._encoder.letter_tokens(word))
-        return known
+            self[word] = counts
+        return counts
+
+    def _count_letters(self, word: str) -> bytes:
+        """Counts for a word of small Latin letters; those it shares with the last such word are taken over."""
+        last, counts = self._last
+        end = len(last)
+        while not word.startswith(last[:end]):
+            end -= 1
+        counts, spelt = counts[: 4 * (end + 1)], word[:end].translate(self._encoder.spelling)
+        for letter in word[end:]:
+            spelt += self._encoder.spelling.get(ord(letter), letter)
+            counts += len(self._tokenize(spelt)).to_bytes(4, "little")
+        self._last = word, counts
+        return counts
+
+    @staticmethod
+    def _packed(counts: list[int]) -> bytes:
+        return struct.pack(f"<{len(counts)}i", *counts)
 
     def _count_any(self, word: str) -> list[int]:
         if not word:
@@ -211,24 +246,17 @@ def count_prefixes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
 
-    def table(text: str) -> tuple[np.ndarray, np.ndarray]:
-        counts = word_counter(vocab, long_word).count(text)
-        return np.arange(len(counts), dtype=np.int32), counts
-
-    def packed(ids: pa.Array, tables: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        offsets = pa.array(np.cumsum([0, *(len(ends) for ends, _ in tables)], dtype=np.int32))
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in zip(*tables)]
-        return pa.RecordBatch.from_arrays([ids, *lists], ["id", "ends", "counts"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tables, start, held = [], 0, 0
-            for at, text in enumerate(batch.column(1)):
-                tables.append(table(text.as_py()))
-                held += len(tables[-1][0])
-                if held >= _ENTRIES or at == batch.num_rows - 1:
-                    yield packed(batch.column(0).slice(start, len(tables)), tables)
-                    tables, start, held = [], at + 1, 0
+        count = word_counter(vocab, long_word).count
+        for batch in filter(len, batches):
+            held = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(held // _ENTRIES)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+                ids, texts = (c.slice(start, end - start) for c in batch.columns)
+                starts, counts = count(texts)
+                ends = np.arange(len(counts)) - np.repeat(starts[:-1], np.diff(starts))
+                lists = [pa.ListArray.from_arrays(starts.astype(np.int32), x.astype(np.int32)) for x in (ends, counts)]
+                yield pa.RecordBatch.from_arrays([ids, *lists], ["id", "ends", "counts"])
 
     counted = source.mapInArrow(run, f"id {id_type}, ends array<int>, counts array<int>")
     return counted.withColumnRenamed("id", id_col)

@@ -52,7 +52,7 @@ class WordEncoder(dict):
         self._tokenizer.no_padding()
         # The model itself reads letters as the byte-level splitter spells them.
         spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
+        self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
 
     def encode(self, text: str) -> tuple[list[str], list[bytes]]:
         """The text's words and each one's ids."""
@@ -75,7 +75,7 @@ class WordEncoder(dict):
 
     def letter_tokens(self, word: str) -> list:
         """The tokens of a word of small Latin letters."""
-        return self._tokenizer.model.tokenize(word if word.isascii() else word.translate(self._spelling))
+        return self._tokenizer.model.tokenize(word if word.isascii() else word.translate(self.spelling))
 
     @staticmethod
     def _packed(ids: list[int]) -> bytes:
